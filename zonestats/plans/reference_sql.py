@@ -1,0 +1,161 @@
+"""Plain SQL statements of what the jobs return, for checking them.
+
+Each constant is one self-contained DuckDB query over the input tables,
+registered as views under their table names. The statements follow the
+definitions row by row (one row id per observation, a nested-loop match of
+coordinate keys, per-row price indices), independently of the Spark plans,
+which aggregate first and join on coordinate blocks.
+"""
+
+from __future__ import annotations
+
+# Shared common table expressions, in dependency order.
+_LISTED = r"""
+listed AS (
+  SELECT DISTINCT regexp_replace(zipcode, '^\s+|\s+$', '', 'g') AS zipcode
+  FROM study_zones
+  WHERE regexp_replace(zipcode, '^\s+|\s+$', '', 'g') <> ''
+)"""
+
+_CELLS = r"""
+cells AS (
+  SELECT l.zipcode, c.latitude, c.longitude,
+    regexp_replace(CAST(CAST(round(c.latitude, 2) AS DECIMAL(38,2)) AS VARCHAR),
+                   '(\.[0-9]*?[0-9])0+$', '\1') AS lat_key,
+    regexp_replace(CAST(CAST(round(c.longitude, 2) AS DECIMAL(38,2)) AS VARCHAR),
+                   '(\.[0-9]*?[0-9])0+$', '\1') AS lon_key
+  FROM listed l LEFT JOIN zone_centroids c ON c.zipcode = l.zipcode
+)"""
+
+_PRICE_TEXT = r"regexp_replace(normalized_price, '^\s+|\s+$', '', 'g')"
+
+_CLEAN = rf"""
+obs AS (
+  SELECT *, row_number() OVER () AS rid FROM price_observations
+),
+clean AS (
+  SELECT *,
+    CASE WHEN regexp_matches({_PRICE_TEXT},
+                '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+          AND NOT isinf(TRY_CAST({_PRICE_TEXT} AS DOUBLE))
+         THEN TRY_CAST({_PRICE_TEXT} AS DOUBLE) END AS price
+  FROM obs
+  WHERE normalized_price IS NOT NULL AND normalized_price <> 'g'
+)"""
+
+_ZONED = r"""
+matches AS (
+  SELECT o.rid, min(c.zipcode) AS zipcode
+  FROM clean o JOIN cells c
+    ON c.lat_key IS NOT NULL AND c.lon_key IS NOT NULL
+   AND contains(o.loc_lat, c.lat_key) AND contains(o.loc_long, c.lon_key)
+  GROUP BY o.rid
+),
+assigned AS (
+  SELECT o.*, m.zipcode FROM clean o LEFT JOIN matches m ON m.rid = o.rid
+),
+zoned AS (SELECT * FROM assigned WHERE zipcode IS NOT NULL)"""
+
+_INDEXED = r"""
+attached AS (
+  SELECT z.*, t.bundle FROM zoned z JOIN food_taxonomy t ON t.uuid = z.spec_uuid
+),
+priced AS (
+  SELECT * FROM attached
+  WHERE price IS NOT NULL AND bundle IS NOT NULL AND normalized_size_units IS NOT NULL
+),
+means AS (
+  SELECT bundle, normalized_size_units, count(*) AS n_rows, avg(price) AS mean_price
+  FROM priced GROUP BY bundle, normalized_size_units
+),
+indexed AS (
+  SELECT p.*, m.mean_price, p.price / NULLIF(m.mean_price, 0) AS price_index
+  FROM priced p JOIN means m USING (bundle, normalized_size_units)
+),
+level AS (
+  SELECT zipcode, bundle, count(*) AS n_rows, avg(price_index) AS food_metric
+  FROM indexed GROUP BY zipcode, bundle
+)"""
+
+_INCOME = r"""
+qualifying AS (
+  SELECT i.*, lpad(CAST(i.zipcode AS VARCHAR), 5, '0') AS zip5
+  FROM income_by_zip i
+  WHERE i.state = 'CA' AND lpad(CAST(i.zipcode AS VARCHAR), 5, '0') IN (SELECT zipcode FROM listed)
+),
+weighted AS (
+  SELECT zip5 AS zipcode,
+    count(*) FILTER (WHERE n1 IS NOT NULL AND a00100 IS NOT NULL) AS n_rows,
+    sum(a00100 * n1) FILTER (WHERE n1 IS NOT NULL AND a00100 IS NOT NULL)
+      / NULLIF(sum(n1) FILTER (WHERE n1 IS NOT NULL AND a00100 IS NOT NULL), 0) AS weighted_agi
+  FROM qualifying GROUP BY zip5
+)"""
+
+_PANEL = r"""
+panel AS (
+  SELECT l.zipcode, l.bundle, w.weighted_agi, l.food_metric
+  FROM level l JOIN weighted w USING (zipcode)
+)"""
+
+
+def _pearson(x: str, y: str) -> str:
+    return (
+        f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+        f"THEN greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END"
+    )
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
+
+
+_ALL = (_LISTED, _CELLS, _CLEAN, _ZONED, _INDEXED, _INCOME, _PANEL)
+
+LISTED_ZIPS_SQL = _with(_LISTED) + "SELECT zipcode FROM listed"
+
+GEOCODE_CELLS_SQL = _with(_LISTED, _CELLS) + (
+    "SELECT zipcode, latitude, longitude, lat_key, lon_key FROM cells"
+)
+
+CLEAN_OBSERVATIONS_SQL = _with(_CLEAN) + """
+SELECT observation_id, observed_at, received_at, loc_lat, loc_long, size, size_units,
+       price, normalized_size_units, spec_uuid, spec_product
+FROM clean"""
+
+ZONE_ASSIGNMENT_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED) + (
+    "SELECT observation_id, loc_lat, loc_long, zipcode FROM assigned"
+)
+
+BUNDLE_ATTACH_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED, _INDEXED) + (
+    "SELECT observation_id, zipcode, spec_uuid, bundle, normalized_size_units, price FROM attached"
+)
+
+UNIT_MEAN_PRICE_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED, _INDEXED) + (
+    "SELECT bundle, normalized_size_units, n_rows, mean_price FROM means"
+)
+
+PRICE_INDEX_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED, _INDEXED) + """
+SELECT observation_id, zipcode, bundle, normalized_size_units, price, mean_price, price_index
+FROM indexed"""
+
+ZONE_PRICE_LEVEL_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED, _INDEXED) + (
+    "SELECT zipcode, bundle, n_rows, food_metric FROM level"
+)
+
+WEIGHTED_INCOME_SQL = _with(_LISTED, _INCOME) + "SELECT zipcode, n_rows, weighted_agi FROM weighted"
+
+INCOME_PER_RETURN_SQL = _with(_LISTED, _INCOME) + """
+SELECT zip5 AS zipcode, sum(n1) AS total_returns, sum(a00100) AS total_agi,
+       sum(a00100) / NULLIF(sum(n1), 0) AS agi_per_return
+FROM qualifying WHERE n1 IS NOT NULL AND a00100 IS NOT NULL GROUP BY zip5"""
+
+PANEL_SQL = _with(*_ALL) + "SELECT zipcode, bundle, weighted_agi, food_metric FROM panel"
+
+BUNDLE_CORRELATION_SQL = _with(*_ALL) + f"""
+SELECT bundle, regr_count(food_metric, weighted_agi) AS n_zones,
+       {_pearson('weighted_agi', 'food_metric')} AS r
+FROM panel GROUP BY bundle"""
+
+INCOME_PRICE_PAIRS_SQL = _with(*_ALL) + """
+SELECT i.zipcode, i.bundle, q.n1, q.a00100, i.price_index
+FROM indexed i JOIN qualifying q ON q.zip5 = i.zipcode"""
