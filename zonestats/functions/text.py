@@ -19,16 +19,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: White space removed around text fields: space, tab, line feed, carriage
+#: return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
+
+#: Largest finite double; larger magnitudes come from overflowing exponents.
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
 def trim_space(c: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Trimmed text read as a double; NULL for empty, malformed, NaN or infinite text."""
+    """Trimmed text read as a double; NULL for empty, malformed, NaN or infinite text.
+
+    The pattern admits only plain decimal numbers, so words such as ``NaN``
+    or ``Infinity`` never reach the cast; an exponent that overflows gives
+    infinity, which is turned into NULL.
+    """
     t = trim_space(c)
     v = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.when(F.abs(v) <= F.lit(_MAX_DOUBLE), v)
 
 
 def parse_int(c: Column | str) -> Column:
@@ -40,9 +53,7 @@ def parse_int(c: Column | str) -> Column:
 def zip5(c: Column | str) -> Column:
     """An integer zip code printed as five digits with leading zeros."""
     v = _col(c).cast("bigint")
-    return F.when(v >= 0, F.lpad(v.cast("string"), 5, "0")).when(
-        v < 0, v.cast("string")
-    )
+    return F.when(v.isNotNull(), F.format_string("%05d", v))
 
 
 def coordinate_key(c: Column | str, digits: int = 2) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import ratio
 from ..functions.text import zip5
-from ..session import bounded_broadcast
 
 STUDY_STATE = "CA"
 
@@ -28,7 +27,7 @@ def qualifying_income(income: DataFrame, zips: DataFrame,
                       state: str = STUDY_STATE) -> DataFrame:
     """Rows of the study state whose zip is listed (each row once)."""
     rows = income_rows(income).where(F.col("state") == F.lit(state))
-    return rows.join(bounded_broadcast(zips.select("zipcode")), "zipcode", "left_semi")
+    return rows.join(zips.select("zipcode"), "zipcode", "left_semi")
 
 
 def weighted_income(qualifying: DataFrame, value: str = "a00100",
@@ -69,7 +68,7 @@ def income_quality(income: DataFrame, zips: DataFrame,
                    state: str = STUDY_STATE) -> DataFrame:
     """Per listed zip: in-state, out-of-state, suppressed and NULL-income rows."""
     rows = income_rows(income).join(
-        bounded_broadcast(zips.select("zipcode")), "zipcode", "left_semi"
+        zips.select("zipcode"), "zipcode", "left_semi"
     )
     in_state = F.col("state") == F.lit(state)
     per = rows.groupBy("zipcode").agg(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import ratio
-from ..session import bounded_broadcast
+from ..session import materialized_broadcast
 
 GROUP = ["bundle", "normalized_size_units"]
 
@@ -65,7 +65,7 @@ def index_prices(priced: DataFrame, means: DataFrame | None = None) -> DataFrame
     """Add ``mean_price`` and ``price_index = price / mean_price`` to each row."""
     if means is None:
         means = unit_means(priced)
-    m = bounded_broadcast(means.select(*GROUP, "mean_price"))
+    m = materialized_broadcast(means.select(*GROUP, "mean_price"))
     return priced.join(m, GROUP, "inner").withColumn(
         "price_index", ratio("price", "mean_price")
     )

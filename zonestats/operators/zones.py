@@ -11,10 +11,12 @@ cells. Instead both sides get a *block*: the three characters ``d.d`` around
 the decimal point. A key holds exactly one point with a digit on each side,
 and a coordinate text with one point contains a key only if their points
 line up, so the two share a block. The observations then meet the cells in a
-broadcast hash join on the block pair (at most 100 x 100 values) and only
-the few candidate cells of their block are tested. Coordinate texts with
-more than one point are rare; they are resolved once per distinct coordinate
-pair against every block they hold, and joined back.
+broadcast hash join on the block pair (at most 100 x 100 values plus one)
+and only the few candidate cells of their block are tested. Coordinate texts
+with more than one point are rare; they take the extra block ``('*', '*')``,
+whose candidates are all cells, so the same join resolves them exactly.
+The broadcast table holds each listed cell at most twice, so its size is
+bounded by the study list; it is stored and counted before it is broadcast.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import coordinate_key, count_char, trim_space
-from ..session import bounded_broadcast
+from ..session import materialized_broadcast
 
 _BLOCK = r"[0-9]\.[0-9]"
 
@@ -40,7 +42,7 @@ def geocode_cells(zips: DataFrame, centroids: DataFrame, digits: int = 2) -> Dat
     A zip without a centroid keeps NULL coordinates and NULL keys.
     """
     c = centroids.select("zipcode", "latitude", "longitude")
-    return zips.join(bounded_broadcast(c), "zipcode", "left").select(
+    return zips.join(c, "zipcode", "left").select(
         "zipcode",
         "latitude",
         "longitude",
@@ -53,16 +55,27 @@ def _block_of(text_col: str) -> F.Column:
     return F.regexp_extract(F.col(text_col), _BLOCK, 0)
 
 
+#: Block of coordinate texts with more than one decimal point.
+ANY_BLOCK = "*"
+
+
 def cell_blocks(cells: DataFrame) -> DataFrame:
-    """Cells with keys, grouped by block pair, candidates sorted by zip."""
-    keyed = cells.where(F.col("lat_key").isNotNull() & F.col("lon_key").isNotNull())
-    return keyed.groupBy(
-        _block_of("lat_key").alias("lat_block"), _block_of("lon_key").alias("lon_block")
-    ).agg(
-        F.array_sort(
-            F.collect_list(F.struct("zipcode", "lat_key", "lon_key"))
-        ).alias("candidates")
+    """Cells with keys grouped by block pair, candidates sorted by zip.
+
+    One more row, block ``('*', '*')``, lists every cell for coordinate texts
+    whose block cannot be told.
+    """
+    keyed = cells.where(F.col("lat_key").isNotNull() & F.col("lon_key").isNotNull()).select(
+        "zipcode", "lat_key", "lon_key"
     )
+    cand = F.array_sort(F.collect_list(F.struct("zipcode", "lat_key", "lon_key"))).alias("candidates")
+    by_block = keyed.groupBy(
+        _block_of("lat_key").alias("lat_block"), _block_of("lon_key").alias("lon_block")
+    ).agg(cand)
+    every = keyed.groupBy(
+        F.lit(ANY_BLOCK).alias("lat_block"), F.lit(ANY_BLOCK).alias("lon_block")
+    ).agg(cand)
+    return by_block.unionByName(every)
 
 
 def _first_match(candidates: str, lat: str, lon: str) -> F.Column:
@@ -73,6 +86,10 @@ def _first_match(candidates: str, lat: str, lon: str) -> F.Column:
     return F.get(hits, 0)["zipcode"]
 
 
+def _row_block(text_col: str, simple: F.Column) -> F.Column:
+    return F.when(simple, _block_of(text_col)).otherwise(F.lit(ANY_BLOCK))
+
+
 def assign_zone(obs: DataFrame, cells: DataFrame, lat: str = "loc_lat",
                 lon: str = "loc_long", out: str = "zipcode") -> DataFrame:
     """Add column ``out``: the smallest zip whose keys occur in both coordinates.
@@ -80,51 +97,19 @@ def assign_zone(obs: DataFrame, cells: DataFrame, lat: str = "loc_lat",
     One output row per input row; NULL when no cell matches or a coordinate
     is NULL.
     """
-    blocks = bounded_broadcast(cell_blocks(cells))
+    blocks = materialized_broadcast(cell_blocks(cells))
     simple = (count_char(lat, ".") <= 1) & (count_char(lon, ".") <= 1)
-    obs = obs.withColumn("_simple", F.coalesce(simple, F.lit(True)))
-
-    main = (
-        obs.where("_simple")
-        .withColumn("_lat_block", _block_of(lat))
-        .withColumn("_lon_block", _block_of(lon))
-        .join(
-            blocks,
-            (F.col("_lat_block") == blocks["lat_block"])
-            & (F.col("_lon_block") == blocks["lon_block"]),
-            "left",
-        )
-        .withColumn(out, _first_match("candidates", lat, lon))
-        .drop("_simple", "_lat_block", "_lon_block", "lat_block", "lon_block", "candidates")
-    )
-
-    many = obs.where(~F.col("_simple")).drop("_simple")
-    zones_of_many = _multi_point_zones(many.select(lat, lon).distinct(), cells, lat, lon, out)
-    rest = many.join(zones_of_many, [lat, lon], "left")
-    return main.unionByName(rest.select(*main.columns))
-
-
-def _all_blocks(text_col: str) -> F.Column:
-    """Every ``d.d`` window of a text, one per decimal point."""
-    s = F.col(text_col)
-    windows = F.transform(
-        F.sequence(F.lit(2), F.greatest(F.length(s) - 1, F.lit(2))),
-        lambda i: F.substring(s, i - 1, 3),
-    )
-    return F.array_distinct(F.filter(windows, lambda w: w.rlike(f"^{_BLOCK}$")))
-
-
-def _multi_point_zones(coords: DataFrame, cells: DataFrame, lat: str, lon: str,
-                       out: str) -> DataFrame:
-    """Zones of distinct coordinate pairs whose texts hold several points."""
-    keyed = cells.where(F.col("lat_key").isNotNull() & F.col("lon_key").isNotNull()).select(
-        "zipcode", "lat_key", "lon_key", _block_of("lat_key").alias("_cell_lat_block")
+    keyed = obs.withColumn("_simple", F.coalesce(simple, F.lit(True))).withColumn(
+        "_lat_block", _row_block(lat, F.col("_simple"))
+    ).withColumn("_lon_block", _row_block(lon, F.col("_simple")))
+    joined = keyed.join(
+        blocks,
+        (F.col("_lat_block") == blocks["lat_block"]) & (F.col("_lon_block") == blocks["lon_block"]),
+        "left",
     )
-    exploded = coords.select(lat, lon, F.explode(_all_blocks(lat)).alias("_cell_lat_block"))
-    hits = exploded.join(bounded_broadcast(keyed), "_cell_lat_block").where(
-        F.col(lat).contains(F.col("lat_key")) & F.col(lon).contains(F.col("lon_key"))
+    return joined.withColumn(out, _first_match("candidates", lat, lon)).drop(
+        "_simple", "_lat_block", "_lon_block", "lat_block", "lon_block", "candidates"
     )
-    return hits.groupBy(lat, lon).agg(F.min("zipcode").alias(out))
 
 
 def cell_collisions(cells: DataFrame) -> DataFrame:

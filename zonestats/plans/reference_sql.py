@@ -79,9 +79,9 @@ level AS (
 
 _INCOME = r"""
 qualifying AS (
-  SELECT i.*, lpad(CAST(i.zipcode AS VARCHAR), 5, '0') AS zip5
+  SELECT i.*, printf('%05d', i.zipcode) AS zip5
   FROM income_by_zip i
-  WHERE i.state = 'CA' AND lpad(CAST(i.zipcode AS VARCHAR), 5, '0') IN (SELECT zipcode FROM listed)
+  WHERE i.state = 'CA' AND printf('%05d', i.zipcode) IN (SELECT zipcode FROM listed)
 ),
 weighted AS (
   SELECT zip5 AS zipcode,

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, income, pricing, zones
-from ..session import bounded_broadcast
 from ..sources.tables import StudyTables
 
 
@@ -134,7 +133,7 @@ class Study:
     def panel_of(self, level: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
         """Join a zone price level with the zips' weighted income."""
         extra = extra_keys or []
-        w = bounded_broadcast(self.weighted_income.select("zipcode", "weighted_agi"))
+        w = self.weighted_income.select("zipcode", "weighted_agi")
         return level.join(w, "zipcode", "inner").select(
             *extra, "zipcode", "bundle", "weighted_agi", "food_metric"
         )

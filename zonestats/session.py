@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder shared by the cluster"
+            )
+        # A single-machine session has no other executors, so a local folder
+        # is shared by all of them.
+        path = tempfile.mkdtemp(prefix="zonestats-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path
 
 
@@ -34,11 +41,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "zonestats", f"{name}-{uuid.uuid4().hex}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def materialized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Store a small derived table and mark it for broadcast if it is small enough.
 
-    The check runs a cheap count over a small dimension. Larger inputs are
-    returned unchanged so Spark plans a shuffle join instead.
+    The table is computed once and checkpointed to the shared folder (which
+    also cuts its lineage), then counted from storage. With at most
+    ``max_rows`` rows it is broadcast, so the large side of the join is never
+    shuffled; otherwise the stored table is returned for a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    shared_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    n = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if n <= max_rows else stored
