@@ -92,7 +92,8 @@ def fit_bundle_classifier(taxonomy: DataFrame) -> PipelineModel:
 def predict_bundles(model: PipelineModel, products: DataFrame) -> DataFrame:
     """Add ``predicted_bundle`` and ``confidence`` to rows with a ``name`` column."""
     labels = model.stages[0].labels
-    scored = model.transform(products)
+    scorer = PipelineModel(stages=model.stages[1:])  # the label indexer needs no input here
+    scored = scorer.transform(products)
     named = IndexToString(inputCol="prediction", outputCol="predicted_bundle", labels=labels).transform(scored)
     return named.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
