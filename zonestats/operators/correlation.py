@@ -128,26 +128,32 @@ def permutation_pvalues(df: DataFrame, keys: list[str], x: str, y: str,
 
     Each replicate pairs the group's x values with a permutation of its y
     values: the y values are sorted by a hash of (seed, replicate, position),
-    so every replicate is reproducible when a task is recomputed. The p-value
-    estimates the share of all pairings whose |r| is at least the observed
-    |r|, the observed pairing included.
+    so every replicate is reproducible when a task is recomputed. With both
+    variables centred, a permutation leaves both variances unchanged, so
+    ``|r_perm| >= |r|`` is the same test as ``|sum x*y_perm| >= |sum x*y|``.
+    The p-value estimates the share of all pairings passing it, the observed
+    pairing included.
     """
     observed = grouped_pearson(df, keys, x, y)
     pts = _centered_points(df, keys, x, y).join(
         observed.where(F.col("r").isNotNull()).select(*keys, "r"), keys
+    ).select(
+        *keys,
+        F.transform("_pts", lambda e: e["_x"]).alias("_xs"),
+        F.transform("_pts", lambda e: e["_y"]).alias("_ys"),
+    ).withColumn(
+        "_sxy", _sum(F.zip_with("_xs", "_ys", lambda a, b: a * b))
     )
     reps = _replicates(pts, keys, replicates, slices)
     ys = F.transform(
-        F.array_sort(F.transform("_pts", lambda e, i: F.struct(
-            F.xxhash64(F.lit(seed), F.col("_rep"), i).alias("k"), e["_y"].alias("y")))),
+        F.array_sort(F.transform("_ys", lambda v, i: F.struct(
+            F.xxhash64(F.lit(seed), F.col("_rep"), i).alias("k"), v.alias("y")))),
         lambda s: s["y"],
     )
-    permuted = F.zip_with(F.col("_pts"), ys, lambda e, v: F.struct(e["_x"].alias("_x"), v.alias("_y")))
-    r_perm = _r_of_points(permuted)
-    hit = (F.abs(r_perm) >= F.abs(F.col("r")) - F.lit(1e-12)).cast("int")
-    hits = reps.select(*keys, F.coalesce(hit, F.lit(0)).alias("_hit")).groupBy(*keys).agg(
-        F.sum("_hit").alias("_hits")
-    )
+    sxy_perm = _sum(F.zip_with(F.col("_xs"), ys, lambda a, b: a * b))
+    tol = F.lit(1e-9) * F.abs(F.col("_sxy"))
+    hit = (F.abs(sxy_perm) >= F.abs(F.col("_sxy")) - tol).cast("int")
+    hits = reps.select(*keys, hit.alias("_hit")).groupBy(*keys).agg(F.sum("_hit").alias("_hits"))
     out = observed.join(hits, keys, "left")
     return out.select(
         *keys, "n_zones", "r",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import materialized_broadcast
 
 #: Grid tile size in degrees for the point-in-polygon candidate lookup.
-TILE_DEGREES = 0.05
+TILE_DEGREES = 0.02
 
 
 def _sum(arr: Column) -> Column:
@@ -56,26 +56,26 @@ def shape_summary(polygons: DataFrame) -> DataFrame:
     )
 
 
-def ring_contains(ring: Column, x: Column, y: Column) -> Column:
-    """Even-odd rule: does the ring (taken as closed) contain point (x, y)?"""
+def ring_edges(ring: Column) -> Column:
+    """Edges of a ring taken as closed: ``struct<ax, ay, bx, by>`` per vertex."""
+    return F.zip_with(ring, _next(ring), lambda a, b: F.struct(
+        a["lon"].alias("ax"), a["lat"].alias("ay"), b["lon"].alias("bx"), b["lat"].alias("by")
+    ))
+
+
+def edges_contain(edges: Column, x: Column, y: Column) -> Column:
+    """Even-odd rule over precomputed edges: is point (x, y) inside the ring?"""
     crossings = F.filter(
-        F.zip_with(ring, _next(ring), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-        lambda e: ((e["a"]["lat"] > y) != (e["b"]["lat"] > y))
-        & (
-            x
-            < F.try_divide(
-                (e["b"]["lon"] - e["a"]["lon"]) * (y - e["a"]["lat"]), e["b"]["lat"] - e["a"]["lat"]
-            )
-            + e["a"]["lon"]
-        ),
+        edges,
+        lambda e: ((e["ay"] > y) != (e["by"] > y))
+        & (x < F.try_divide((e["bx"] - e["ax"]) * (y - e["ay"]), e["by"] - e["ay"]) + e["ax"]),
     )
     return F.coalesce(F.size(crossings) % 2 == 1, F.lit(False))
 
 
-def polygon_contains(outer: Column, holes: Column, x: Column, y: Column) -> Column:
-    """Inside the outer ring and inside no hole."""
-    in_hole = F.exists(holes, lambda h: ring_contains(h, x, y))
-    return ring_contains(outer, x, y) & ~F.coalesce(in_hole, F.lit(False))
+def ring_contains(ring: Column, x: Column, y: Column) -> Column:
+    """Even-odd rule: does the ring (taken as closed) contain point (x, y)?"""
+    return edges_contain(ring_edges(ring), x, y)
 
 
 def _tile(v: Column, size: float) -> Column:
@@ -83,24 +83,26 @@ def _tile(v: Column, size: float) -> Column:
 
 
 def polygon_tiles(polygons: DataFrame, size: float = TILE_DEGREES) -> DataFrame:
-    """Per grid tile, the polygons whose bounding box touches it, sorted by zip."""
+    """Per grid tile, the polygons whose bounding box touches it, sorted by zip.
+
+    Each candidate carries its bounding box and the edges of its outer ring
+    and holes, ready for the containment test.
+    """
     lons = F.transform("outer", lambda p: p["lon"])
     lats = F.transform("outer", lambda p: p["lat"])
     boxed = polygons.where(F.size("outer") >= 3).select(
-        "zipcode", "outer", "holes",
-        _tile(F.array_min(lons), size).alias("_x0"), _tile(F.array_max(lons), size).alias("_x1"),
-        _tile(F.array_min(lats), size).alias("_y0"), _tile(F.array_max(lats), size).alias("_y1"),
-    ).where(F.col("_x0").isNotNull() & F.col("_y0").isNotNull())
+        "zipcode",
+        F.array_min(lons).alias("x0"), F.array_max(lons).alias("x1"),
+        F.array_min(lats).alias("y0"), F.array_max(lats).alias("y1"),
+        ring_edges(F.col("outer")).alias("outer_edges"),
+        F.transform("holes", ring_edges).alias("hole_edges"),
+    ).where(F.col("x0").isNotNull() & F.col("y0").isNotNull())
+    cand = F.struct("zipcode", "x0", "x1", "y0", "y1", "outer_edges", "hole_edges").alias("c")
     tiles = boxed.select(
-        "zipcode", "outer", "holes", "_y0", "_y1",
-        F.explode(F.sequence("_x0", "_x1")).alias("tile_x"),
-    ).select(
-        "zipcode", "outer", "holes", "tile_x",
-        F.explode(F.sequence("_y0", "_y1")).alias("tile_y"),
-    )
-    return tiles.groupBy("tile_x", "tile_y").agg(
-        F.array_sort(F.collect_list(F.struct("zipcode", "outer", "holes"))).alias("candidates")
-    )
+        cand, F.explode(F.sequence(_tile(F.col("x0"), size), _tile(F.col("x1"), size))).alias("tile_x"),
+        _tile(F.col("y0"), size).alias("_ty0"), _tile(F.col("y1"), size).alias("_ty1"),
+    ).select("c", "tile_x", F.explode(F.sequence("_ty0", "_ty1")).alias("tile_y"))
+    return tiles.groupBy("tile_x", "tile_y").agg(F.array_sort(F.collect_list("c")).alias("candidates"))
 
 
 def assign_polygon_zone(obs: DataFrame, polygons: DataFrame, lat: str = "loc_lat",
@@ -109,7 +111,8 @@ def assign_polygon_zone(obs: DataFrame, polygons: DataFrame, lat: str = "loc_lat
     """Add ``out``: the smallest zip of the polygons containing the point.
 
     The point is (``lon``, ``lat``) read from trimmed text; an unreadable
-    coordinate gives NULL. One output row per input row.
+    coordinate gives NULL. One output row per input row. Candidates are
+    first narrowed by bounding box, then tested ring by ring.
     """
     from ..functions.text import parse_decimal
 
@@ -120,7 +123,12 @@ def assign_polygon_zone(obs: DataFrame, polygons: DataFrame, lat: str = "loc_lat
     joined = pts.join(
         tiles, (F.col("_tx") == tiles["tile_x"]) & (F.col("_ty") == tiles["tile_y"]), "left"
     )
-    hits = F.filter("candidates", lambda c: polygon_contains(c["outer"], c["holes"], x, y))
-    return joined.withColumn(out, F.get(hits, 0)["zipcode"]).drop(
+    inside = F.filter(
+        "candidates",
+        lambda c: (x >= c["x0"]) & (x <= c["x1"]) & (y >= c["y0"]) & (y <= c["y1"])
+        & edges_contain(c["outer_edges"], x, y)
+        & ~F.coalesce(F.exists(c["hole_edges"], lambda h: edges_contain(h, x, y)), F.lit(False)),
+    )
+    return joined.withColumn(out, F.get(inside, 0)["zipcode"]).drop(
         "_px", "_py", "_tx", "_ty", "tile_x", "tile_y", "candidates"
     )
