@@ -159,3 +159,266 @@ FROM panel GROUP BY bundle"""
 INCOME_PRICE_PAIRS_SQL = _with(*_ALL) + """
 SELECT i.zipcode, i.bundle, q.n1, q.a00100, i.price_index
 FROM indexed i JOIN qualifying q ON q.zip5 = i.zipcode"""
+
+_MONTH = "CAST(date_trunc('month', timezone('UTC', {c})) AS DATE)"
+_DELAY_US = "(epoch_us(received_at) - epoch_us(observed_at))"
+
+LATE_OBSERVATION_REPORT_SQL = f"""
+SELECT {_MONTH.format(c='observed_at')} AS month, count(*) AS n_rows,
+       count(*) FILTER (WHERE {_DELAY_US} > 172800000000) AS n_late,
+       count(*) FILTER (WHERE received_at < observed_at) AS n_early,
+       max(CAST(trunc({_DELAY_US} / 1000000.0) AS BIGINT)) AS max_delay_seconds
+FROM price_observations GROUP BY 1"""
+
+TOP_PRODUCTS_SQL = """
+WITH counts AS (
+  SELECT spec_uuid, count(*) AS n_rows FROM price_observations
+  WHERE spec_uuid IS NOT NULL GROUP BY spec_uuid
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY n_rows DESC, spec_uuid ASC) AS rank FROM counts
+)
+SELECT CAST(rank AS INTEGER) AS rank, spec_uuid, n_rows,
+       n_rows / (SELECT count(*) FROM price_observations) AS share,
+       spec_uuid IN (SELECT uuid FROM food_taxonomy WHERE uuid IS NOT NULL) AS in_taxonomy
+FROM ranked WHERE rank <= 20"""
+
+CELL_COLLISIONS_SQL = _with(_LISTED, _CELLS) + """
+SELECT lat_key, lon_key, CAST(count(*) AS INTEGER) AS n_zips,
+       list_sort(list(zipcode)) AS zips, min(zipcode) AS winner
+FROM cells WHERE lat_key IS NOT NULL AND lon_key IS NOT NULL
+GROUP BY lat_key, lon_key HAVING count(*) >= 2"""
+
+TAXONOMY_CONFLICTS_SQL = """
+WITH per AS (
+  SELECT uuid, count(*) AS n_lines,
+         list_sort(list(DISTINCT bundle) FILTER (WHERE bundle IS NOT NULL)) AS bundles,
+         bool_or(bundle IS NULL) AS has_null_bundle,
+         count(DISTINCT bundle) + CAST(bool_or(bundle IS NULL) AS INTEGER) AS n_values
+  FROM food_taxonomy WHERE uuid IS NOT NULL GROUP BY uuid
+)
+SELECT p.uuid, p.n_lines, coalesce(p.bundles, []) AS bundles, p.has_null_bundle,
+       (SELECT count(*) FROM price_observations o WHERE o.spec_uuid = p.uuid) AS n_observations
+FROM per p WHERE n_values >= 2"""
+
+INCOME_ZONE_QUALITY_SQL = _with(_LISTED) + """
+SELECT l.zipcode,
+  count(i.zipcode) FILTER (WHERE i.state = 'CA') AS n_ca_rows,
+  count(i.zipcode) FILTER (WHERE i.state <> 'CA' OR i.state IS NULL) AS n_other_rows,
+  count(i.zipcode) FILTER (WHERE i.state = 'CA' AND i.n1 = 0) AS n_suppressed,
+  count(i.zipcode) FILTER (WHERE i.state = 'CA' AND i.a00100 IS NULL) AS n_null_agi,
+  sum(i.n1) FILTER (WHERE i.state = 'CA') AS total_returns
+FROM listed l LEFT JOIN income_by_zip i ON printf('%05d', i.zipcode) = l.zipcode
+GROUP BY l.zipcode"""
+
+INCOME_BRACKETS_SQL = _with(_LISTED, _INCOME) + """
+SELECT zip5 AS zipcode, CAST(agi_stub AS INTEGER) AS agi_stub, sum(n1) AS returns,
+       sum(n1) / NULLIF(sum(sum(n1)) OVER (PARTITION BY zip5), 0) AS share
+FROM qualifying WHERE n1 IS NOT NULL GROUP BY zip5, agi_stub"""
+
+_IDX = (_LISTED, _CELLS, _CLEAN, _ZONED, _INDEXED)
+
+UNIT_PRICE_STATS_SQL = _with(*_IDX) + """
+SELECT bundle, normalized_size_units, count(*) AS n_rows, count(DISTINCT zipcode) AS n_zones,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS mean_price,
+       CASE WHEN count(*) > 1 THEN stddev_samp(price) END AS stddev_price
+FROM priced GROUP BY bundle, normalized_size_units"""
+
+PRICE_DISPERSION_SQL = _with(*_IDX) + """
+SELECT zipcode, bundle, count(*) AS n_rows, avg(price_index) AS mean_index,
+       CASE WHEN count(*) > 1 THEN stddev_samp(price_index) END AS stddev_index,
+       count(DISTINCT normalized_size_units) AS n_units
+FROM indexed WHERE price_index IS NOT NULL GROUP BY zipcode, bundle"""
+
+ZONE_PRODUCT_PRICE_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED) + """
+SELECT zipcode, spec_uuid, normalized_size_units, count(*) AS n_rows, avg(price) AS mean_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM zoned WHERE price IS NOT NULL AND spec_uuid IS NOT NULL AND normalized_size_units IS NOT NULL
+GROUP BY zipcode, spec_uuid, normalized_size_units"""
+
+PRECISION_PROFILE_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED) + """
+SELECT CAST(CASE WHEN loc_lat IS NULL THEN NULL WHEN strpos(loc_lat, '.') = 0 THEN 0
+            ELSE length(loc_lat) - strpos(loc_lat, '.') END AS INTEGER) AS decimals,
+       count(*) AS n_rows, count(zipcode) AS n_zoned
+FROM assigned GROUP BY 1"""
+
+PRICE_OUTLIERS_SQL = _with(*_IDX) + """
+SELECT observation_id, zipcode, bundle, normalized_size_units, price, mean_price, price_index,
+       CASE WHEN price_index < 0.1 THEN 'low' ELSE 'high' END AS side
+FROM indexed WHERE price_index < 0.1 OR price_index > 10"""
+
+OUTCOME_COUNTS_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED) + """,
+tax AS (SELECT uuid, bool_or(bundle IS NOT NULL) AS has_bundle FROM food_taxonomy GROUP BY uuid),
+labelled AS (
+  SELECT CASE
+    WHEN o.normalized_price = 'g' THEN 'shifted'
+    WHEN o.normalized_price IS NULL THEN 'no_price_text'
+    WHEN a.zipcode IS NULL THEN 'no_zone'
+    WHEN t.uuid IS NULL THEN 'unknown_product'
+    WHEN a.price IS NULL THEN 'bad_price'
+    WHEN a.normalized_size_units IS NULL OR NOT t.has_bundle THEN 'no_bundle_or_unit'
+    ELSE 'indexed' END AS outcome
+  FROM obs o LEFT JOIN assigned a ON a.rid = o.rid LEFT JOIN tax t ON t.uuid = o.spec_uuid
+),
+names AS (SELECT unnest(['shifted', 'no_price_text', 'no_zone', 'unknown_product', 'bad_price',
+                         'no_bundle_or_unit', 'indexed']) AS outcome)
+SELECT n.outcome, count(l.outcome) AS n_rows
+FROM names n LEFT JOIN labelled l USING (outcome) GROUP BY n.outcome"""
+
+_PARSED_PRICE = (
+    f"CASE WHEN regexp_matches({_PRICE_TEXT}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+    f"AND NOT isinf(TRY_CAST({_PRICE_TEXT} AS DOUBLE)) THEN TRY_CAST({_PRICE_TEXT} AS DOUBLE) END"
+)
+
+QUARANTINE_SQL = f"""
+SELECT *, CASE WHEN normalized_price = 'g' THEN 'shifted'
+               WHEN normalized_price IS NULL THEN 'missing_price'
+               ELSE 'bad_price' END AS reason
+FROM price_observations
+WHERE normalized_price IS NULL OR normalized_price = 'g' OR ({_PARSED_PRICE}) IS NULL"""
+
+DUPLICATES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM price_observations)
+SELECT o.observation_id, count(*) AS n_copies,
+       (SELECT count(*) FROM d WHERE d.observation_id = o.observation_id) AS n_distinct,
+       min(o.received_at) AS first_received, max(o.received_at) AS last_received
+FROM price_observations o GROUP BY o.observation_id HAVING count(*) >= 2"""
+
+_VALUE_TEXT = r"regexp_replace(value, '^\s+|\s+$', '', 'g')"
+
+ZONE_VALUES_SQL = f"""
+WITH last AS (
+  SELECT zipcode, max(line_no) AS line_no FROM zone_values GROUP BY zipcode
+)
+SELECT v.zipcode, v.line_no,
+  CASE WHEN regexp_matches({_VALUE_TEXT}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+        AND NOT isinf(TRY_CAST({_VALUE_TEXT} AS DOUBLE))
+       THEN TRY_CAST({_VALUE_TEXT} AS DOUBLE) END AS value
+FROM zone_values v JOIN last USING (zipcode, line_no)"""
+
+_PANEL_ALL = _with(*_ALL)
+
+SCATTER_POINTS_SQL = _PANEL_ALL + """
+SELECT bundle, zipcode AS label, weighted_agi AS x, food_metric AS y FROM panel"""
+
+SIGN_TALLY_SQL = _PANEL_ALL + f""",
+coeffs AS (SELECT bundle, {_pearson('weighted_agi', 'food_metric')} AS r FROM panel GROUP BY bundle)
+SELECT CASE WHEN r IS NULL THEN 'undefined' WHEN r < 0 THEN 'negative'
+            WHEN r > 0 THEN 'positive' ELSE 'zero' END AS sign, count(*) AS n_bundles
+FROM coeffs GROUP BY 1"""
+
+OVERALL_CORRELATION_SQL = _PANEL_ALL + f""",
+per_zip AS (SELECT zipcode, any_value(weighted_agi) AS weighted_agi, avg(food_metric) AS price_level
+            FROM panel GROUP BY zipcode)
+SELECT regr_count(price_level, weighted_agi) AS n_zones,
+       {_pearson('weighted_agi', 'price_level')} AS r
+FROM per_zip"""
+
+INCOME_QUINTILES_SQL = _PANEL_ALL + """,
+zips AS (SELECT DISTINCT zipcode, weighted_agi FROM panel WHERE weighted_agi IS NOT NULL),
+ranked AS (
+  SELECT zipcode, CAST(floor(5 * (row_number() OVER (ORDER BY weighted_agi, zipcode) - 1)
+                              / count(*) OVER ()) + 1 AS INTEGER) AS quintile
+  FROM zips
+)
+SELECT r.quintile, p.bundle, count(p.food_metric) AS n_zones, avg(p.food_metric) AS mean_food_metric
+FROM panel p JOIN ranked r USING (zipcode) GROUP BY r.quintile, p.bundle"""
+
+CORRELATION_INTERVAL_SQL = _PANEL_ALL + f""",
+coeffs AS (
+  SELECT bundle, regr_count(food_metric, weighted_agi) AS n_zones,
+         {_pearson('weighted_agi', 'food_metric')} AS r
+  FROM panel GROUP BY bundle
+)
+SELECT bundle, n_zones, r,
+  CASE WHEN r IS NOT NULL AND n_zones >= 4 AND abs(r) < 1
+       THEN tanh(atanh(r) - 1.959964 / sqrt(n_zones - 3)) END AS r_low,
+  CASE WHEN r IS NOT NULL AND n_zones >= 4 AND abs(r) < 1
+       THEN tanh(atanh(r) + 1.959964 / sqrt(n_zones - 3)) END AS r_high
+FROM coeffs"""
+
+SPEARMAN_SQL = _PANEL_ALL + f""",
+pairs AS (SELECT * FROM panel WHERE weighted_agi IS NOT NULL AND food_metric IS NOT NULL),
+ranked AS (
+  SELECT bundle,
+    rank() OVER (PARTITION BY bundle ORDER BY weighted_agi)
+      + (count(*) OVER (PARTITION BY bundle, weighted_agi) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY bundle ORDER BY food_metric)
+      + (count(*) OVER (PARTITION BY bundle, food_metric) - 1) / 2.0 AS ry
+  FROM pairs
+),
+rho AS (SELECT bundle, count(*) AS n_zones, {_pearson('rx', 'ry')} AS rho FROM ranked GROUP BY bundle)
+SELECT b.bundle, coalesce(rho.n_zones, 0) AS n_zones, rho.rho
+FROM (SELECT DISTINCT bundle FROM panel) b LEFT JOIN rho USING (bundle)"""
+
+REGRESSION_SQL = _PANEL_ALL + f"""
+SELECT bundle, regr_count(food_metric, weighted_agi) AS n_zones,
+  CASE WHEN regr_count(food_metric, weighted_agi) >= 2 AND regr_sxx(food_metric, weighted_agi) > 0
+       THEN regr_slope(food_metric, weighted_agi) END AS slope,
+  CASE WHEN regr_count(food_metric, weighted_agi) >= 2 AND regr_sxx(food_metric, weighted_agi) > 0
+       THEN regr_intercept(food_metric, weighted_agi) END AS intercept,
+  power({_pearson('weighted_agi', 'food_metric')}, 2) AS r2
+FROM panel GROUP BY bundle"""
+
+PER_RETURN_CORRELATION_SQL = _PANEL_ALL + f""",
+per_return AS (
+  SELECT zip5 AS zipcode, sum(a00100) / NULLIF(sum(n1), 0) AS agi_per_return
+  FROM qualifying WHERE n1 IS NOT NULL AND a00100 IS NOT NULL GROUP BY zip5
+),
+joined AS (SELECT p.*, r.agi_per_return FROM panel p LEFT JOIN per_return r USING (zipcode))
+SELECT bundle, regr_count(food_metric, agi_per_return) AS n_zones,
+       {_pearson('agi_per_return', 'food_metric')} AS r
+FROM joined GROUP BY bundle"""
+
+MONTHLY_ZONE_LEVEL_SQL = _with(*_IDX) + f"""
+SELECT {_MONTH.format(c='observed_at')} AS month, zipcode, bundle, count(*) AS n_rows,
+       avg(price_index) AS food_metric
+FROM indexed GROUP BY 1, 2, 3"""
+
+_MONTHLY_INDEXED = r"""
+mpriced AS (SELECT *, CAST(date_trunc('month', timezone('UTC', observed_at)) AS DATE) AS month FROM priced),
+mmeans AS (
+  SELECT month, bundle, normalized_size_units, avg(price) AS mean_price
+  FROM mpriced GROUP BY month, bundle, normalized_size_units
+),
+mlevel AS (
+  SELECT p.month, p.zipcode, p.bundle, avg(p.price / NULLIF(m.mean_price, 0)) AS food_metric
+  FROM mpriced p JOIN mmeans m USING (month, bundle, normalized_size_units)
+  GROUP BY p.month, p.zipcode, p.bundle
+),
+mpanel AS (SELECT l.*, w.weighted_agi FROM mlevel l JOIN weighted w USING (zipcode))"""
+
+MONTHLY_CORRELATION_SQL = _with(*_ALL, _MONTHLY_INDEXED) + f"""
+SELECT month, bundle, regr_count(food_metric, weighted_agi) AS n_zones,
+       {_pearson('weighted_agi', 'food_metric')} AS r
+FROM mpanel GROUP BY month, bundle"""
+
+DISTINCT_BUNDLES_SQL = _PANEL_ALL + """,
+tax AS (SELECT bundle, count(DISTINCT uuid) AS n_products FROM food_taxonomy
+        WHERE bundle IS NOT NULL GROUP BY bundle),
+pb AS (SELECT DISTINCT bundle FROM panel)
+SELECT coalesce(t.bundle, pb.bundle) AS bundle, coalesce(t.n_products, 0) AS n_products,
+       pb.bundle IS NOT NULL AS in_panel
+FROM tax t FULL JOIN pb ON pb.bundle = t.bundle"""
+
+ZONE_COVERAGE_SQL = _PANEL_ALL + """
+SELECT c.zipcode, c.lat_key IS NOT NULL AND c.lon_key IS NOT NULL AS has_centroid,
+  (SELECT count(*) FROM zoned z WHERE z.zipcode = c.zipcode) AS n_assigned,
+  (SELECT count(*) FROM indexed i WHERE i.zipcode = c.zipcode) AS n_indexed,
+  (SELECT count(DISTINCT bundle) FROM indexed i WHERE i.zipcode = c.zipcode) AS n_bundles,
+  c.zipcode IN (SELECT zipcode FROM weighted) AS has_income,
+  (SELECT count(*) FROM panel p WHERE p.zipcode = c.zipcode) AS n_panel_rows
+FROM cells c"""
+
+DEDUPLICATED_CORRELATION_SQL = (
+    "WITH dedup AS (SELECT * FROM (SELECT DISTINCT * FROM price_observations) d "
+    "WHERE received_at = (SELECT min(received_at) FROM price_observations p "
+    "WHERE p.observation_id = d.observation_id)),"
+    + _with(*_ALL).removeprefix("WITH ").replace(
+        "SELECT *, row_number() OVER () AS rid FROM price_observations",
+        "SELECT *, row_number() OVER () AS rid FROM dedup")
+    + f"""
+SELECT bundle, regr_count(food_metric, weighted_agi) AS n_zones,
+       {_pearson('weighted_agi', 'food_metric')} AS r
+FROM panel GROUP BY bundle"""
+)
