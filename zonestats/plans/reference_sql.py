@@ -422,3 +422,18 @@ SELECT bundle, regr_count(food_metric, weighted_agi) AS n_zones,
        {_pearson('weighted_agi', 'food_metric')} AS r
 FROM panel GROUP BY bundle"""
 )
+
+STREAM_QUARANTINE_SQL = (
+    "SELECT observation_id, received_at, normalized_price, reason FROM ("
+    + QUARANTINE_SQL + ") q"
+)
+
+ZONE_DAILY_COUNTS_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED) + f"""
+SELECT zipcode, CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE {_DELAY_US} > 172800000000) AS n_late
+FROM zoned GROUP BY 1, 2"""
+
+FIRST_RECEIPTS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM price_observations) d
+WHERE received_at = (SELECT min(received_at) FROM price_observations p
+                     WHERE p.observation_id = d.observation_id)"""
