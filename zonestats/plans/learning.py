@@ -16,7 +16,15 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    IndexToString,
+    RegexTokenizer,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,12 +82,20 @@ def training_products(taxonomy: DataFrame) -> DataFrame:
     ).distinct()
 
 
+#: Adds the whole lower-cased name as one more token, so a product listed
+#: under another key with the same name is recognised as such.
+_NAME_TOKEN = (
+    "SELECT *, concat(words, array(concat('=', lower(trim(name))))) AS tokens FROM __THIS__"
+)
+
+
 def bundle_classifier_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
-    """Words of the name -> hashed counts -> idf weights -> naive Bayes on the bundle."""
+    """Name words and whole name -> hashed counts -> idf -> naive Bayes on the bundle."""
     return Pipeline(stages=[
         StringIndexer(inputCol="bundle", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
+        SQLTransformer(statement=_NAME_TOKEN),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ])
