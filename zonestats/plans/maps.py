@@ -71,7 +71,7 @@ def polygon_shape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed_polygons(s: Study) -> DataFrame:
-    return _polygons(s).join(s.zips, "zipcode", "left_semi")
+    return s.listed_polygons
 
 
 def polygon_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +99,15 @@ def polygon_vs_cell_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         "zipcode",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["n_cell", "n_polygon", "n_both"]],
     )
+
+
+def polygon_bundle_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-bundle correlation with observations zoned by boundary polygons.
+
+    The same panel and coefficients as the flagship, but each observation's
+    zip is the listed zip whose boundary contains its point, so the result
+    shows how much the text-cell rule changes the conclusions.
+    """
+    from .core import bundle_coefficients
+
+    return bundle_coefficients(Study(spark, data_dir, zone_rule="polygon").panel)

@@ -26,11 +26,15 @@ from ..sources.tables import StudyTables
 
 class Study:
     def __init__(self, spark: SparkSession, data_dir: str,
-                 observations: DataFrame | None = None, state: str = income.STUDY_STATE):
+                 observations: DataFrame | None = None, state: str = income.STUDY_STATE,
+                 zone_rule: str = "cell"):
+        if zone_rule not in ("cell", "polygon"):
+            raise ValueError("zone_rule must be 'cell' or 'polygon'")
         self.spark = spark
         self.tables = StudyTables(spark, data_dir)
         self._observations = observations
         self.state = state
+        self.zone_rule = zone_rule
 
     # ------------------------------------------------------------ inputs
     @cached_property
@@ -64,9 +68,25 @@ class Study:
         """Clean rows with every raw column kept, plus ``price``."""
         return cleaning.clean_observations(self.raw, keep_raw=True)
 
+    @cached_property
+    def listed_polygons(self) -> DataFrame:
+        """Boundary polygons of listed zips."""
+        from ..sources.boundaries import boundary_polygons
+
+        polys = boundary_polygons(self.tables.boundary_meta_lines, self.tables.boundary_coord_lines)
+        return polys.join(self.zips, "zipcode", "left_semi")
+
     @cached_property
     def zoned_all(self) -> DataFrame:
-        """Every clean row (all raw columns and ``price``) with its ``zipcode``."""
+        """Every clean row (all raw columns and ``price``) with its ``zipcode``.
+
+        The zip comes from the text-cell rule, or from the boundary polygons
+        when the study uses the polygon rule.
+        """
+        if self.zone_rule == "polygon":
+            from ..operators.polygons import assign_polygon_zone
+
+            return assign_polygon_zone(self.clean_raw, self.listed_polygons)
         return zones.assign_zone(self.clean_raw, self.cells)
 
     @cached_property
