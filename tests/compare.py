@@ -32,7 +32,7 @@ def _plain(v):
     if isinstance(v, (list, tuple)):
         return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+        return tuple(_plain(x) for x in v.values())
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if hasattr(v, "as_tuple") and not isinstance(v, float):  # Decimal

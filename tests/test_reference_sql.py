@@ -48,6 +48,11 @@ CASES = [
     (analysis.monthly_bundle_correlation, sql.MONTHLY_CORRELATION_SQL),
     (analysis.distinct_bundles, sql.DISTINCT_BUNDLES_SQL),
     (analysis.deduplicated_bundle_correlation, sql.DEDUPLICATED_CORRELATION_SQL),
+    (maps.boundary_polygons_ingest, sql.BOUNDARY_POLYGONS_SQL),
+    (maps.polygon_shape_summary, sql.POLYGON_SHAPES_SQL),
+    (maps.zone_value_choropleth, sql.ZONE_VALUE_CHOROPLETH_SQL),
+    (maps.zone_income_choropleth, sql.ZONE_INCOME_CHOROPLETH_SQL),
+    (maps.bundle_price_choropleth, sql.BUNDLE_PRICE_CHOROPLETH_SQL),
 ]
 
 

@@ -437,3 +437,100 @@ FIRST_RECEIPTS_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM price_observations) d
 WHERE received_at = (SELECT min(received_at) FROM price_observations p
                      WHERE p.observation_id = d.observation_id)"""
+
+_POLYGONS = r"""
+names AS (
+  SELECT stem, (line_no - 1) // 6 AS rec,
+    max(CASE WHEN (line_no - 1) % 6 = 0 THEN regexp_replace(line, '^\s+|\s+$', '', 'g') END) AS polygon_id,
+    max(CASE WHEN (line_no - 1) % 6 = 2
+             THEN trim(regexp_replace(line, '^\s+|\s+$', '', 'g'), '"') END) AS zipcode
+  FROM boundary_meta_lines GROUP BY stem, rec
+),
+named AS (SELECT stem, polygon_id, zipcode FROM names WHERE polygon_id IS NOT NULL AND polygon_id <> '0'),
+fields AS (
+  SELECT stem, line_no, string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM boundary_coord_lines WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''
+),
+tagged AS (
+  SELECT stem, line_no, f,
+    last_value(CASE WHEN len(f) = 3 THEN line_no END IGNORE NULLS)
+      OVER (PARTITION BY stem ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS start_line,
+    last_value(CASE WHEN len(f) = 3 THEN f[1] END IGNORE NULLS)
+      OVER (PARTITION BY stem ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pid,
+    len(f) = 1 AND f[1] = '-99999' AS hole, len(f) = 2 AS vertex
+  FROM fields
+),
+ringed AS (
+  SELECT *, sum(CAST(hole AS INTEGER)) OVER (PARTITION BY stem, start_line ORDER BY line_no
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ring
+  FROM tagged WHERE start_line IS NOT NULL AND (hole OR vertex)
+),
+rings AS (
+  SELECT stem, pid, start_line, ring,
+    coalesce(list({'lon': TRY_CAST(f[1] AS DOUBLE), 'lat': TRY_CAST(f[2] AS DOUBLE)} ORDER BY line_no)
+             FILTER (WHERE vertex), []) AS pts
+  FROM ringed GROUP BY stem, pid, start_line, ring
+),
+starts AS (
+  SELECT stem, line_no AS start_line, f[1] AS pid FROM fields WHERE len(f) = 3
+),
+latest AS (SELECT stem, pid, max(start_line) AS start_line FROM starts GROUP BY stem, pid),
+polys AS (
+  SELECT s.stem, s.pid AS polygon_id,
+    coalesce((SELECT any_value(r.pts) FROM rings r WHERE r.stem = s.stem AND r.start_line = s.start_line
+              AND r.ring = 0), []) AS outer_ring,
+    coalesce((SELECT list(r.pts ORDER BY r.ring) FROM rings r WHERE r.stem = s.stem
+              AND r.start_line = s.start_line AND r.ring > 0), []) AS holes
+  FROM latest s
+),
+polygons AS (
+  SELECT p.stem, p.polygon_id, n.zipcode, p.outer_ring, p.holes
+  FROM polys p JOIN named n USING (stem, polygon_id)
+)"""
+
+BOUNDARY_POLYGONS_SQL = _with(_POLYGONS) + (
+    'SELECT stem, polygon_id, zipcode, outer_ring AS "outer", holes FROM polygons'
+)
+
+_SHOELACE = (
+    "abs(coalesce(list_sum(list_transform(range(1, len({r}) + 1), "
+    "lambda i: {r}[i].lon * {r}[i % len({r}) + 1].lat - {r}[i % len({r}) + 1].lon * {r}[i].lat)), 0)) / 2"
+)
+
+POLYGON_SHAPES_SQL = _with(_POLYGONS) + f"""
+SELECT stem, polygon_id, zipcode, CAST(len(outer_ring) AS INTEGER) AS n_vertices,
+  CAST(len(holes) AS INTEGER) AS n_holes,
+  list_min(list_transform(outer_ring, lambda p: p.lon)) AS min_lon,
+  list_max(list_transform(outer_ring, lambda p: p.lon)) AS max_lon,
+  list_min(list_transform(outer_ring, lambda p: p.lat)) AS min_lat,
+  list_max(list_transform(outer_ring, lambda p: p.lat)) AS max_lat,
+  {_SHOELACE.format(r='outer_ring')}
+    - coalesce(list_sum(list_transform(holes, lambda h: {_SHOELACE.format(r='h')})), 0) AS area
+FROM polygons"""
+
+_FINAL_VALUES = rf"""
+last_line AS (SELECT zipcode, max(line_no) AS line_no FROM zone_values GROUP BY zipcode),
+final_values AS (
+  SELECT v.zipcode,
+    CASE WHEN regexp_matches({_VALUE_TEXT}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+          AND NOT isinf(TRY_CAST({_VALUE_TEXT} AS DOUBLE))
+         THEN TRY_CAST({_VALUE_TEXT} AS DOUBLE) END AS value
+  FROM zone_values v JOIN last_line USING (zipcode, line_no)
+)"""
+
+ZONE_VALUE_CHOROPLETH_SQL = _with(_POLYGONS, _FINAL_VALUES) + """
+SELECT p.stem, p.polygon_id, p.zipcode, coalesce(v.value, 0.0) AS value,
+       coalesce(v.value, 0.0) / NULLIF((SELECT max(value) FROM final_values), 0) AS shade
+FROM polygons p LEFT JOIN final_values v USING (zipcode)"""
+
+ZONE_INCOME_CHOROPLETH_SQL = _with(_LISTED, _INCOME, _POLYGONS) + """
+SELECT p.stem, p.polygon_id, p.zipcode, coalesce(w.weighted_agi, 0.0) AS value,
+       coalesce(w.weighted_agi, 0.0) / NULLIF((SELECT max(weighted_agi) FROM weighted), 0) AS shade
+FROM polygons p LEFT JOIN weighted w USING (zipcode)"""
+
+BUNDLE_PRICE_CHOROPLETH_SQL = _with(*_ALL, _POLYGONS) + """,
+bundles AS (SELECT bundle, max(food_metric) AS m FROM panel GROUP BY bundle)
+SELECT p.stem, p.polygon_id, b.bundle, p.zipcode, coalesce(x.food_metric, 0.0) AS value,
+       coalesce(x.food_metric, 0.0) / NULLIF(b.m, 0) AS shade
+FROM polygons p CROSS JOIN bundles b
+LEFT JOIN panel x ON x.zipcode = p.zipcode AND x.bundle = b.bundle"""
