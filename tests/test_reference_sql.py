@@ -53,6 +53,9 @@ CASES = [
     (maps.zone_value_choropleth, sql.ZONE_VALUE_CHOROPLETH_SQL),
     (maps.zone_income_choropleth, sql.ZONE_INCOME_CHOROPLETH_SQL),
     (maps.bundle_price_choropleth, sql.BUNDLE_PRICE_CHOROPLETH_SQL),
+    (maps.polygon_zone_assignment, sql.POLYGON_ZONE_ASSIGNMENT_SQL),
+    (maps.polygon_vs_cell_agreement, sql.POLYGON_VS_CELL_SQL),
+    (maps.polygon_bundle_correlation, sql.POLYGON_BUNDLE_CORRELATION_SQL),
 ]
 
 

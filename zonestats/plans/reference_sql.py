@@ -534,3 +534,63 @@ SELECT p.stem, p.polygon_id, b.bundle, p.zipcode, coalesce(x.food_metric, 0.0) A
        coalesce(x.food_metric, 0.0) / NULLIF(b.m, 0) AS shade
 FROM polygons p CROSS JOIN bundles b
 LEFT JOIN panel x ON x.zipcode = p.zipcode AND x.bundle = b.bundle"""
+
+_INSIDE = (
+    "(len(list_filter(range(1, len({r}) + 1), lambda i: "
+    "(({r}[i].lat > p.y) <> ({r}[i % len({r}) + 1].lat > p.y)) AND "
+    "p.x < ({r}[i % len({r}) + 1].lon - {r}[i].lon) * (p.y - {r}[i].lat) "
+    "/ ({r}[i % len({r}) + 1].lat - {r}[i].lat) + {r}[i].lon)) % 2 = 1)"
+)
+
+_POLYGON_ZONES = rf"""
+pts AS (
+  SELECT rid,
+    CASE WHEN regexp_matches(regexp_replace(loc_long, '^\s+|\s+$', '', 'g'),
+                             '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN TRY_CAST(regexp_replace(loc_long, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS x,
+    CASE WHEN regexp_matches(regexp_replace(loc_lat, '^\s+|\s+$', '', 'g'),
+                             '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN TRY_CAST(regexp_replace(loc_lat, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS y
+  FROM clean
+),
+lp AS (
+  SELECT zipcode, outer_ring AS r, holes,
+    list_min(list_transform(outer_ring, lambda q: q.lon)) AS x0,
+    list_max(list_transform(outer_ring, lambda q: q.lon)) AS x1,
+    list_min(list_transform(outer_ring, lambda q: q.lat)) AS y0,
+    list_max(list_transform(outer_ring, lambda q: q.lat)) AS y1
+  FROM polygons WHERE zipcode IN (SELECT zipcode FROM listed) AND len(outer_ring) >= 3
+),
+poly_hits AS (
+  SELECT p.rid, min(l.zipcode) AS zipcode
+  FROM pts p JOIN lp l ON p.x BETWEEN l.x0 AND l.x1 AND p.y BETWEEN l.y0 AND l.y1
+  WHERE {_INSIDE.format(r='l.r')}
+    AND NOT coalesce(list_bool_or(list_transform(l.holes, lambda h: {_INSIDE.format(r='h')})), false)
+  GROUP BY p.rid
+)"""
+
+POLYGON_ZONE_ASSIGNMENT_SQL = _with(_LISTED, _CLEAN, _POLYGONS, _POLYGON_ZONES) + """
+SELECT c.observation_id, c.loc_lat, c.loc_long, h.zipcode
+FROM clean c LEFT JOIN poly_hits h ON h.rid = c.rid"""
+
+POLYGON_VS_CELL_SQL = _with(_LISTED, _CELLS, _CLEAN, _ZONED, _POLYGONS, _POLYGON_ZONES) + """,
+both_rules AS (
+  SELECT a.zipcode AS cell_zip, h.zipcode AS poly_zip
+  FROM assigned a LEFT JOIN poly_hits h ON h.rid = a.rid
+)
+SELECT l.zipcode,
+  (SELECT count(*) FROM both_rules b WHERE b.cell_zip = l.zipcode) AS n_cell,
+  (SELECT count(*) FROM both_rules b WHERE b.poly_zip = l.zipcode) AS n_polygon,
+  (SELECT count(*) FROM both_rules b WHERE b.cell_zip = l.zipcode AND b.poly_zip = l.zipcode) AS n_both
+FROM listed l"""
+
+_ZONED_BY_POLYGON = r"""
+assigned AS (SELECT c.*, h.zipcode FROM clean c LEFT JOIN poly_hits h ON h.rid = c.rid),
+zoned AS (SELECT * FROM assigned WHERE zipcode IS NOT NULL)"""
+
+POLYGON_BUNDLE_CORRELATION_SQL = _with(
+    _LISTED, _CLEAN, _POLYGONS, _POLYGON_ZONES, _ZONED_BY_POLYGON, _INDEXED, _INCOME, _PANEL
+) + f"""
+SELECT bundle, regr_count(food_metric, weighted_agi) AS n_zones,
+       {_pearson('weighted_agi', 'food_metric')} AS r
+FROM panel GROUP BY bundle"""
