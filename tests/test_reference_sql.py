@@ -56,6 +56,8 @@ CASES = [
     (maps.polygon_zone_assignment, sql.POLYGON_ZONE_ASSIGNMENT_SQL),
     (maps.polygon_vs_cell_agreement, sql.POLYGON_VS_CELL_SQL),
     (maps.polygon_bundle_correlation, sql.POLYGON_BUNDLE_CORRELATION_SQL),
+    (analysis.panel_grouped_by_bundle, sql.PANEL_BY_BUNDLE_SQL),
+    (analysis.bundle_zone_value_export, sql.ZONE_VALUE_EXPORT_SQL),
 ]
 
 

@@ -594,3 +594,12 @@ POLYGON_BUNDLE_CORRELATION_SQL = _with(
 SELECT bundle, regr_count(food_metric, weighted_agi) AS n_zones,
        {_pearson('weighted_agi', 'food_metric')} AS r
 FROM panel GROUP BY bundle"""
+
+PANEL_BY_BUNDLE_SQL = _PANEL_ALL + """
+SELECT bundle, CAST(count(*) AS INTEGER) AS n_points,
+       list({'zipcode': zipcode, 'weighted_agi': weighted_agi, 'food_metric': food_metric}
+            ORDER BY zipcode) AS points
+FROM panel GROUP BY bundle"""
+
+ZONE_VALUE_EXPORT_SQL = _PANEL_ALL + """
+SELECT zipcode, weighted_agi AS value FROM panel WHERE bundle = 'vegetables'"""
