@@ -161,3 +161,11 @@ def test_approximate_reports_within_bounds(spark, mid_dir):
         if c < 0.009 * n:
             assert u not in top
     assert cols
+
+
+def test_both_bundle_sum_plans_agree(spark, small_dir):
+    s = Study(spark, small_dir)
+    large_taxonomy_plan = pricing.bundle_unit_sums(pricing.product_sums(s.zoned), s.taxonomy)
+    small_taxonomy_plan = pricing.zone_bundle_unit_sums(s.zoned, s.taxonomy)
+    cols = ["zipcode", "bundle", "normalized_size_units", "n", "s"]
+    assert_rows_close(large_taxonomy_plan.select(*cols).collect(), small_taxonomy_plan.select(*cols).collect())

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import ratio
-from ..session import materialized_broadcast
+from ..session import has_at_most, materialized_broadcast
 
 GROUP = ["bundle", "normalized_size_units"]
 
@@ -105,6 +105,30 @@ def bundle_unit_sums(sums: DataFrame, taxonomy: DataFrame,
     return joined.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
 
 
+def zone_bundle_unit_sums(zoned: DataFrame, taxonomy: DataFrame,
+                          extra_keys: list[str] | None = None) -> DataFrame:
+    """Count and price sum per (zip, bundle, unit) of zoned rows.
+
+    When the taxonomy is small enough to broadcast (its row count is
+    checked), each row meets its bundles in a broadcast join and is summed
+    per (zip, bundle, unit) straight away: one scan, one small shuffle.
+    Otherwise rows are first summed per (zip, product, unit), which collapses
+    frequent products before the shuffle join with the large taxonomy.
+    """
+    t = taxonomy_lines(taxonomy).where(F.col("uuid").isNotNull() & F.col("bundle").isNotNull())
+    if not has_at_most(t):
+        return bundle_unit_sums(product_sums(zoned, extra_keys), taxonomy, extra_keys)
+    keys = (extra_keys or []) + ["zipcode", "bundle", "normalized_size_units"]
+    rows = zoned.where(
+        F.col("zipcode").isNotNull()
+        & F.col("spec_uuid").isNotNull()
+        & F.col("price").isNotNull()
+        & F.col("normalized_size_units").isNotNull()
+    )
+    joined = rows.join(F.broadcast(t), rows["spec_uuid"] == t["uuid"], "inner")
+    return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"))
+
+
 def zone_level_from_sums(zbu: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Price level per (zip, bundle) from per-unit sums.
 

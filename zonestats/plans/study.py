@@ -120,8 +120,7 @@ class Study:
         zoned = self.zoned
         if extra_keys:
             zoned = zoned.select("*", *[c for c in self._extra_columns(extra_keys)])
-        sums = pricing.product_sums(zoned, extra_keys)
-        return pricing.bundle_unit_sums(sums, self.taxonomy, extra_keys)
+        return pricing.zone_bundle_unit_sums(zoned, self.taxonomy, extra_keys)
 
     @staticmethod
     def _extra_columns(extra_keys: list[str]):

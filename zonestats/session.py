@@ -41,6 +41,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "zonestats", f"{name}-{uuid.uuid4().hex}")
 
 
+def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def materialized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Store a small derived table and mark it for broadcast if it is small enough.
 
