@@ -54,3 +54,16 @@ def quarantine_reason(price_text: Column | str = "normalized_price") -> Column:
 def quarantined_observations(raw: DataFrame) -> DataFrame:
     """Raw records that cannot be priced, all columns kept, with ``reason``."""
     return raw.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+
+
+def subtract_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows of ``df`` equal to no row of ``other`` (NULLs equal), repeats kept.
+
+    Every copy of a row found in ``other`` goes, unlike ``exceptAll``, and
+    repeated rows not in ``other`` all stay, unlike ``subtract``.
+    """
+    cond = None
+    for c in df.columns:
+        e = df[c].eqNullSafe(other[c])
+        cond = e if cond is None else cond & e
+    return df.join(other, cond, "left_anti")

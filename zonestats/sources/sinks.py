@@ -17,6 +17,8 @@ _CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "escape": '"',
+    "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 

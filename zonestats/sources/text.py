@@ -43,6 +43,7 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
         spark.read.schema(schema)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -97,3 +98,25 @@ def read_zone_value_file(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True)
     return zone_value_lines(files)
+
+
+def read_observation_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Raw observation records from headed CSV files, as the declared record schema.
+
+    Every field is read as text with the declared column names (no type
+    inference, malformed lines kept); the id and the two times are then
+    typed, NULL when they do not parse. Shifted records keep their shifted
+    text so that cleaning can set them aside.
+    """
+    from .schemas import PRICE_OBSERVATIONS
+
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True)
+                                for f in PRICE_OBSERVATIONS.fields])
+    raw = scan_csv(spark, path, text_schema)
+    typed = [
+        F.col(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != T.StringType()
+        else F.col(f.name)
+        for f in PRICE_OBSERVATIONS.fields
+    ]
+    # Times are written as ISO-8601 text with an offset, which the cast reads.
+    return raw.select(*typed)
