@@ -64,3 +64,13 @@ def test_header_schema(spark, tmp_path):
     df = text.scan_csv(spark, str(p), schema)
     assert df.where(F.col("zipcode") == "92101").count() == 1
     assert os.path.exists(str(p))
+
+
+def test_grouped_points_read_back(spark, small_dir):
+    from zonestats.plans import analysis
+    from zonestats.plans.study import Study
+
+    grouped = analysis.panel_grouped_by_bundle(spark, small_dir)
+    back = analysis.bundle_points(grouped).select("zipcode", "bundle", "weighted_agi", "food_metric")
+    panel = Study(spark, small_dir).panel
+    assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0

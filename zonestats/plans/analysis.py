@@ -166,6 +166,13 @@ def panel_grouped_by_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("bundle", F.size("points").cast("int").alias("n_points"), "points")
 
 
+def bundle_points(grouped: DataFrame, bundle: str | None = None) -> DataFrame:
+    """Read the zip points of grouped panel rows back out as one row per point."""
+    if bundle is not None:
+        grouped = grouped.where(F.col("bundle") == F.lit(bundle))
+    return grouped.select("bundle", F.inline("points"))
+
+
 def distinct_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bundle text of the taxonomy or the panel, with product counts."""
     s = Study(spark, data_dir)

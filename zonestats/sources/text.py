@@ -55,6 +55,20 @@ def without_lines_containing(lines: DataFrame, token: str, col: str = "value") -
     return lines.where(~F.col(col).contains(token) | F.col(col).isNull())
 
 
+def scan_positional(lines: DataFrame, fields: dict[str, tuple[int, str]], col: str = "value",
+                    sep: str = ",") -> DataFrame:
+    """Typed columns picked from delimited lines by 0-based field position.
+
+    ``fields`` maps an output name to ``(position, kind)`` with kind ``'text'``,
+    ``'int'`` or ``'decimal'``. The split ignores quoting; a missing or
+    unparseable field gives NULL.
+    """
+    readers = {"text": lambda c: c, "int": parse_int, "decimal": parse_decimal}
+    return lines.select(*[
+        readers[kind](split_field(col, pos, sep)).alias(name) for name, (pos, kind) in fields.items()
+    ])
+
+
 def income_from_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Typed income rows from comma-separated lines, by field position.
 
@@ -63,12 +77,11 @@ def income_from_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """
     body = without_lines_containing(lines, INCOME_HEADER_TOKEN, col)
     p = INCOME_FIELDS
-    return body.select(
-        split_field(col, p["state"]).alias("state"),
-        zip5(parse_int(split_field(col, p["zipcode"]))).alias("zipcode"),
-        parse_decimal(split_field(col, p["n_returns"])).alias("n_returns"),
-        parse_decimal(split_field(col, p["agi"])).alias("agi"),
-    )
+    typed = scan_positional(body, {
+        "state": (p["state"], "text"), "zipcode": (p["zipcode"], "int"),
+        "n_returns": (p["n_returns"], "decimal"), "agi": (p["agi"], "decimal"),
+    }, col)
+    return typed.withColumn("zipcode", zip5("zipcode"))
 
 
 def read_income_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
