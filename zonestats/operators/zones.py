@@ -16,7 +16,8 @@ and only the few candidate cells of their block are tested. Coordinate texts
 with more than one point are rare; they take the extra block ``('*', '*')``,
 whose candidates are all cells, so the same join resolves them exactly.
 The broadcast table holds each listed cell at most twice, so its size is
-bounded by the study list; it is stored and counted before it is broadcast.
+bounded by the number of cells, which is counted before the broadcast; past
+the bound the same join runs as a shuffle join.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import coordinate_key, count_char, trim_space
-from ..session import materialized_broadcast
+from ..session import BROADCAST_MAX_ROWS, has_at_most
 
 _BLOCK = r"[0-9]\.[0-9]"
 
@@ -97,7 +98,9 @@ def assign_zone(obs: DataFrame, cells: DataFrame, lat: str = "loc_lat",
     One output row per input row; NULL when no cell matches or a coordinate
     is NULL.
     """
-    blocks = materialized_broadcast(cell_blocks(cells))
+    blocks = cell_blocks(cells)
+    if has_at_most(cells, BROADCAST_MAX_ROWS // 2):
+        blocks = F.broadcast(blocks)
     simple = (count_char(lat, ".") <= 1) & (count_char(lon, ".") <= 1)
     keyed = obs.withColumn("_simple", F.coalesce(simple, F.lit(True))).withColumn(
         "_lat_block", _row_block(lat, F.col("_simple"))

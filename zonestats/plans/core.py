@@ -118,9 +118,11 @@ def bundle_income_correlation_table(spark: SparkSession, data_dir: str) -> DataF
 def income_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying income row of a zip paired with every indexed price there.
 
-    This is the unaggregated join behind the panel; its size is the product
-    of the two row counts per zip, so it is meant for inspection, not as a
-    step of the panel (which aggregates both sides first).
+    This is the unaggregated join behind the panel. A zip has at most one
+    in-state income row per bracket (six brackets), so the output is at most
+    six rows per indexed price: linear in the data. The income side is small
+    and is broadcast by the planner. The panel itself never takes this path;
+    it aggregates both sides first.
     """
     s = Study(spark, data_dir)
     inc = s.qualifying_income.select("zipcode", "n1", "a00100")
