@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import count_char, utc_month
-from ..operators import cleaning, dedupe, income, zones
+from ..operators import cleaning, dedupe, income, pricing, zones
 from .study import Study
 
 LATENESS_SECONDS = 2 * 24 * 3600
@@ -76,7 +76,7 @@ def zone_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     indexed = zbu.groupBy("zipcode").agg(
         F.sum("n").alias("n_indexed"), F.countDistinct("bundle").alias("n_bundles")
     )
-    level = s.zone_level()
+    level = pricing.zone_level_from_sums(zbu)
     panel_rows = s.panel_of(level).groupBy("zipcode").agg(F.count(F.lit(1)).alias("n_panel_rows"))
     has_income = s.weighted_income.select("zipcode", F.lit(True).alias("has_income"))
     cells = s.cells.select("zipcode", (F.col("lat_key").isNotNull() & F.col("lon_key").isNotNull()).alias("has_centroid"))
