@@ -61,10 +61,25 @@ def observation_stream(spark: SparkSession, source_dir: str,
     )
 
 
-def _run(writer, checkpoint_dir: str) -> None:
-    """Process everything available now, then stop (resumable by checkpoint)."""
-    q = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(writer, checkpoint_dir: str, spark: SparkSession | None = None,
+         state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop (resumable by checkpoint).
+
+    A stateful query fixes its number of state partitions at its first start;
+    ``state_partitions`` (default: the cluster's default parallelism) is used
+    for that first start, and a restarted query keeps what its checkpoint says.
+    """
+    old = None
+    if spark is not None:
+        n = state_partitions or spark.sparkContext.defaultParallelism
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        q = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        if old is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
 # ------------------------------------------------------------------ dedupe
@@ -84,21 +99,28 @@ def _keep_first_receipts(key, batches: Iterator, state) -> Iterator:
     """
     import pandas as pd
 
-    pdf = pd.concat(list(batches), ignore_index=True)
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    received = pdf["received_at"]
     if state.exists:
         first, seen = state.get
+        first = pd.Timestamp(first)
         seen = set(seen)
     else:
-        first, seen = pdf["received_at"].min(), set()
-    keep = pdf[(pdf["received_at"] == first) & ~pdf["_fp"].isin(seen)]
-    keep = keep.drop_duplicates(subset="_fp")
-    seen.update(keep["_fp"].tolist())
+        first, seen = received.min(), set()
+    keep = []
+    for i, fp in zip(pdf.index[(received == first).to_numpy()], pdf["_fp"][received == first]):
+        if fp not in seen:
+            seen.add(fp)
+            keep.append(i)
     state.update((first, sorted(seen)))
-    yield keep.drop(columns=["_fp"])
+    if keep:
+        yield pdf.loc[keep].drop(columns=["_fp"])
 
 
 def observations_stream_dedupe(spark: SparkSession, source_dir: str, out_dir: str,
-                               checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                               checkpoint_dir: str, max_files_per_trigger: int = 1,
+                               state_partitions: int | None = None) -> DataFrame:
     """Keep, per observation id, the distinct rows of its first receipt.
 
     Exact copies collapse, a later re-send loses to the first receipt, and
@@ -113,7 +135,7 @@ def observations_stream_dedupe(spark: SparkSession, source_dir: str, out_dir: st
         _keep_first_receipts, PRICE_OBSERVATIONS, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run(kept.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-         checkpoint_dir)
+         checkpoint_dir, spark, state_partitions)
     return spark.read.schema(PRICE_OBSERVATIONS).parquet(out_dir)
 
 
@@ -159,7 +181,7 @@ def zone_daily_counts_stream(spark: SparkSession, source_dir: str, data_dir: str
     def publish(batch: DataFrame, batch_id: int) -> None:
         versioned.write_version(batch, out_dir, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark)
     return versioned.read_latest(spark, out_dir, DAILY_SCHEMA)
 
 
@@ -189,7 +211,7 @@ def panel_stream(spark: SparkSession, source_dir: str, data_dir: str, out_dir: s
         panel = s.panel_of(pricing.zone_level_from_sums(batch))
         versioned.write_version(panel, out_dir, batch_id)
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
+    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark)
     return versioned.read_latest(spark, out_dir, PANEL_SCHEMA)
 
 
@@ -204,5 +226,5 @@ def bundle_correlation_stream(spark: SparkSession, source_dir: str, data_dir: st
         coeffs = correlation.grouped_pearson(panel, ["bundle"], "weighted_agi", "food_metric")
         versioned.write_version(coeffs, out_dir, batch_id)
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
+    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark)
     return versioned.read_latest(spark, out_dir, COEFF_SCHEMA)
