@@ -58,6 +58,7 @@ CASES = [
     (maps.polygon_bundle_correlation, sql.POLYGON_BUNDLE_CORRELATION_SQL),
     (analysis.panel_grouped_by_bundle, sql.PANEL_BY_BUNDLE_SQL),
     (analysis.bundle_zone_value_export, sql.ZONE_VALUE_EXPORT_SQL),
+    (analysis.zone_price_trend, sql.ZONE_PRICE_TREND_SQL),
 ]
 
 

@@ -97,6 +97,26 @@ def monthly_zone_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_rows"), F.avg("price_index").alias("food_metric"))
 
 
+def zone_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zip and bundle, the least-squares monthly drift of the price level.
+
+    The monthly price levels (against whole-period mean prices) are regressed
+    on the month number; ``slope_per_month`` is the change of the level per
+    month, NULL with fewer than two months.
+    """
+    monthly = monthly_zone_price_level(spark, data_dir).where(F.col("food_metric").isNotNull())
+    t = F.months_between(F.col("month"), F.lit("2015-01-01").cast("date")).cast("double")
+    pts = monthly.select("zipcode", "bundle", "month", t.alias("_t"), "food_metric")
+    fit = correlation.grouped_regression(pts, ["zipcode", "bundle"], "_t", "food_metric")
+    span = pts.groupBy("zipcode", "bundle").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month")
+    )
+    return fit.join(span, ["zipcode", "bundle"]).select(
+        "zipcode", "bundle", F.col("n_zones").alias("n_months"),
+        F.col("slope").alias("slope_per_month"), "first_month", "last_month",
+    )
+
+
 def deduplicated_bundle_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-bundle correlation after collapsing re-delivered observation records."""
     s0 = Study(spark, data_dir)

@@ -603,3 +603,18 @@ FROM panel GROUP BY bundle"""
 
 ZONE_VALUE_EXPORT_SQL = _PANEL_ALL + """
 SELECT zipcode, weighted_agi AS value FROM panel WHERE bundle = 'vegetables'"""
+
+ZONE_PRICE_TREND_SQL = _with(*_IDX) + f""",
+monthly AS (
+  SELECT {_MONTH.format(c='observed_at')} AS month, zipcode, bundle, avg(price_index) AS food_metric
+  FROM indexed GROUP BY 1, 2, 3
+),
+pts AS (
+  SELECT *, CAST(date_diff('month', DATE '2015-01-01', month) AS DOUBLE) AS t
+  FROM monthly WHERE food_metric IS NOT NULL
+)
+SELECT zipcode, bundle, regr_count(food_metric, t) AS n_months,
+  CASE WHEN regr_count(food_metric, t) >= 2 AND regr_sxx(food_metric, t) > 0
+       THEN regr_slope(food_metric, t) END AS slope_per_month,
+  min(month) AS first_month, max(month) AS last_month
+FROM pts GROUP BY zipcode, bundle"""
