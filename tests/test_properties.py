@@ -4,7 +4,6 @@ import itertools
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_rows_close, duckdb_rows
