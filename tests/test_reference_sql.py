@@ -59,6 +59,7 @@ CASES = [
     (analysis.panel_grouped_by_bundle, sql.PANEL_BY_BUNDLE_SQL),
     (analysis.bundle_zone_value_export, sql.ZONE_VALUE_EXPORT_SQL),
     (analysis.zone_price_trend, sql.ZONE_PRICE_TREND_SQL),
+    (analysis.bundle_weighted_correlation, sql.WEIGHTED_CORRELATION_SQL),
 ]
 
 

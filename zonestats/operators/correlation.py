@@ -25,6 +25,30 @@ def grouped_pearson(df: DataFrame, keys: list[str], x: str, y: str,
     )
 
 
+def grouped_weighted_pearson(df: DataFrame, keys: list[str], x: str, y: str, w: str) -> DataFrame:
+    """Weighted Pearson r per group over rows with x, y and a positive weight.
+
+    Values are centred on their weighted group means first (a window over
+    each group, which holds one row per zip), then the weighted moments are
+    summed. ``n_zones`` counts the rows used, ``weight`` sums their weights.
+    """
+    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull() & (F.col(w) > 0))
+    g = Window.partitionBy(*keys)
+    tw = F.sum(w).over(g)
+    c = rows.select(
+        *keys, F.col(w).cast("double").alias("_w"),
+        (F.col(x) - F.sum(F.col(w) * F.col(x)).over(g) / tw).alias("_x"),
+        (F.col(y) - F.sum(F.col(w) * F.col(y)).over(g) / tw).alias("_y"),
+    )
+    sxx = F.sum(F.col("_w") * F.col("_x") * F.col("_x"))
+    syy = F.sum(F.col("_w") * F.col("_y") * F.col("_y"))
+    sxy = F.sum(F.col("_w") * F.col("_x") * F.col("_y"))
+    r = F.when((F.count(F.lit(1)) >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return c.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_zones"), F.sum("_w").alias("weight"), clamp_unit(r).alias("r")
+    )
+
+
 def fisher_interval(coeffs: DataFrame, z: float = Z_95, r: str = "r",
                     n: str = "n_zones") -> DataFrame:
     """Add ``r_low``/``r_high``: the Fisher-z confidence interval of ``r``."""

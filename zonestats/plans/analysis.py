@@ -97,6 +97,26 @@ def monthly_zone_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_rows"), F.avg("price_index").alias("food_metric"))
 
 
+def bundle_weighted_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-bundle correlation with each zip weighted by its number of indexed prices.
+
+    Thinly observed zips have noisy price levels; weighting by the number of
+    observations behind each level lets well-observed zips count more. Every
+    panel bundle gets a row (r NULL when undefined).
+    """
+    s = Study(spark, data_dir)
+    level = s.zone_level()
+    w = s.weighted_income.select("zipcode", "weighted_agi")
+    rows = level.join(w, "zipcode", "inner")
+    coeffs = correlation.grouped_weighted_pearson(rows, ["bundle"], X, Y, "n_rows")
+    bundles = rows.select("bundle").distinct()
+    out = bundles.join(coeffs, "bundle", "left")
+    return out.select(
+        "bundle", F.coalesce("n_zones", F.lit(0)).cast("bigint").alias("n_zones"),
+        F.coalesce("weight", F.lit(0.0)).alias("weight"), "r",
+    )
+
+
 def zone_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip and bundle, the least-squares monthly drift of the price level.
 

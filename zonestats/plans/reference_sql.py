@@ -618,3 +618,20 @@ SELECT zipcode, bundle, regr_count(food_metric, t) AS n_months,
        THEN regr_slope(food_metric, t) END AS slope_per_month,
   min(month) AS first_month, max(month) AS last_month
 FROM pts GROUP BY zipcode, bundle"""
+
+WEIGHTED_CORRELATION_SQL = _PANEL_ALL + """,
+wl AS (
+  SELECT l.bundle, l.zipcode, CAST(l.n_rows AS DOUBLE) AS w, w2.weighted_agi AS x, l.food_metric AS y
+  FROM level l JOIN weighted w2 USING (zipcode)
+),
+used AS (SELECT * FROM wl WHERE x IS NOT NULL AND y IS NOT NULL AND w > 0),
+wmeans AS (SELECT bundle, sum(w * x) / sum(w) AS mx, sum(w * y) / sum(w) AS my FROM used GROUP BY bundle),
+mom AS (
+  SELECT u.bundle, count(*) AS n, sum(w) AS tw, sum(w * (x - mx) * (x - mx)) AS sxx,
+         sum(w * (y - my) * (y - my)) AS syy, sum(w * (x - mx) * (y - my)) AS sxy
+  FROM used u JOIN wmeans USING (bundle) GROUP BY u.bundle
+)
+SELECT b.bundle, coalesce(m.n, 0) AS n_zones, coalesce(m.tw, 0.0) AS weight,
+  CASE WHEN m.n >= 2 AND m.sxx > 0 AND m.syy > 0
+       THEN greatest(-1.0, least(1.0, m.sxy / sqrt(m.sxx * m.syy))) END AS r
+FROM (SELECT DISTINCT bundle FROM wl) b LEFT JOIN mom m USING (bundle)"""
