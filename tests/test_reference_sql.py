@@ -60,6 +60,7 @@ CASES = [
     (analysis.bundle_zone_value_export, sql.ZONE_VALUE_EXPORT_SQL),
     (analysis.zone_price_trend, sql.ZONE_PRICE_TREND_SQL),
     (analysis.bundle_weighted_correlation, sql.WEIGHTED_CORRELATION_SQL),
+    (reports.store_price_level, sql.STORE_PRICE_LEVEL_SQL),
 ]
 
 

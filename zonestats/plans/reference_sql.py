@@ -635,3 +635,7 @@ SELECT b.bundle, coalesce(m.n, 0) AS n_zones, coalesce(m.tw, 0.0) AS weight,
   CASE WHEN m.n >= 2 AND m.sxx > 0 AND m.syy > 0
        THEN greatest(-1.0, least(1.0, m.sxy / sqrt(m.sxx * m.syy))) END AS r
 FROM (SELECT DISTINCT bundle FROM wl) b LEFT JOIN mom m USING (bundle)"""
+
+STORE_PRICE_LEVEL_SQL = _with(*_IDX) + """
+SELECT zipcode, bundle, place_name, count(*) AS n_rows, avg(price_index) AS food_metric
+FROM indexed GROUP BY zipcode, bundle, place_name"""

@@ -158,6 +158,18 @@ def zone_bundle_price_dispersion(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def store_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price level per store within each zip and bundle, to separate store from zip effects.
+
+    Stores are told apart by their name as typed (exact text); records with
+    no store name form their own NULL group.
+    """
+    idx = Study(spark, data_dir).indexed
+    return idx.groupBy("zipcode", "bundle", "place_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("price_index").alias("food_metric")
+    )
+
+
 def zone_product_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, min and max observed price per zip, product and unit (no taxonomy)."""
     z = Study(spark, data_dir).zoned.where(
