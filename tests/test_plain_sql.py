@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same
 from zonestats.plans import analysis, core, maps, reports
-from zonestats.plans import reference_sql as sql
+from zonestats.plans import plain_sql as sql
 
 CASES = [
     (core.study_zone_list_ingest, sql.LISTED_ZIPS_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_rows_close, duckdb_rows
 from zonestats.operators import correlation, dedupe, pricing, zones
 from zonestats.plans import reports
-from zonestats.plans import reference_sql as sql
+from zonestats.plans import plain_sql as sql
 from zonestats.plans.study import Study
 
 
