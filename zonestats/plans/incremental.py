@@ -4,20 +4,24 @@ The store keeps, per load of observation records, the clean rows and the
 per (zip, bundle, unit) counts and price sums. Those sums merge by
 addition, so after a new load the panel is recomputed from all stored sums
 (a small table) instead of from every observation, and equals a full
-rebuild. Each load is written under its own name and marked complete; a
-load that is merged again is a no-op, and one interrupted before its mark
-is rewritten in full on the next attempt.
+rebuild. Each load is written once, as an attempt under its own name, and
+then marked complete with a marker naming that attempt; a load that is
+merged again is a no-op, and one interrupted before its marker is written
+again as a new attempt, the unfinished one being ignored. Nothing stored is
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import pricing
 from ..sources import versioned
-from ..streaming.jobs import PANEL_SCHEMA
+from ..streaming.jobs import CLEAN_SCHEMA, PANEL_SCHEMA
 from .study import Study
 
 SUMS_SCHEMA = T.StructType([
@@ -35,31 +39,41 @@ class PanelStore:
         self.root = root
         self.data_dir = data_dir
 
-    def _done(self, load: str) -> str:
-        return f"{self.root}/loads/{load}.done"
+    def _markers(self) -> dict[str, str]:
+        """Completed loads and the attempt each one is stored under."""
+        out = {}
+        for name in versioned.list_names(self.spark, f"{self.root}/loads"):
+            if name.endswith(".done"):
+                load, attempt = name[: -len(".done")].rsplit(".", 1)
+                out.setdefault(load, attempt)
+        return out
 
     def merge(self, records: DataFrame, load: str) -> bool:
         """Add one load of raw records; returns False when it was merged before."""
-        if versioned.path_exists(self.spark, self._done(load)):
+        if load in self._markers():
             return False
+        attempt = uuid.uuid4().hex
         s = Study(self.spark, self.data_dir, observations=records)
-        s.clean.write.mode("overwrite").parquet(f"{self.root}/clean/load={load}")
-        s.zone_unit_sums().write.mode("overwrite").parquet(f"{self.root}/sums/load={load}")
+        versioned.write_attempt(s.clean, f"{self.root}/clean", f"load={load}", attempt)
+        versioned.write_attempt(s.zone_unit_sums(), f"{self.root}/sums", f"load={load}", attempt)
+        versioned.mark_done(self.spark, f"{self.root}/loads/{load}.{attempt}.done")
         self._publish_panel(s)
-        versioned.mark_done(self.spark, self._done(load))
         return True
 
+    def _paths(self, table: str) -> list[str]:
+        return [versioned.new_attempt(f"{self.root}/{table}", f"load={load}", attempt)
+                for load, attempt in sorted(self._markers().items())]
+
     def _publish_panel(self, s: Study) -> None:
-        sums = self.spark.read.schema(SUMS_SCHEMA).parquet(f"{self.root}/sums")
+        sums = self.spark.read.schema(SUMS_SCHEMA).parquet(*self._paths("sums"))
         total = sums.groupBy("zipcode", "bundle", "normalized_size_units").agg(
             F.sum("n").alias("n"), F.sum("s").alias("s")
         )
         panel = s.panel_of(pricing.zone_level_from_sums(total))
-        done = [n for n in versioned.list_names(self.spark, f"{self.root}/loads") if n.endswith(".done")]
-        versioned.write_version(panel, f"{self.root}/panel", len(done) + 1)
+        versioned.write_version(panel, f"{self.root}/panel", len(self._markers()))
 
     def clean_table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/clean")
+        return self.spark.read.schema(CLEAN_SCHEMA).parquet(*self._paths("clean"))
 
     def panel(self) -> DataFrame:
         return versioned.read_latest(self.spark, f"{self.root}/panel", PANEL_SCHEMA)

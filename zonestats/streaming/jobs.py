@@ -8,7 +8,7 @@ job restarted on the same checkpoint resumes from the last committed input
 position without losing or repeating records:
 
 * append outputs go to Spark's file sink (exactly once by its commit log) or
-  to per-batch folders that a replayed batch overwrites with equal content;
+  to per-batch write-once folders of which readers take one finished copy;
 * whole-table outputs (panel, coefficients, daily counts) are republished as
   immutable versions (see :mod:`zonestats.sources.versioned`).
 
@@ -41,6 +41,14 @@ COEFF_SCHEMA = T.StructType([
     T.StructField("bundle", T.StringType()), T.StructField("n_zones", T.LongType()),
     T.StructField("r", T.DoubleType()),
 ])
+CLEAN_SCHEMA = T.StructType([
+    T.StructField("observation_id", T.LongType()), T.StructField("observed_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("loc_lat", T.StringType()),
+    T.StructField("loc_long", T.StringType()), T.StructField("size", T.StringType()),
+    T.StructField("size_units", T.StringType()), T.StructField("price", T.DoubleType()),
+    T.StructField("normalized_size_units", T.StringType()), T.StructField("spec_uuid", T.StringType()),
+    T.StructField("spec_product", T.StringType()),
+])
 DAILY_SCHEMA = T.StructType([
     T.StructField("zipcode", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("n_rows", T.LongType()), T.StructField("n_late", T.LongType()),
@@ -146,23 +154,28 @@ def observation_stream_quarantine(spark: SparkSession, source_dir: str, clean_di
                                   max_files_per_trigger: int = 1) -> DataFrame:
     """Route arriving records: priced clean rows to the clean table, the rest to quarantine.
 
-    Each micro-batch writes its two parts to folders named by batch id,
-    overwriting them on replay, so every record lands exactly once.
+    Each micro-batch writes its two parts as write-once attempts named by
+    batch id; readers take one finished attempt per batch, so every record
+    lands exactly once even when a batch is replayed.
     """
     stream = observation_stream(spark, source_dir, max_files_per_trigger)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", cleaning.quarantine_reason())
-        tagged.where(F.col("reason").isNull()).drop("reason").transform(
-            cleaning.clean_observations
-        ).write.mode("overwrite").parquet(f"{clean_dir}/batch={batch_id:012d}")
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine_dir}/batch={batch_id:012d}"
+        versioned.write_batch_part(
+            tagged.where(F.col("reason").isNull()).drop("reason").transform(cleaning.clean_observations),
+            clean_dir, batch_id,
         )
+        versioned.write_batch_part(tagged.where(F.col("reason").isNotNull()), quarantine_dir, batch_id)
 
     _run(stream.writeStream.foreachBatch(route), checkpoint_dir)
     schema = T.StructType(PRICE_OBSERVATIONS.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(quarantine_dir)
+    return versioned.read_batches(spark, quarantine_dir, schema)
+
+
+def read_clean_batches(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The clean observations table written by :func:`observation_stream_quarantine`."""
+    return versioned.read_batches(spark, clean_dir, CLEAN_SCHEMA)
 
 
 # ------------------------------------------------------------------ aggregates
