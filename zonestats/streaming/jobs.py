@@ -92,18 +92,15 @@ def _run(writer, checkpoint_dir: str, spark: SparkSession | None = None,
 
 # ------------------------------------------------------------------ dedupe
 
-_FIRST_STATE = T.StructType([
-    T.StructField("first_received", T.TimestampType()),
-    T.StructField("seen", T.ArrayType(T.StringType())),
-])
+_FIRST_STATE = T.StructType([T.StructField("first_received", T.TimestampType())])
 
 
 def _keep_first_receipts(key, batches: Iterator, state) -> Iterator:
-    """Per observation id: emit each distinct row received at the first receipt time.
+    """Per observation id: emit the rows received at the id's first receipt time.
 
     The stream arrives in receipt order, so the first batch holding an id
-    holds its first receipt; later batches only add rows tied on that time.
-    Rows are recognised by a fingerprint of all their columns.
+    holds its first receipt; later batches can only add rows tied on that
+    time. Exact copies never reach this function (they are dropped before).
     """
     import pandas as pd
 
@@ -111,19 +108,13 @@ def _keep_first_receipts(key, batches: Iterator, state) -> Iterator:
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     received = pdf["received_at"]
     if state.exists:
-        first, seen = state.get
-        first = pd.Timestamp(first)
-        seen = set(seen)
+        first = pd.Timestamp(state.get[0])
     else:
-        first, seen = received.min(), set()
-    keep = []
-    for i, fp in zip(pdf.index[(received == first).to_numpy()], pdf["_fp"][received == first]):
-        if fp not in seen:
-            seen.add(fp)
-            keep.append(i)
-    state.update((first, sorted(seen)))
-    if keep:
-        yield pdf.loc[keep].drop(columns=["_fp"])
+        first = received.min()
+        state.update((first,))
+    keep = pdf[received == first]
+    if len(keep):
+        yield keep
 
 
 def observations_stream_dedupe(spark: SparkSession, source_dir: str, out_dir: str,
@@ -131,15 +122,19 @@ def observations_stream_dedupe(spark: SparkSession, source_dir: str, out_dir: st
                                state_partitions: int | None = None) -> DataFrame:
     """Keep, per observation id, the distinct rows of its first receipt.
 
-    Exact copies collapse, a later re-send loses to the first receipt, and
-    differing rows tied on the first receipt all stay. State per id is its
-    first receipt time and the fingerprints already written. Output rows are
-    final when written, so the keyed table is appended to by the file sink.
+    Exact copies are dropped first by Spark's own streaming deduplication on a
+    fingerprint of all columns (state in the JVM, so a record delivered many
+    times never piles up in one Python call). A per-id state function then
+    keeps the first receipt time and passes only rows received at it: a later
+    re-send loses, differing rows tied on the first receipt all stay. Output
+    rows are final when written, so the keyed table is appended to by the
+    file sink.
     """
     stream = observation_stream(spark, source_dir, max_files_per_trigger)
     cols = [f.name for f in PRICE_OBSERVATIONS.fields]
     fp = F.sha2(F.to_json(F.struct(*cols)), 256)
-    kept = stream.withColumn("_fp", fp).groupBy("observation_id").applyInPandasWithState(
+    distinct_rows = stream.withColumn("_fp", fp).dropDuplicates(["_fp"]).drop("_fp")
+    kept = distinct_rows.groupBy("observation_id").applyInPandasWithState(
         _keep_first_receipts, PRICE_OBSERVATIONS, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run(kept.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
