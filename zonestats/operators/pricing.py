@@ -20,7 +20,7 @@ Two plans are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import ratio
@@ -132,16 +132,17 @@ def zone_bundle_unit_sums(zoned: DataFrame, taxonomy: DataFrame,
 def zone_level_from_sums(zbu: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Price level per (zip, bundle) from per-unit sums.
 
-    Units whose mean price is 0 have NULL indices and are left out of the mean;
-    ``n_rows`` still counts their rows.
+    The mean price of each (bundle, unit) is taken over the zips' sums with a
+    window (the sums table has one row per zip, bundle and unit, so each
+    window group holds at most one row per zip), which avoids joining the
+    sums with themselves. Units whose mean price is 0 have NULL indices and
+    are left out of the mean; ``n_rows`` still counts their rows.
     """
     extra = extra_keys or []
-    means = zbu.groupBy(*extra, *GROUP).agg(
-        ratio(F.sum("s"), F.sum("n")).alias("mean_price")
-    )
-    j = zbu.join(means, extra + GROUP, "inner")
+    w = Window.partitionBy(*extra, *GROUP)
+    with_mean = zbu.withColumn("mean_price", ratio(F.sum("s").over(w), F.sum("n").over(w)))
     valid = F.col("mean_price").isNotNull() & (F.col("mean_price") != 0)
-    return j.groupBy(*extra, "zipcode", "bundle").agg(
+    return with_mean.groupBy(*extra, "zipcode", "bundle").agg(
         F.sum("n").alias("n_rows"),
         ratio(
             F.sum(F.when(valid, F.col("s") / F.col("mean_price"))),
