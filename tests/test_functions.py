@@ -44,3 +44,46 @@ def test_utc_month_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == datetime.date(2015, 3, 1)
     assert df.select(F.lit(1)).count() == 1
+
+
+def _python_parse(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def test_parse_decimal_matches_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(17)
+    alphabet = "0123456789.eE+- \tx"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    values += ["1e400", "-1e400", "00.50", "+.5e-3", " 7 ", "1.5.2", "e5", "."]
+    got = _one(spark, parse_decimal("v"), values)
+    for text, g in zip(values, got):
+        assert g == _python_parse(text), text
+
+
+def test_coordinate_key_matches_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(23)
+    values = [Decimal(rng.randint(-180_000_000, 180_000_000)).scaleb(-6) for _ in range(2000)]
+    values += [Decimal("32.745000"), Decimal("-32.745000"), Decimal("0.005000"), Decimal("-0.004999")]
+    got = _one(spark, coordinate_key("v"), values, "v decimal(9,6)")
+    for v, g in zip(values, got):
+        q = v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        text = format(q, "f")
+        if text.endswith("0"):
+            text = text[:-1]
+        if text in ("-0.0",):
+            text = "0.0"
+        assert g == text, (v, g, text)
