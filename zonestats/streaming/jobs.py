@@ -73,15 +73,14 @@ def _run(writer, checkpoint_dir: str, spark: SparkSession | None = None,
          state_partitions: int | None = None) -> None:
     """Process everything available now, then stop (resumable by checkpoint).
 
-    A stateful query fixes its number of state partitions at its first start;
-    ``state_partitions`` (default: the cluster's default parallelism) is used
-    for that first start, and a restarted query keeps what its checkpoint says.
+    A stateful query fixes its number of state partitions at its first start,
+    from ``spark.sql.shuffle.partitions``; pass ``state_partitions`` to choose
+    it for that start (a restarted query keeps what its checkpoint says).
     """
     old = None
-    if spark is not None:
-        n = state_partitions or spark.sparkContext.defaultParallelism
+    if spark is not None and state_partitions:
         old = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         q = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
         q.awaitTermination()
@@ -176,7 +175,8 @@ def read_clean_batches(spark: SparkSession, clean_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ aggregates
 
 def zone_daily_counts_stream(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str,
-                             checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                             checkpoint_dir: str, max_files_per_trigger: int = 1,
+                             state_partitions: int | None = None) -> DataFrame:
     """Running count of zoned clean records per zip and UTC observation day."""
     s = Study(spark, data_dir)
     stream = observation_stream(spark, source_dir, max_files_per_trigger)
@@ -189,7 +189,8 @@ def zone_daily_counts_stream(spark: SparkSession, source_dir: str, data_dir: str
     def publish(batch: DataFrame, batch_id: int) -> None:
         versioned.write_version(batch, out_dir, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark,
+         state_partitions)
     return versioned.read_latest(spark, out_dir, DAILY_SCHEMA)
 
 
@@ -205,7 +206,8 @@ def _zone_unit_sums_stream(s: Study, stream: DataFrame) -> DataFrame:
 
 
 def panel_stream(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str,
-                 checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                 checkpoint_dir: str, max_files_per_trigger: int = 1,
+                 state_partitions: int | None = None) -> DataFrame:
     """Keep the zone panel current as records arrive.
 
     The state is the per (zip, bundle, unit) count and price sum; every
@@ -219,12 +221,14 @@ def panel_stream(spark: SparkSession, source_dir: str, data_dir: str, out_dir: s
         panel = s.panel_of(pricing.zone_level_from_sums(batch))
         versioned.write_version(panel, out_dir, batch_id)
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark)
+    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark,
+         state_partitions)
     return versioned.read_latest(spark, out_dir, PANEL_SCHEMA)
 
 
 def bundle_correlation_stream(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str,
-                              checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                              checkpoint_dir: str, max_files_per_trigger: int = 1,
+                              state_partitions: int | None = None) -> DataFrame:
     """Keep the per-bundle income to price-level correlations current."""
     s = Study(spark, data_dir)
     sums = _zone_unit_sums_stream(s, observation_stream(spark, source_dir, max_files_per_trigger))
@@ -234,5 +238,6 @@ def bundle_correlation_stream(spark: SparkSession, source_dir: str, data_dir: st
         coeffs = correlation.grouped_pearson(panel, ["bundle"], "weighted_agi", "food_metric")
         versioned.write_version(coeffs, out_dir, batch_id)
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark)
+    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark,
+         state_partitions)
     return versioned.read_latest(spark, out_dir, COEFF_SCHEMA)
