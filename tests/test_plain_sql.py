@@ -61,6 +61,7 @@ CASES = [
     (analysis.zone_price_trend, sql.ZONE_PRICE_TREND_SQL),
     (analysis.bundle_weighted_correlation, sql.WEIGHTED_CORRELATION_SQL),
     (reports.store_price_level, sql.STORE_PRICE_LEVEL_SQL),
+    (reports.approx_top_products, sql.HEAVY_HITTERS_SQL),
 ]
 
 

@@ -639,3 +639,8 @@ FROM (SELECT DISTINCT bundle FROM wl) b LEFT JOIN mom m USING (bundle)"""
 STORE_PRICE_LEVEL_SQL = _with(*_IDX) + """
 SELECT zipcode, bundle, place_name, count(*) AS n_rows, avg(price_index) AS food_metric
 FROM indexed GROUP BY zipcode, bundle, place_name"""
+
+HEAVY_HITTERS_SQL = """
+SELECT spec_uuid, count(*) AS approx_rows FROM price_observations
+WHERE spec_uuid IS NOT NULL GROUP BY spec_uuid
+HAVING count(*) > 0.01 * (SELECT count(*) FROM price_observations)"""
