@@ -59,6 +59,10 @@ def zone_price_clusters(spark: SparkSession, data_dir: str, k: int = 3,
     """
     panel = Study(spark, data_dir).panel
     wide, cols = zip_price_vectors(panel)
+    if not cols:
+        return spark.createDataFrame(
+            [], "zipcode string, cluster int, price_level double, n_bundles bigint"
+        )
     features = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_cluster").fit(features)
     assigned = model.transform(features).select("zipcode", "_cluster")
