@@ -135,15 +135,42 @@ def zone_income_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bundle_unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, range, mean and spread of indexed prices per bundle and unit."""
-    priced = Study(spark, data_dir).priced
-    return priced.groupBy("bundle", "normalized_size_units").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    """Counts, range, mean and spread of indexed prices per bundle and unit.
+
+    Prices are first summarised per (zip, product, unit) in the scan's
+    partial aggregation (count, mean, min, max and sum of squared
+    deviations), so a product holding a large share of the rows collapses
+    before it meets the taxonomy. The per-bundle spread merges those parts
+    exactly: the squared deviations of each part plus each part's count times
+    its squared distance from the bundle mean.
+    """
+    s = Study(spark, data_dir)
+    rows = s.zoned.where(
+        F.col("price").isNotNull() & F.col("spec_uuid").isNotNull()
+        & F.col("normalized_size_units").isNotNull()
+    )
+    parts = rows.groupBy("zipcode", "spec_uuid", "normalized_size_units").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("price").alias("m"),
+        (F.var_pop("price") * F.count(F.lit(1))).alias("m2"),
+        F.min("price").alias("lo"), F.max("price").alias("hi"),
+    )
+    tax = s.taxonomy.where(F.col("uuid").isNotNull() & F.col("bundle").isNotNull()).select("uuid", "bundle")
+    parts = parts.join(tax, parts["spec_uuid"] == tax["uuid"], "inner").drop("uuid")
+    keys = ["bundle", "normalized_size_units"]
+    totals = parts.groupBy(*keys).agg(
+        F.sum("n").alias("n_rows"),
         F.countDistinct("zipcode").alias("n_zones"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.avg("price").alias("mean_price"),
-        F.when(F.count(F.lit(1)) > 1, F.stddev_samp("price")).alias("stddev_price"),
+        F.min("lo").alias("min_price"),
+        F.max("hi").alias("max_price"),
+        (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mean_price"),
+    )
+    spread = parts.join(totals.select(*keys, "mean_price"), keys).groupBy(*keys).agg(
+        (F.sum("m2") + F.sum(F.col("n") * (F.col("m") - F.col("mean_price")) ** 2)).alias("_m2")
+    )
+    out = totals.join(spread, keys)
+    return out.select(
+        *keys, "n_rows", "n_zones", "min_price", "max_price", "mean_price",
+        F.when(F.col("n_rows") > 1, F.sqrt(F.col("_m2") / (F.col("n_rows") - 1))).alias("stddev_price"),
     )
 
 
