@@ -134,17 +134,13 @@ def zone_income_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.bracket_shares(Study(spark, data_dir).qualifying_income)
 
 
-def bundle_unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, range, mean and spread of indexed prices per bundle and unit.
+def _price_parts(s: Study) -> DataFrame:
+    """Per (zip, product, unit) price summaries joined with the product's bundles.
 
-    Prices are first summarised per (zip, product, unit) in the scan's
-    partial aggregation (count, mean, min, max and sum of squared
-    deviations), so a product holding a large share of the rows collapses
-    before it meets the taxonomy. The per-bundle spread merges those parts
-    exactly: the squared deviations of each part plus each part's count times
-    its squared distance from the bundle mean.
+    Count, mean, minimum, maximum and sum of squared deviations (``m2``) of the
+    prices, computed in the scan's partial aggregation before the taxonomy
+    join, so a heavily observed product is one row per zip when it meets it.
     """
-    s = Study(spark, data_dir)
     rows = s.zoned.where(
         F.col("price").isNotNull() & F.col("spec_uuid").isNotNull()
         & F.col("normalized_size_units").isNotNull()
@@ -155,7 +151,33 @@ def bundle_unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("price").alias("lo"), F.max("price").alias("hi"),
     )
     tax = s.taxonomy.where(F.col("uuid").isNotNull() & F.col("bundle").isNotNull()).select("uuid", "bundle")
-    parts = parts.join(tax, parts["spec_uuid"] == tax["uuid"], "inner").drop("uuid")
+    return parts.join(tax, parts["spec_uuid"] == tax["uuid"], "inner").drop("uuid")
+
+
+def _merged_spread(parts: DataFrame, keys: list[str], n: str, m: str, m2: str) -> DataFrame:
+    """Merge per-part (count, mean, squared deviations) into per-group totals, exactly."""
+    totals = parts.groupBy(*keys).agg(
+        F.sum(n).alias("_n"), (F.sum(F.col(n) * F.col(m)) / F.sum(n)).alias("_mean")
+    )
+    spread = parts.join(totals, keys).groupBy(*keys, "_n", "_mean").agg(
+        (F.sum(m2) + F.sum(F.col(n) * (F.col(m) - F.col("_mean")) ** 2)).alias("_m2")
+    )
+    return spread.withColumn(
+        "_sd", F.when(F.col("_n") > 1, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("_n") - 1)))
+    )
+
+
+def bundle_unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, range, mean and spread of indexed prices per bundle and unit.
+
+    Prices are first summarised per (zip, product, unit) in the scan's
+    partial aggregation (count, mean, min, max and sum of squared
+    deviations), so a product holding a large share of the rows collapses
+    before it meets the taxonomy. The per-bundle spread merges those parts
+    exactly: the squared deviations of each part plus each part's count times
+    its squared distance from the bundle mean.
+    """
+    parts = _price_parts(Study(spark, data_dir))
     keys = ["bundle", "normalized_size_units"]
     totals = parts.groupBy(*keys).agg(
         F.sum("n").alias("n_rows"),
@@ -175,13 +197,30 @@ def bundle_unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_bundle_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread of the price index within each zip and bundle."""
-    idx = Study(spark, data_dir).indexed.where(F.col("price_index").isNotNull())
-    return idx.groupBy("zipcode", "bundle").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg("price_index").alias("mean_index"),
-        F.when(F.count(F.lit(1)) > 1, F.stddev_samp("price_index")).alias("stddev_index"),
-        F.countDistinct("normalized_size_units").alias("n_units"),
+    """Spread of the price index within each zip and bundle.
+
+    A unit's indices are its prices over the unit's mean price, so their
+    count, mean and squared deviations follow from the price summaries of
+    each (zip, bundle, unit); those are merged across units exactly. Units
+    whose mean price is 0 have no indices and are left out.
+    """
+    parts = _price_parts(Study(spark, data_dir))
+    g = ["bundle", "normalized_size_units"]
+    per_unit = _merged_spread(parts, ["zipcode", *g], "n", "m", "m2").select(
+        "zipcode", *g, F.col("_n").alias("n"), F.col("_mean").alias("m"), F.col("_m2").alias("m2")
+    )
+    w = Window.partitionBy(*g)
+    scaled = per_unit.withColumn("_mu", F.sum(F.col("n") * F.col("m")).over(w) / F.sum("n").over(w)).where(
+        F.col("_mu").isNotNull() & (F.col("_mu") != 0)
+    ).select(
+        "zipcode", "bundle", "normalized_size_units", "n",
+        (F.col("m") / F.col("_mu")).alias("mi"), (F.col("m2") / (F.col("_mu") * F.col("_mu"))).alias("m2i"),
+    )
+    merged = _merged_spread(scaled, ["zipcode", "bundle"], "n", "mi", "m2i")
+    units = scaled.groupBy("zipcode", "bundle").agg(F.countDistinct("normalized_size_units").alias("n_units"))
+    return merged.join(units, ["zipcode", "bundle"]).select(
+        "zipcode", "bundle", F.col("_n").alias("n_rows"), F.col("_mean").alias("mean_index"),
+        F.col("_sd").alias("stddev_index"), "n_units",
     )
 
 
