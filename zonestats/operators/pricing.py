@@ -129,17 +129,20 @@ def zone_bundle_unit_sums(zoned: DataFrame, taxonomy: DataFrame,
     return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"))
 
 
-def zone_level_from_sums(zbu: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def zone_level_from_sums(zbu: DataFrame, extra_keys: list[str] | None = None,
+                         whole_period_means: bool = False) -> DataFrame:
     """Price level per (zip, bundle) from per-unit sums.
 
     The mean price of each (bundle, unit) is taken over the zips' sums with a
     window (the sums table has one row per zip, bundle and unit, so each
     window group holds at most one row per zip), which avoids joining the
     sums with themselves. Units whose mean price is 0 have NULL indices and
-    are left out of the mean; ``n_rows`` still counts their rows.
+    are left out of the mean; ``n_rows`` still counts their rows. With
+    ``whole_period_means`` the mean prices ignore the extra keys (for example
+    monthly levels against whole-period means).
     """
     extra = extra_keys or []
-    w = Window.partitionBy(*extra, *GROUP)
+    w = Window.partitionBy(*([] if whole_period_means else extra), *GROUP)
     with_mean = zbu.withColumn("mean_price", ratio(F.sum("s").over(w), F.sum("n").over(w)))
     valid = F.col("mean_price").isNotNull() & (F.col("mean_price") != 0)
     return with_mean.groupBy(*extra, "zipcode", "bundle").agg(

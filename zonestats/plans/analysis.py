@@ -90,11 +90,18 @@ def monthly_bundle_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_zone_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price level per month, zip and bundle against whole-period mean prices."""
+    """Price level per month, zip and bundle against whole-period mean prices.
+
+    Computed from per (month, zip, bundle, unit) counts and price sums; the
+    mean price of each (bundle, unit) is taken over all months.
+    """
+    from ..operators import pricing
+
     s = Study(spark, data_dir)
-    return s.indexed.withColumn("month", utc_month("observed_at")).groupBy(
-        "month", "zipcode", "bundle"
-    ).agg(F.count(F.lit(1)).alias("n_rows"), F.avg("price_index").alias("food_metric"))
+    zbu = s.zone_unit_sums(["month"])
+    return pricing.zone_level_from_sums(zbu, ["month"], whole_period_means=True).select(
+        "month", "zipcode", "bundle", "n_rows", "food_metric"
+    )
 
 
 def bundle_weighted_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
