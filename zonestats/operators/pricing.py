@@ -10,9 +10,10 @@ Two plans are offered:
 * per-row: attach the bundle to every observation, aggregate the group means
   (partial aggregation, a tiny shuffle) and join them back by broadcast. This
   gives the indexed rows themselves.
-* aggregate-first: sum price and count per (zip, product, unit) before the
-  taxonomy join, then per (zip, bundle, unit). Because the mean depends only
-  on (bundle, unit), ``mean(price / m)`` over a zip's rows equals
+* aggregate-first: count and sum prices per (zip, bundle, unit), straight
+  after a broadcast join with a small taxonomy, or per (zip, product, unit)
+  before a shuffle join with a large one. Because the mean depends only on
+  (bundle, unit), ``mean(price / m)`` over a zip's rows equals
   ``sum(price) / m / count`` per unit, summed over units. The observations
   are scanned once and a product holding a large share of all rows collapses
   to one row per zip before any shuffle.
