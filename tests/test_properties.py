@@ -168,3 +168,17 @@ def test_both_bundle_sum_plans_agree(spark, small_dir):
     small_taxonomy_plan = pricing.zone_bundle_unit_sums(s.zoned, s.taxonomy)
     cols = ["zipcode", "bundle", "normalized_size_units", "n", "s"]
     assert_rows_close(large_taxonomy_plan.select(*cols).collect(), small_taxonomy_plan.select(*cols).collect())
+
+
+def test_sampled_correlation_with_every_record_is_the_flagship(spark, mid_dir):
+    from zonestats.plans import analysis
+
+    full = analysis.sampled_bundle_correlation(spark, mid_dir, fraction=1.0).drop("fraction")
+    _, exact = duckdb_rows(mid_dir, sql.BUNDLE_CORRELATION_SQL)
+    assert_rows_close(full.collect(), exact)
+    tenth = analysis.sampled_bundle_correlation(spark, mid_dir).collect()
+    assert tenth and all(r.r is None or -1 <= r.r <= 1 for r in tenth)
+    obs = Study(spark, mid_dir).raw
+    n = obs.count()
+    k = obs.sample(withReplacement=False, fraction=0.1, seed=2015).count()
+    assert abs(k - 0.1 * n) < 5 * math.sqrt(0.09 * n)
