@@ -182,3 +182,26 @@ def test_sampled_correlation_with_every_record_is_the_flagship(spark, mid_dir):
     n = obs.count()
     k = obs.sample(withReplacement=False, fraction=0.1, seed=2015).count()
     assert abs(k - 0.1 * n) < 5 * math.sqrt(0.09 * n)
+
+
+def test_laws_of_zones_panel_and_index(spark, small_dir):
+    s = Study(spark, small_dir)
+    base = {r.observation_id: r.zipcode for r in zones.assign_zone(s.clean, s.cells).collect()}
+    extra = spark.createDataFrame([("00000", None, None, "99.99", "-199.99")], s.cells.schema)
+    more = {r.observation_id: r.zipcode for r in zones.assign_zone(s.clean, s.cells.unionByName(extra)).collect()}
+    assert more == base
+    per_zip = s.panel.groupBy("zipcode").agg(F.countDistinct("weighted_agi").alias("k")).collect()
+    assert all(r.k <= 1 for r in per_zip)
+    priced = s.priced
+    doubled = priced.withColumn(
+        "price", F.when(F.col("bundle") == "bread", F.col("price") * 3).otherwise(F.col("price"))
+    )
+    a = {(r.observation_id, r.bundle, r.normalized_size_units, r.price_index)
+         for r in pricing.index_prices(priced).where("bundle = 'bread'").collect()}
+    b = {(r.observation_id, r.bundle, r.normalized_size_units, r.price_index)
+         for r in pricing.index_prices(doubled).where("bundle = 'bread'").collect()}
+    assert len(a) == len(b)
+    ka = sorted(a, key=lambda t: (t[0], t[2]))
+    kb = sorted(b, key=lambda t: (t[0], t[2]))
+    for x, y in zip(ka, kb):
+        assert x[:3] == y[:3] and ((x[3] is None and y[3] is None) or math.isclose(x[3], y[3], rel_tol=1e-9))
