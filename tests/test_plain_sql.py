@@ -62,6 +62,7 @@ CASES = [
     (analysis.bundle_weighted_correlation, sql.WEIGHTED_CORRELATION_SQL),
     (reports.store_price_level, sql.STORE_PRICE_LEVEL_SQL),
     (reports.approx_top_products, sql.HEAVY_HITTERS_SQL),
+    (analysis.bundle_correlation_by_community, sql.COMMUNITY_CORRELATION_SQL),
 ]
 
 

@@ -104,6 +104,31 @@ def monthly_zone_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_communities(study_zones: DataFrame) -> DataFrame:
+    """Community of each listed zip: its listed community names, trimmed and
+    lower-cased, the smallest one when a zip is listed under several; zips
+    listed only without a community have none."""
+    from ..functions.text import trim_space
+
+    z = trim_space("zipcode")
+    c = F.lower(trim_space("community"))
+    rows = study_zones.select(z.alias("zipcode"), c.alias("community")).where(
+        (F.col("zipcode") != "") & F.col("community").isNotNull() & (F.col("community") != "")
+    )
+    return rows.groupBy("zipcode").agg(F.min("community").alias("community"))
+
+
+def bundle_correlation_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community of the study list and bundle, the income to price-level correlation.
+
+    Shows whether the relation holds within parts of the study area and not
+    only across it. Zips without a community are left out.
+    """
+    s = Study(spark, data_dir)
+    panel = s.panel.join(zone_communities(s.tables.study_zones), "zipcode", "inner")
+    return correlation.grouped_pearson(panel, ["community", "bundle"], X, Y)
+
+
 def bundle_weighted_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-bundle correlation with each zip weighted by its number of indexed prices.
 

@@ -644,3 +644,17 @@ HEAVY_HITTERS_SQL = """
 SELECT spec_uuid, count(*) AS approx_rows FROM price_observations
 WHERE spec_uuid IS NOT NULL GROUP BY spec_uuid
 HAVING count(*) > 0.01 * (SELECT count(*) FROM price_observations)"""
+
+COMMUNITY_CORRELATION_SQL = _PANEL_ALL + f""",
+communities AS (
+  SELECT regexp_replace(zipcode, '^\\s+|\\s+$', '', 'g') AS zipcode,
+         min(lower(regexp_replace(community, '^\\s+|\\s+$', '', 'g'))) AS community
+  FROM study_zones
+  WHERE regexp_replace(zipcode, '^\\s+|\\s+$', '', 'g') <> '' AND community IS NOT NULL
+    AND regexp_replace(community, '^\\s+|\\s+$', '', 'g') <> ''
+  GROUP BY 1
+),
+cp AS (SELECT p.*, c.community FROM panel p JOIN communities c USING (zipcode))
+SELECT community, bundle, regr_count(food_metric, weighted_agi) AS n_zones,
+       {_pearson('weighted_agi', 'food_metric')} AS r
+FROM cp GROUP BY community, bundle"""
