@@ -7,12 +7,32 @@ from pyspark.sql import functions as F
 
 from .corpus import read_corpus_table
 from .similar_sets import (
-    by_document, components, distinct_sets, first_copies, index_lists, like_size, linked, list_heads, shingle_records, stored,
+    by_document, components, distinct_sets, first_copies, index_lists, linked, list_heads, may_link, shingle_records, stored,
 )
 
 _NO_ID = (1 << 63) - 1
 
 
+#: Lists of this many records on average are read in full; longer ones first
+#: get up to so many other heads, each of which may join what the last one left apart.
+SHORT_LIST, MAX_TURNS = 8, 4
+
+
+def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists that still hold records of different groups, with each record's group."""
+    placed = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return placed.join(mixed.select("shingle"), "shingle")
+
+
+def _other_heads(lists: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of a list's head, by an order that changes with each turn, and its records of other groups."""
+    order = F.xxhash64("id", F.lit(turn))
+    heads = lists.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "id", "size", "component")).alias("head"))
+    pairs = lists.join(heads, "shingle").where("head.component <> component").where(may_link("head.size", "size", percent))
+    return pairs.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Connected groups of documents whose shingle sets are at least ``percent`` % alike (Jaccard).
 
@@ -20,7 +40,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     a shorter text is one run, and a text without words is empty and links
     with nothing. After every index list's first record has been compared with
     the others, a set that joined a group has the answers of that group: only
-    records of different groups that still share a list are compared further.
+    records of different groups that still share a list are compared further,
+    in long lists with other heads first, and then each with each.
 
     Returns doc_id, n_shingles and component_id (the smallest doc_id of the
     group), one row per input row. Rows that repeat an id are separate texts
@@ -32,12 +53,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     lists = stored(index_lists(sets, percent), "index-lists")
     links = stored(linked(list_heads(lists, percent), sets, percent), "head-links")
     groups = components(links)
-    placed = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
-    open_lists = placed.join(mixed, "shingle")
-    other = open_lists.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("c"))
-    pairs = open_lists.join(other, "shingle").where("component < c").where(like_size("n", "m", percent))
-    more = stored(linked(pairs.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(), sets, percent), "more-links")
+    for turn in range(MAX_TURNS):
+        open_lists = stored(_open_lists(lists, groups), "open-lists")
+        sizes = open_lists.groupBy("shingle").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.expr("double(n) * n"))).first()
+        if (sizes[1] or 0) <= SHORT_LIST * (sizes[0] or 0):
+            break
+        more = stored(linked(_other_heads(open_lists, percent, turn), sets, percent), "turn-links")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        groups = components(links)
+    else:
+        open_lists = _open_lists(lists, groups)
+    other = open_lists.select("shingle", F.col("id").alias("b"), F.col("size").alias("other"), F.col("component").alias("c"))
+    pairs = open_lists.join(other, "shingle").where("component < c").where(may_link("size", "other", percent))
+    more = stored(linked(pairs.select(F.col("id").alias("a"), "b").distinct(), sets, percent), "last-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     member = first_copies(records).join(groups, "id", "left").select("signature", F.coalesce("component.doc_id", "id.doc_id").alias("first_id"))

@@ -59,7 +59,8 @@ class Records:
         self.record, self.keys = record[new], keys[new]
         self.size = np.bincount(self.record, minlength=n_records)
         self.ends = np.cumsum(self.size)
-        sums = np.concatenate(([0], np.cumsum(mix(self.keys + np.uint64(1)), dtype=np.uint64))).astype(np.uint64)
+        sums = np.zeros(len(self.keys) + 1, np.uint64)
+        np.cumsum(mix(self.keys + np.uint64(1)), out=sums[1:])
         self.signature = mix(sums[self.ends] - sums[self.ends - self.size] + self.size.astype(np.uint64))
         # one record of each set; the others are copies
         _, at = np.unique(self.signature, return_index=True)
@@ -151,29 +152,35 @@ def distinct_sets(records: DataFrame) -> DataFrame:
 
 
 def index_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, id, n): each set under its rarest shingles, as many as a link must touch.
+    """(shingle, id, size): each set under its rarest shingles, as many as a link must touch.
 
     A set of n shingles differs from a partner in at most a fixed number of
     them, so among one more than that, in an order common to all sets, the two
     meet. Shingles of one set alone come first in this order and are left out.
+    ``size`` has n, the number of shingles ``after`` the listed one in this
+    order, itself included, and the number ``before`` it that others have too.
     """
     rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     ranked = rows.join(counts, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("s"))
     length = F.expr(f"int(n - ceil(n * {percent} / 100) + 1 - (n - size(s)))")
-    ranked = ranked.withColumn("length", length).where("length > 0")
-    return ranked.select("id", "n", F.explode(F.slice("s", F.lit(1), F.col("length"))).alias("s")).select("s.shingle", "id", "n")
+    ranked = ranked.select("id", "n", F.size("s").alias("m"), "s", length.alias("length")).where("length > 0")
+    ranked = ranked.select("id", "n", "m", F.posexplode(F.slice("s", F.lit(1), F.col("length"))).alias("k", "s"))
+    size = F.struct("n", F.expr("m - k").alias("after"), F.col("k").alias("before"))
+    return ranked.select("s.shingle", "id", size.alias("size"))
 
 
-def list_heads(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of each list's first record and every later one of like size."""
-    heads = lists.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"))
-    pairs = lists.join(heads, "shingle").where("head.id < id").where(like_size("head.n", "n", percent))
-    return pairs.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets on one list can still reach the threshold, given what lies before and after their common shingle."""
+    common = f"(least({a}.before, {b}.before) + least({a}.after, {b}.after))"
+    return F.expr(f"100 * {common} >= {percent} * ({a}.n + {b}.n - {common})")
 
 
-def like_size(a: str, b: str, percent: int) -> Column:
-    return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
+def list_heads(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each list's first record and every later one that may link with it."""
+    heads = lists.groupBy("shingle").agg(F.min(F.struct("id", "size")).alias("head"))
+    pairs = lists.join(heads, "shingle").where("head.id < id").where(may_link("head.size", "size", percent))
+    return pairs.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
