@@ -15,7 +15,7 @@ _NO_ID = (1 << 63) - 1
 
 #: Lists of this many records on average are read in full; longer ones first
 #: get up to so many other heads, each of which may join what the last one left apart.
-SHORT_LIST, MAX_TURNS = 8, 4
+SHORT_LIST, MAX_TURNS = 16, 2
 
 
 def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:

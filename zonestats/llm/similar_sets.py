@@ -157,8 +157,8 @@ def index_lists(sets: DataFrame, percent: int) -> DataFrame:
     A set of n shingles differs from a partner in at most a fixed number of
     them, so among one more than that, in an order common to all sets, the two
     meet. Shingles of one set alone come first in this order and are left out.
-    ``size`` has n, the number of shingles ``after`` the listed one in this
-    order, itself included, and the number ``before`` it that others have too.
+    ``size`` has n and the number of shingles ``after`` the listed one in this
+    order, itself included.
     """
     rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -166,13 +166,17 @@ def index_lists(sets: DataFrame, percent: int) -> DataFrame:
     length = F.expr(f"int(n - ceil(n * {percent} / 100) + 1 - (n - size(s)))")
     ranked = ranked.select("id", "n", F.size("s").alias("m"), "s", length.alias("length")).where("length > 0")
     ranked = ranked.select("id", "n", "m", F.posexplode(F.slice("s", F.lit(1), F.col("length"))).alias("k", "s"))
-    size = F.struct("n", F.expr("m - k").alias("after"), F.col("k").alias("before"))
+    size = F.struct("n", F.expr("m - k").alias("after"))
     return ranked.select("s.shingle", "id", size.alias("size"))
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets on one list can still reach the threshold, given what lies before and after their common shingle."""
-    common = f"(least({a}.before, {b}.before) + least({a}.after, {b}.after))"
+    """Whether two sets can reach the threshold if the list's shingle is the first that they share.
+
+    Every linked pair has such a list, and most other lists fail the test, so a
+    pair is met about once however many shingles it shares.
+    """
+    common = f"least({a}.after, {b}.after)"
     return F.expr(f"100 * {common} >= {percent} * ({a}.n + {b}.n - {common})")
 
 
