@@ -25,30 +25,28 @@ def clamp_unit(c: Column) -> Column:
     return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
+def varies(squares: Column, n: Column, mean: Column) -> Column:
+    """Whether a sum of squared deviations is more than rounding noise around the mean."""
+    return squares > n * F.pow(F.lit(1e-10) * mean, F.lit(2))
+
+
 def pearson_r(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over the rows where both values are non-NULL.
 
-    NULL for fewer than two pairs or a constant variable.
+    NULL for fewer than two pairs or a variable that is constant but for
+    rounding noise.
     """
     x, y = _col(x), _col(y)
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
     sxy = F.regr_sxy(y, x)
     den = F.sqrt(sxx * syy)
-    r = F.when((F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0), sxy / den)
+    n = F.regr_count(y, x)
+    spread = varies(sxx, n, F.regr_avgx(y, x)) & varies(syy, n, F.regr_avgy(y, x))
+    r = F.when((n >= 2) & spread, sxy / den)
     return clamp_unit(r)
 
 
 def pair_count(x: Column | str, y: Column | str) -> Column:
     """Number of rows where both values are non-NULL."""
     return F.regr_count(_col(y), _col(x))
-
-
-def pearson_from_moments(n: Column, sx: Column, sy: Column, sxx: Column,
-                         syy: Column, sxy: Column) -> Column:
-    """Pearson r from plain sums (used where the sums come from arrays)."""
-    cxx = sxx - sx * sx / n
-    cyy = syy - sy * sy / n
-    cxy = sxy - sx * sy / n
-    r = F.when((n >= 2) & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy))
-    return clamp_unit(r)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import clamp_unit, pair_count, pearson_r
+from ..functions.stats import clamp_unit, pair_count, pearson_r, varies
 
 #: Two-sided 95% quantile of the standard normal distribution.
 Z_95 = 1.959964
@@ -37,13 +37,14 @@ def grouped_weighted_pearson(df: DataFrame, keys: list[str], x: str, y: str, w:
     tw = F.sum(w).over(g)
     c = rows.select(
         *keys, F.col(w).cast("double").alias("_w"),
-        (F.col(x) - F.sum(F.col(w) * F.col(x)).over(g) / tw).alias("_x"),
-        (F.col(y) - F.sum(F.col(w) * F.col(y)).over(g) / tw).alias("_y"),
-    )
+        (F.sum(F.col(w) * F.col(x)).over(g) / tw).alias("_mx"),
+        (F.sum(F.col(w) * F.col(y)).over(g) / tw).alias("_my"), x, y,
+    ).select("*", (F.col(x) - F.col("_mx")).alias("_x"), (F.col(y) - F.col("_my")).alias("_y"))
     sxx = F.sum(F.col("_w") * F.col("_x") * F.col("_x"))
     syy = F.sum(F.col("_w") * F.col("_y") * F.col("_y"))
     sxy = F.sum(F.col("_w") * F.col("_x") * F.col("_y"))
-    r = F.when((F.count(F.lit(1)) >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    spread = varies(sxx, F.sum("_w"), F.max("_mx")) & varies(syy, F.sum("_w"), F.max("_my"))
+    r = F.when((F.count(F.lit(1)) >= 2) & spread, sxy / F.sqrt(sxx * syy))
     return c.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_zones"), F.sum("_w").alias("weight"), clamp_unit(r).alias("r")
     )
@@ -61,9 +62,13 @@ def fisher_interval(coeffs: DataFrame, z: float = Z_95, r: str = "r",
 
 
 def _mid_rank(keys: list[str], col: str) -> F.Column:
-    """Rank of ``col`` within its group, ties sharing the mean of their ranks."""
-    w = Window.partitionBy(*keys).orderBy(col)
-    ties = Window.partitionBy(*keys, col)
+    """Rank of ``col`` within its group, ties sharing the mean of their ranks.
+
+    Values tie when they agree in 12 significant digits.
+    """
+    value = F.format_string("%.11e", F.col(col).cast("double")).cast("double")
+    w = Window.partitionBy(*keys).orderBy(value)
+    ties = Window.partitionBy(*keys, value)
     return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
 
@@ -86,13 +91,13 @@ def grouped_regression(df: DataFrame, keys: list[str], x: str, y: str) -> DataFr
     n = pair_count(x, y)
     sxx = F.regr_sxx(F.col(y), F.col(x))
     syy = F.regr_syy(F.col(y), F.col(x))
-    fit = (n >= 2) & (sxx > 0)
+    fit = (n >= 2) & varies(sxx, n, F.regr_avgx(F.col(y), F.col(x)))
     r = pearson_r(x, y)
     return df.groupBy(*keys).agg(
         n.alias("n_zones"),
         F.when(fit, F.regr_slope(F.col(y), F.col(x))).alias("slope"),
         F.when(fit, F.regr_intercept(F.col(y), F.col(x))).alias("intercept"),
-        F.when(fit & (syy > 0), r * r).alias("r2"),
+        F.when(fit & varies(syy, n, F.regr_avgy(F.col(y), F.col(x))), r * r).alias("r2"),
     )
 
 

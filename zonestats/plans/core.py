@@ -32,8 +32,9 @@ def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_zone_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listed zips of the study list."""
-    return Study(spark, data_dir).zips
+    """Distinct listed zips of the study list, stored as a table."""
+    path = os.path.join(new_work_dir(spark, "study_zone_list"), "zips")
+    return sinks.write_and_reload(spark, Study(spark, data_dir).zips, path)
 
 
 def zone_geocode_cells(spark: SparkSession, data_dir: str) -> DataFrame:

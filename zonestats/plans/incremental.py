@@ -49,8 +49,14 @@ class PanelStore:
         return out
 
     def merge(self, records: DataFrame, load: str) -> bool:
-        """Add one load of raw records; returns False when it was merged before."""
+        """Add one load of raw records; returns False when it was merged before.
+
+        If an earlier call stopped after storing a load and before publishing
+        the panel, the next call publishes it, also for a repeated load.
+        """
         if load in self._markers():
+            if not versioned.has_version(self.spark, f"{self.root}/panel", len(self._markers())):
+                self._publish_panel(Study(self.spark, self.data_dir, observations=records))
             return False
         attempt = uuid.uuid4().hex
         s = Study(self.spark, self.data_dir, observations=records)

@@ -7,11 +7,15 @@ other. Row-level listings (quarantine, outliers) are plain filters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import utc_month
 from ..operators import cleaning, dedupe, income, pricing, zones
+from ..session import new_work_dir
+from ..sources.sinks import write_and_reload
 from .study import Study
 
 LATENESS_SECONDS = 2 * 24 * 3600
@@ -329,8 +333,9 @@ def observation_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be priced, with the reason, all raw columns kept."""
-    return cleaning.quarantined_observations(Study(spark, data_dir).raw)
+    """Quarantine table: records that cannot be priced, with the reason, all raw columns kept."""
+    path = os.path.join(new_work_dir(spark, "quarantine"), "records")
+    return write_and_reload(spark, cleaning.quarantined_observations(Study(spark, data_dir).raw), path)
 
 
 def duplicate_observation_report(spark: SparkSession, data_dir: str) -> DataFrame:

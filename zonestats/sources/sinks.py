@@ -8,8 +8,12 @@ surrounding spaces by default, which would merge bundle variants such as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Stands for a quoted empty text while a file is read, which Spark would else take for NULL.
+_EMPTY_TEXT = "\ue000empty\ue000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -34,7 +38,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a CSV file written by :func:`write_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)
+    rows = spark.read.schema(schema).options(**_CSV_OPTIONS | {"emptyValue": _EMPTY_TEXT, "mode": "PERMISSIVE"}).csv(path)
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

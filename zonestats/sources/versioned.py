@@ -79,6 +79,11 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def has_version(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether version ``version`` of the table at ``root`` has a finished attempt."""
+    return finished_attempt(spark, root, f"{_VERSION}{version:012d}") is not None
+
+
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest finished version (an empty table before the first one)."""
     path = latest_version_path(spark, root)

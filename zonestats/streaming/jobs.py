@@ -60,11 +60,13 @@ def observation_stream(spark: SparkSession, source_dir: str,
     """Arriving observation files (anywhere below ``source_dir``) as a stream.
 
     Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
+    No file is too old to be read, whatever its modification time.
     """
     return (
         spark.readStream.schema(PRICE_OBSERVATIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
         .parquet(source_dir)
     )
 
@@ -131,7 +133,8 @@ def observations_stream_dedupe(spark: SparkSession, source_dir: str, out_dir: st
     """
     stream = observation_stream(spark, source_dir, max_files_per_trigger)
     cols = [f.name for f in PRICE_OBSERVATIONS.fields]
-    fp = F.sha2(F.to_json(F.struct(*cols)), 256)
+    whole_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    fp = F.sha2(F.to_json(F.struct(*cols), whole_times), 256)
     distinct_rows = stream.withColumn("_fp", fp).dropDuplicates(["_fp"]).drop("_fp")
     kept = distinct_rows.groupBy("observation_id").applyInPandasWithState(
         _keep_first_receipts, PRICE_OBSERVATIONS, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
