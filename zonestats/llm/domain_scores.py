@@ -19,6 +19,15 @@ _COUNTED = "bucket int, block int, keys binary, everywhere binary, target binary
 _TOTALS = "bucket int, block int, everywhere binary, target binary"
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as compressed 32-bit integers; most are small and alike."""
+    return pa.compress(counts.astype(np.uint32).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * int(size), codec="zstd", asbytes=True), np.uint32)
+
+
 class _Grams:
     """Words and word pairs of a block: their keys, and for each bucket the distinct ones in a fixed order."""
 
@@ -85,24 +94,23 @@ def score_domain(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", tex
 
     def send(key: tuple, table: pa.Table, got: pa.Table) -> pa.Table:
         grams = _Grams(table, n)
-        own = np.bincount(grams.group, grams.is_target(table, members(got)), len(grams.keys)).astype(np.uint32)
-        every = grams.count.astype(np.uint32)
+        own = np.bincount(grams.group, grams.is_target(table, members(got)), len(grams.keys))
         full = np.flatnonzero(np.diff(grams.cuts))
-        part = lambda x: pa.array([x[grams.cuts[b] : grams.cuts[b + 1]].tobytes() for b in full], pa.binary())
+        part = lambda x, pack: pa.array([pack(x[grams.cuts[b] : grams.cuts[b + 1]]) for b in full], pa.binary())
         return pa.table({
             "bucket": pa.array(full.astype(np.int32)), "block": pa.array([key[0].as_py()] * len(full), pa.int32()),
-            "keys": part(grams.keys), "everywhere": part(every), "target": part(own),
+            "keys": part(grams.keys, np.ndarray.tobytes), "everywhere": part(grams.count, _packed), "target": part(own, _packed),
         })
 
     def add(table: pa.Table) -> pa.Table:
-        read = lambda name: [np.frombuffer(x, np.uint32) for x in table[name].to_pylist()]
-        keys = read("keys")
+        keys = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
         cuts = np.cumsum([0, *map(len, keys)])
         _, group = np.unique(np.concatenate(keys), return_inverse=True)
 
         def totals(name: str) -> pa.Array:
-            total = np.bincount(group, np.concatenate(read(name))).astype(np.float32)[group]
-            return pa.array([total[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+            counts = [_unpacked(x, len(k)) for x, k in zip(table[name].to_pylist(), keys, strict=True)]
+            total = np.bincount(group, np.concatenate(counts))[group]
+            return pa.array([_packed(total[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
 
         return pa.table({"bucket": table["bucket"], "block": table["block"], "everywhere": totals("everywhere"), "target": totals("target")})
 
@@ -112,10 +120,10 @@ def score_domain(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", tex
         own = grams.is_target(table, members(got)).astype(np.float64)
         counts = []
         for name, self_count in (("target", own), ("everywhere", 1.0)):
-            total = np.zeros(len(grams.keys), np.float32)
+            total = np.zeros(len(grams.keys))
             for b, x in zip(got["bucket"].to_pylist(), got[name].to_pylist(), strict=True):
                 if b >= 0:
-                    total[grams.cuts[b] : grams.cuts[b + 1]] = np.frombuffer(x, np.float32)
+                    total[grams.cuts[b] : grams.cuts[b + 1]] = _unpacked(x, grams.cuts[b + 1] - grams.cuts[b])
             counts.append(total[grams.group] - self_count)
         base = (counts[1][: grams.n_words][at + 1] + 1) / n_words
         rows = np.maximum(texts.n_words - 1, 0)
