@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import DEALT, Texts, deal, exchange, in_blocks, mix, per_block, same_bucket, with_answers
+from .blocks import DEALT, Texts, answered, deal, in_blocks, mix, per_block, same_bucket
 from .corpus import read_corpus_table
+from .similar_sets import stored
 from .suffix_array import suffix_array
 
 #: Bytes whose smallest hash inside a string decides the shard that compares it.
@@ -16,6 +19,11 @@ ANCHOR = 24
 
 _SEGMENTS = "bucket int, block int, segments binary, sizes binary, twice binary"
 
+#: What a block is told: anchors whose segments are all equal, anchors whose
+#: segments must be compared, and hashes of repeated strings.
+_TOLD = "block int, kind int, keys binary"
+_EQUAL, _MIXED, _STRINGS = range(3)
+
 
 def _rolling(data: np.ndarray, n: int) -> np.ndarray:
     """A hash of every ``n`` bytes, by doubling."""
@@ -63,14 +71,56 @@ class _Segments:
         raw = texts.data.tobytes()
         self.text = lambda k: raw[self.start[k] : self.end[k]]
 
+    def digests(self) -> np.ndarray:
+        """A hash of each segment's text; the lowest bit tells whether it may repeat inside itself."""
+        raw = memoryview(self.texts.data)
+        texts = (raw[a:b] for a, b in zip(self.start.tolist(), self.end.tolist(), strict=True))
+        joined = b"".join(hashlib.blake2b(x, digest_size=8).digest() for x in texts)
+        return np.frombuffer(joined, np.uint64) & ~np.uint64(3) | self.inner.astype(np.uint64)
+
+
+def _judge_anchors(table: pa.Table) -> pa.Table:
+    """For each block its anchors that others share or that it has twice, by whether all their segments are equal."""
+    parts = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
+    row = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+    anchors = np.concatenate(parts)
+    digests = np.concatenate([np.frombuffer(x, np.uint64) for x in table["firsts"].to_pylist()])
+    order = np.argsort(anchors, kind="stable")
+    anchors, digests, row = anchors[order], digests[order], row[order]
+    starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+    times = np.diff(starts, append=len(anchors))
+    text = digests & ~np.uint64(3)
+    equal = np.minimum.reduceat(text, starts) == np.maximum.reduceat(text, starts)
+    flags = np.bitwise_or.reduceat(digests, starts)
+    repeated = (times > 1) | (flags & np.uint64(2) > 0)
+    kind = np.where(equal & repeated, _EQUAL, np.where(repeated | (flags & np.uint64(1) > 0), _MIXED, -1))
+    kind = np.repeat(kind, times)
+    keys = anchors.astype(np.uint64) | np.uint64(table["bucket"][0].as_py() << 32)
+    blocks = table["block"].to_numpy()
+    out = []
+    for k in (_EQUAL, _MIXED):
+        at = np.flatnonzero(kind == k)
+        at = at[np.argsort(row[at], kind="stable")]
+        cuts = np.searchsorted(row[at], np.arange(len(parts) + 1))
+        out += [(int(blocks[i]), k, np.unique(keys[at[cuts[i] : cuts[i + 1]]]).tobytes()) for i in np.flatnonzero(np.diff(cuts))]
+    columns = zip(*out, strict=True) if out else ([], [], [])
+    return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()), strict=True)], ["block", "kind", "keys"])
+
+
+def _told(table: pa.Table, kind: int) -> np.ndarray:
+    """The keys of one kind that a block was told."""
+    return answered(table.filter(pa.array(table["kind"].to_numpy() == kind)))
+
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte of a ``length``-byte string that also starts anywhere else in the corpus.
 
-    Equal strings have the same smallest anchor hash, which sends them to the
-    same shard; segments whose anchor occurs once go nowhere. A shard joins its
-    distinct segments, sorts their suffixes by induced sorting, and marks each
-    string that shares ``length`` bytes with a neighbour in this order. Texts
+    Equal strings have the same smallest anchor hash. Blocks first exchange the
+    anchors and digests of their segments: one whose anchor occurs once stays,
+    one that equals all others with its anchor is removed whole. The rest meet
+    in a shard for each anchor, which joins the distinct segments, sorts their
+    suffixes by induced sorting, and marks each string that shares ``length``
+    bytes with a neighbour in this order. Texts
     are taken as UTF-8 and judged as they came; strings never cross documents.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the
@@ -82,14 +132,17 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
     blocks, n = in_blocks(docs, id_col, text_col)
 
     def send_anchors(block: int, table: pa.Table) -> pa.Table:
-        return deal(block, np.unique(_Segments(table, length).anchor), n, width=4)
-
-    def send_segments(block: int, table: pa.Table, shared: np.ndarray) -> pa.Table:
         found = _Segments(table, length)
-        anchors, group, count = np.unique(found.anchor, return_inverse=True, return_counts=True)
-        wanted = (count > 1) | same_bucket(anchors, shared, n, width=4)
+        order = np.lexsort((digests := found.digests(), found.anchor))
+        anchors, digests = found.anchor[order], digests[order]
+        new = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1])))[: len(order)])
+        twice = np.diff(new, append=len(order)) > 1
+        return deal(block, anchors[new], n, (digests[new] | twice.astype(np.uint64) << np.uint64(1)).view(np.int64), width=4)
+
+    def send_segments(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
+        block, found = key[0].as_py(), _Segments(table, length)
         parts: dict[int, dict[bytes, int]] = {}
-        for k in np.flatnonzero(wanted[group] | found.inner):
+        for k in np.flatnonzero(same_bucket(found.anchor, _told(told, _MIXED), n, width=4)):
             bucket = parts.setdefault(int(found.anchor[k] % np.uint64(n)), {})
             text = found.text(k)
             bucket[text] = bucket.get(text, 0) + 1
@@ -133,17 +186,22 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
             at += size
         return pa.table({
             "block": pa.array(list(out), pa.int32()),
+            "kind": pa.array([_STRINGS] * len(out), pa.int32()),
             "keys": pa.array([np.unique(np.concatenate(x)).tobytes() for x in out.values()], pa.binary()),
         })
 
-    def remove(block: int, table: pa.Table, repeated: np.ndarray) -> pa.Table:
-        texts = Texts(table["text"])
+    def remove(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
+        found = _Segments(table, length)
+        texts = found.texts
         keys = _rolling(texts.data, length)
         room = np.repeat(texts.offsets[1:] - 1, texts.lengths + 1)[: len(keys)]
-        at = np.flatnonzero((np.arange(len(keys)) + length <= room) & np.isin(keys, repeated))
+        at = np.flatnonzero((np.arange(len(keys)) + length <= room) & np.isin(keys, _told(told, _STRINGS)))
         change = np.zeros(len(texts.data) + 1, np.int32)
         change[at] += 1
         change[at + length] -= 1
+        whole = same_bucket(found.anchor, _told(told, _EQUAL), n, width=4)
+        np.add.at(change, found.start[whole], 1)
+        np.add.at(change, found.end[whole], -1)
         gone = np.cumsum(change[:-1]) > 0
         first = gone & ~np.concatenate(([False], gone[:-1]))[: len(gone)]
         doc = np.repeat(np.arange(texts.n_docs), texts.lengths + 1)
@@ -154,10 +212,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
             "kept": pa.array(kept, pa.binary()),
         })
 
-    shared = exchange(per_block(blocks, send_anchors, DEALT), width=4)
-    segments = with_answers(blocks, shared, send_segments, _SEGMENTS)
-    repeated = segments.groupBy("bucket").applyInArrow(compare, "block int, keys binary")
-    return with_answers(blocks, repeated, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    anchors = stored(per_block(blocks, send_anchors, DEALT).groupBy("bucket").applyInArrow(_judge_anchors, _TOLD), "anchors")
+    documents = blocks.groupBy("block")
+    segments = documents.cogroup(anchors.where(F.col("kind") == _MIXED).groupBy("block")).applyInArrow(send_segments, _SEGMENTS)
+    told = anchors.where(F.col("kind") == _EQUAL).unionByName(segments.groupBy("bucket").applyInArrow(compare, _TOLD))
+    return documents.cogroup(told.groupBy("block")).applyInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def byte_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
