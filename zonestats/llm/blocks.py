@@ -168,10 +168,22 @@ def same_bucket(keys: np.ndarray, answers: np.ndarray, n_buckets: int, width: in
     return np.isin(bucket << np.uint64(32) | keys & np.uint64(0xFFFFFFFF), answers)
 
 
-def exchange(dealt: DataFrame, earlier: bool = False, width: int = 8) -> DataFrame:
+def times_found(keys: np.ndarray, answers: np.ndarray, n_buckets: int) -> np.ndarray:
+    """How many blocks have each of the ``keys``, by answers of width 4 that are ``counted``; 1 without an answer."""
+    key = answers & np.uint64((1 << 56) - 1)
+    order = np.argsort(key)
+    key, times = np.append(key[order], ~np.uint64(0)), np.append(answers[order] >> np.uint64(56), np.uint64(1))
+    wanted = (keys >> np.uint64(32)) % np.uint64(n_buckets) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+    at = np.searchsorted(key, wanted)
+    return np.where(key[at] == wanted, times[at], np.uint64(1)).astype(np.uint8)
+
+
+def exchange(dealt: DataFrame, earlier: bool = False, width: int = 8, counted: bool = False) -> DataFrame:
     """For each block the keys that other blocks have too, or have in an earlier document.
 
-    Keys of ``width`` 4 come back with their bucket in the high half.
+    Keys of ``width`` 4 come back with their bucket in the high half, and if
+    ``counted`` with the number of blocks that have them (255 for more) in the
+    highest byte.
     """
     kind = np.uint64 if width == 8 else np.uint32
 
@@ -187,10 +199,13 @@ def exchange(dealt: DataFrame, earlier: bool = False, width: int = 8) -> DataFra
             firsts = np.concatenate([np.frombuffer(x, np.int64) for x in table["firsts"].to_pylist()])[order]
             hit = firsts > np.minimum.reduceat(firsts, np.flatnonzero(new))[group]
         else:
-            hit = np.bincount(group)[group] > 1
+            times = np.bincount(group)[group]
+            hit = times > 1
         keys, row = keys[hit].astype(np.uint64), row[hit]
         if width == 4:
             keys |= np.uint64(table["bucket"][0].as_py() << 32)
+        if counted:
+            keys |= np.minimum(times[hit], 255).astype(np.uint64) << np.uint64(56)
         order = np.argsort(row, kind="stable")
         keys, row = keys[order], row[order]
         cuts = np.searchsorted(row, np.arange(len(parts) + 1))

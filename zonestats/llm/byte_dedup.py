@@ -25,24 +25,44 @@ _TOLD = "block int, kind int, keys binary"
 _EQUAL, _MIXED, _STRINGS = range(3)
 
 
+#: Positions that are hashed together, few enough for a processor's cache.
+_PIECE = 1 << 14
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_BASE = 0x9E3779B97F4A7C15
+
+
 def _rolling(data: np.ndarray, n: int) -> np.ndarray:
     """A hash of every ``n`` bytes, by doubling."""
-    out, width, done = np.zeros(max(0, len(data) - n + 1), np.uint64), 1, 0
-    power = data.astype(np.uint64) + np.uint64(1)
-    while n >> width.bit_length() - 1:
+    out = np.empty(max(0, len(data) - n + 1), np.uint64)
+    for at in range(0, len(out), _PIECE):
+        out[at : at + _PIECE] = _hash_piece(data[at : at + _PIECE + n - 1], n)
+    return out
+
+
+def _hash_piece(data: np.ndarray, n: int) -> np.ndarray:
+    size, width, done = len(data) - n + 1, 1, 0
+    out, power = np.zeros(size, np.uint64), _CODES[data]
+    while width <= n:
+        factor = np.uint64(pow(_BASE, width, 1 << 64))
         if n & width:
-            out = mix(out * np.uint64(31) + power[done : done + len(out)])
+            out = out * factor + power[done : done + size]
             done += width
-        power = mix(power[: len(power) - width] * np.uint64(3) + power[width:]) if len(power) > width else power[:0]
+        if 2 * width <= n:
+            power = power[:-width] * factor + power[width:]
         width *= 2
-    return out
+    return mix(out)
 
 
 def _window_minimum(x: np.ndarray, n: int) -> np.ndarray:
     """The smallest of every ``n`` neighbours."""
+    out = np.empty(max(0, len(x) - n + 1), np.uint64)
+    for at in range(0, len(out), _PIECE):
+        out[at : at + _PIECE] = _piece_minimum(x[at : at + _PIECE + n - 1], n)
+    return out
+
+
+def _piece_minimum(x: np.ndarray, n: int) -> np.ndarray:
     size, width = len(x) - n + 1, 1
-    if size <= 0:
-        return x[:0]
     while 2 * width <= n:
         x = np.minimum(x[:-width], x[width:])
         width *= 2

@@ -50,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     """
     records = stored(shingle_records(docs, by_document, percent, id_col=id_col, text_col=text_col), "shingle-sets")
     sets = stored(distinct_sets(records), "distinct-sets")
-    lists = stored(index_lists(sets, percent), "index-lists")
+    lists = stored(index_lists(sets), "index-lists")
     links = stored(linked(list_heads(lists, percent), sets, percent), "head-links")
     groups = components(links)
     for turn in range(MAX_TURNS):

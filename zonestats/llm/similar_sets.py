@@ -3,11 +3,13 @@
 Two records link when the Jaccard similarity of their sets reaches a threshold.
 The work narrows in steps that never lose a link:
 
-1. Blocks exchange hashes of shingles. A record of which more than the allowed
-   share of shingles occurs nowhere else has no partner and goes no further.
+1. Blocks exchange hashes of every second shingle, and learn how many blocks
+   have each. A record of which more than the allowed number of shingles occurs
+   nowhere else has no partner and goes no further.
 2. Of records with equal sets only the first goes on.
-3. The rest order their shingles by rarity. Linked sets share one of their
-   rarest shingles, so records meet in the index lists of these alone.
+3. The rest order their shingles by rarity, the number of blocks that have
+   them. Linked sets share one of their rarest shingles, so records meet in the
+   index lists of these alone.
 4. In each list every record is first compared with the list's first record
    only. What these answers settle is skipped when the rest of a list is read,
    so a large group of copies costs one comparison per copy and list head.
@@ -23,14 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from .blocks import DEALT, Texts, by_id, deal, exchange, in_blocks, mix, per_block, same_bucket, with_answers
+from .blocks import DEALT, Texts, by_id, deal, exchange, in_blocks, mix, per_block, times_found, with_answers
 
 SHINGLE = 5
 
-#: Sets of at most this many shingles send all of them, larger ones every second hash value.
-SMALL_SET = 20
+#: Rank of shingles that take no part in the exchange: behind all that do.
+_UNCOUNTED = 256
 
-RECORDS = "doc_id long, part int, n_words long, n_shingles long, signature long, shingles array<long>"
+RECORDS = (
+    "doc_id long, part int, n_words long, n_shingles long, signature long, shingles array<long>, "
+    "listed array<struct<shingle: long, after: int>>, bits array<long>"
+)
+
+#: 64-bit words of a set's bitmap.
+BITMAP = 4
 
 
 class Records:
@@ -68,6 +76,22 @@ class Records:
         self.is_first[at] = True
 
 
+    def bitmaps(self, records: np.ndarray) -> np.ndarray:
+        """For each of the ``records``, which are not empty, the parity of its shingles that fall on each bit.
+
+        Two bitmaps differ in no more bits than the sets do in shingles.
+        """
+        out = np.zeros((len(records), BITMAP), np.uint64)
+        if len(records):
+            bit = np.uint64(1) << (self.keys >> np.uint64(8) & np.uint64(63))
+            word = self.keys >> np.uint64(16) & np.uint64(BITMAP - 1)
+            filled = np.flatnonzero(self.size)
+            at = np.searchsorted(filled, records)
+            for k in range(BITMAP):
+                out[:, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), (self.ends - self.size)[filled])[at]
+        return out
+
+
 def by_document(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every document is a record: each word's record, each record's document and its part."""
     return texts.doc, np.arange(texts.n_docs), np.zeros(texts.n_docs, np.int64)
@@ -91,7 +115,13 @@ def shingle_records(
     docs: DataFrame, split: Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]], percent: int,
     lower: bool = True, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """All records with their size and signature; shingles only where a link is possible.
+    """All records with their size and signature; shingles only where a link with another set is possible.
+
+    ``listed`` has the rarest shingles, as many as a link must touch. A set of
+    n shingles differs from a partner in at most a fixed number of them, so
+    among one more than that, in an order common to all sets, the two meet.
+    Shingles known to be of one set alone come first in this order and are left
+    out. ``after`` counts the set's shingles from the listed one on.
 
     Equal sets have equal signatures. Rows without an id get the largest
     integer as doc_id, so they come after all others.
@@ -99,8 +129,8 @@ def shingle_records(
     blocks, n = in_blocks(docs, id_col, text_col)
 
     def selected(sets: Records) -> np.ndarray:
-        """Shingles that take part in the exchange, the same ones in any two sets of like size."""
-        return sets.is_first[sets.record] & ((sets.size[sets.record] <= SMALL_SET) | (sets.keys >> np.uint64(63) == 0))
+        """Shingles that take part in the exchange, the same ones in any two sets."""
+        return sets.is_first[sets.record] & (sets.keys >> np.uint64(63) == 0)
 
     def send(block: int, table: pa.Table) -> pa.Table:
         texts = Texts(table["text"], lower).split()
@@ -113,16 +143,28 @@ def shingle_records(
         texts = Texts(table["text"], lower).split()
         owner, doc, part = split(texts)
         sets = Records(texts, owner, len(doc))
-        at = selected(sets)
+        at = np.flatnonzero(selected(sets))
         keys, group, count = np.unique(sets.keys[at], return_inverse=True, return_counts=True)
-        known = (count > 1) | same_bucket(keys, shared, n, width=4)
-        counted = np.zeros(len(at), bool)
-        counted[at] = ~known[group]
-        # larger sets judge by the shingles that a partner of any size sends too
-        counted &= (sets.size[sets.record] <= SMALL_SET * percent // 100) | (sets.keys >> np.uint64(63) == 0)
-        alone = np.bincount(sets.record[counted], minlength=len(doc))
-        going = sets.is_first & (sets.size > 0) & (alone <= sets.size - -(-percent * sets.size // 100))
+        times = times_found(keys, shared, n)
+        times[(times == 1) & (count == 1)] = 0  # no other set has it
+        rank = np.full(len(sets.keys), _UNCOUNTED, np.int16)
+        rank[at] = times[group]
+        alone = np.bincount(sets.record[rank == 0], minlength=len(doc))
+        may_differ = sets.size - -(-percent * sets.size // 100)
+        # a set too small to differ by one shingle has equal partners only
+        going = sets.is_first & (100 * sets.size >= percent * (sets.size + 1)) & (alone <= may_differ)
         sizes = np.where(going, sets.size, 0)
+
+        at = np.flatnonzero(going[sets.record])
+        at = at[np.lexsort((sets.keys[at], rank[at], sets.record[at]))]
+        record = sets.record[at]
+        place = np.arange(len(at)) - (np.cumsum(sizes) - sizes)[record]
+        on_list = (place <= may_differ[record]) & (rank[at] > 0)
+        after = (sets.size[record] - place)[on_list]
+        n_listed = np.bincount(record[on_list], minlength=len(doc))
+        listed = pa.StructArray.from_arrays(
+            [pa.array(sets.keys[at[on_list]].view(np.int64)), pa.array(after.astype(np.int32))], ["shingle", "after"])
+        bits = pa.array(sets.bitmaps(np.flatnonzero(going)).ravel().view(np.int64))
         return pa.table({
             "doc_id": pa.array(ids[doc]), "part": pa.array(part.astype(np.int32)),
             "n_words": pa.array(sets.n_words.astype(np.int64)), "n_shingles": pa.array(sets.size.astype(np.int64)),
@@ -130,9 +172,11 @@ def shingle_records(
             "shingles": pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
                 pa.array(sets.keys[going[sets.record]].view(np.int64)), mask=pa.array(~going)),
+            "listed": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n_listed))).astype(np.int32)), listed),
+            "bits": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(going) * BITMAP)).astype(np.int32)), bits),
         })
 
-    return with_answers(blocks, exchange(per_block(blocks, send, DEALT), width=4), collect, RECORDS)
+    return with_answers(blocks, exchange(per_block(blocks, send, DEALT), width=4, counted=True), collect, RECORDS)
 
 
 def position() -> Column:
@@ -146,38 +190,29 @@ def first_copies(records: DataFrame) -> DataFrame:
 
 
 def distinct_sets(records: DataFrame) -> DataFrame:
-    """(id, n, shingles) of the first record of each set that may have a link."""
-    rows = records.where("shingles IS NOT NULL").select(position().alias("own"), F.col("n_shingles").alias("n"), "shingles")
-    return rows.join(first_copies(records), F.col("own") == F.col("id")).select("id", "n", "shingles")
+    """(id, n, shingles, listed, bits) of the first record of each set that may have a link."""
+    rows = records.where("shingles IS NOT NULL").select(position().alias("own"), F.col("n_shingles").alias("n"), "shingles", "listed", "bits")
+    return rows.join(first_copies(records), F.col("own") == F.col("id")).select("id", "n", "shingles", "listed", "bits")
 
 
-def index_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, id, size): each set under its rarest shingles, as many as a link must touch.
-
-    A set of n shingles differs from a partner in at most a fixed number of
-    them, so among one more than that, in an order common to all sets, the two
-    meet. Shingles of one set alone come first in this order and are left out.
-    ``size`` has n and the number of shingles ``after`` the listed one in this
-    order, itself included.
-    """
-    rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = rows.join(counts, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("s"))
-    length = F.expr(f"int(n - ceil(n * {percent} / 100) + 1 - (n - size(s)))")
-    ranked = ranked.select("id", "n", F.size("s").alias("m"), "s", length.alias("length")).where("length > 0")
-    ranked = ranked.select("id", "n", "m", F.posexplode(F.slice("s", F.lit(1), F.col("length"))).alias("k", "s"))
-    size = F.struct("n", F.expr("m - k").alias("after"))
-    return ranked.select("s.shingle", "id", size.alias("size"))
+def index_lists(sets: DataFrame) -> DataFrame:
+    """(shingle, id, size): each set under its listed shingles; ``size`` has n, ``after`` and the bitmap."""
+    rows = sets.select("id", "n", "bits", F.inline("listed"))
+    return rows.select("shingle", "id", F.struct("n", "after", "bits").alias("size"))
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
     """Whether two sets can reach the threshold if the list's shingle is the first that they share.
 
     Every linked pair has such a list, and most other lists fail the test, so a
-    pair is met about once however many shingles it shares.
+    pair is met about once however many shingles it shares. Pairs whose bitmaps
+    differ in more bits than linked sets may in shingles fail as well.
     """
     common = f"least({a}.after, {b}.after)"
-    return F.expr(f"100 * {common} >= {percent} * ({a}.n + {b}.n - {common})")
+    differ = " + ".join(f"bit_count({a}.bits[{k}] ^ {b}.bits[{k}])" for k in range(BITMAP))
+    return F.expr(
+        f"100 * {common} >= {percent} * ({a}.n + {b}.n - {common}) AND "
+        f"{100 + percent} * ({differ}) <= {100 - percent} * ({a}.n + {b}.n)")
 
 
 def list_heads(lists: DataFrame, percent: int) -> DataFrame:

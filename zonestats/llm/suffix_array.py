@@ -6,6 +6,8 @@ are moved together by numpy instead of one by one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -27,6 +29,14 @@ def _spread(queues: list[list[np.ndarray]], at: np.ndarray, first: np.ndarray) -
         queues[first[a]].append(at[a:b])
 
 
+def _batches(queue: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """All that a bucket holds, then all that this has added to it, until nothing comes."""
+    done = 0
+    while done < len(queue):
+        batch, done = np.concatenate(queue[done:]), len(queue)
+        yield batch
+
+
 def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """All suffixes in order, given the leftmost-smaller ones in order.
 
@@ -40,29 +50,25 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarra
     large: list[list[np.ndarray]] = [[] for _ in range(256)]
     large[text[-1]].append(end)  # the last suffix follows the end of the text, which sorts first
     for c in range(256):
-        k = 0
-        while k < len(large[c]):
-            before = large[c][k] - 1
+        for part in _batches(large[c]):
+            before = part - 1
             before = before[before >= 0]
             before = before[~small[before]]
             if len(before):
                 _spread(large, before, text[before])
-            k += 1
-        for part in seeded[c]:
+        for part in _batches(seeded[c]):
             before = part - 1
             before = before[before >= 0]
             _spread(large, before, text[before]) if len(before) else None
     ups: list[list[np.ndarray]] = [[] for _ in range(256)]
     for c in range(255, -1, -1):
-        k = 0
-        while k < len(ups[c]):
-            before = ups[c][k] - 1
+        for part in _batches(ups[c]):
+            before = part - 1
             before = before[before >= 0]
             before = before[small[before]]
             if len(before):
                 _spread(ups, before, text[before])
-            k += 1
-        for part in reversed(large[c]):
+        for part in _batches(large[c]):
             before = part[::-1] - 1
             before = before[before >= 0]
             before = before[small[before]]
@@ -102,7 +108,7 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         after = np.zeros(len(rank), np.int64)
         after[:-span] = rank[span:] + 1
         key = rank * (len(rank) + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank[order] = np.cumsum(np.concatenate(([0], key[order[1:]] != key[order[:-1]])))
         span *= 2
     return _induce(text, small, starts[np.argsort(rank, kind="stable")])
