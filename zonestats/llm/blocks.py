@@ -42,6 +42,42 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order; on random hashes sorting is far faster than the hash table of ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1]))]
+
+
+def among(keys: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit keys are among the answers; a table of low bits settles most of the others at once."""
+    if not len(answers):
+        return np.zeros(len(keys), bool)
+    answers = np.sort(answers)
+    low = np.uint64((8 << len(answers).bit_length()) - 1)
+    seen = np.zeros(int(low) + 1, bool)
+    seen[answers & low] = True
+    out = seen[keys & low]
+    at = np.flatnonzero(out)
+    place = np.minimum(np.searchsorted(answers, keys[at]), len(answers) - 1)
+    out[at] = answers[place] == keys[at]
+    return out
+
+
+def order_by(group: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """An order by group, then by 64-bit key; groups are small integers."""
+    bits = np.uint64(max(1, int(group.max(initial=0)).bit_length()))
+    order = np.argsort(group.astype(np.uint64) << np.uint64(64) - bits | keys >> bits)
+    g, k = group[order], keys[order]
+    if np.any((g[1:] == g[:-1]) & (k[1:] < k[:-1])):  # keys that differ only in the bits that had no room
+        return np.lexsort((keys, group))
+    return order
+
+
+def stable_order(group: np.ndarray, n_groups: int) -> np.ndarray:
+    """An order by group that keeps the order within; 16-bit integers are sorted by radix."""
+    return np.argsort(group.astype(np.uint16) if n_groups <= 1 << 16 else group, kind="stable")
+
+
 def _powers(base: int) -> np.ndarray:
     steps = np.full(_CHUNK + 1, base, np.uint64)
     steps[0] = 1
@@ -145,7 +181,7 @@ def deal(block: int, keys: np.ndarray, n_buckets: int, firsts: np.ndarray | None
     to find candidates at half the volume.
     """
     bucket = (keys >> np.uint64(32)) % np.uint64(n_buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = stable_order(bucket, n_buckets)
     bucket, keys = bucket[order].astype(np.int32), keys[order]
     if width == 4:
         keys = keys.astype(np.uint32)
@@ -163,9 +199,9 @@ def deal(block: int, keys: np.ndarray, n_buckets: int, firsts: np.ndarray | None
 def same_bucket(keys: np.ndarray, answers: np.ndarray, n_buckets: int, width: int = 8) -> np.ndarray:
     """Which ``keys`` are among the ``answers`` that :func:`exchange` gave to their block."""
     if width == 8:
-        return np.isin(keys, answers)
+        return among(keys, answers)
     bucket = (keys >> np.uint64(32)) % np.uint64(n_buckets)
-    return np.isin(bucket << np.uint64(32) | keys & np.uint64(0xFFFFFFFF), answers)
+    return among(bucket << np.uint64(32) | keys & np.uint64(0xFFFFFFFF), answers)
 
 
 def times_found(keys: np.ndarray, answers: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -191,7 +227,7 @@ def exchange(dealt: DataFrame, earlier: bool = False, width: int = 8, counted: b
         parts = [np.frombuffer(x, kind) for x in table["keys"].to_pylist()]
         keys = np.concatenate(parts)
         row = np.repeat(np.arange(len(parts), dtype=np.int32), [len(x) for x in parts])
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys, row = keys[order], row[order]
         new = np.concatenate(([True], keys[1:] != keys[:-1]))
         group = np.cumsum(new) - 1
@@ -206,7 +242,7 @@ def exchange(dealt: DataFrame, earlier: bool = False, width: int = 8, counted: b
             keys |= np.uint64(table["bucket"][0].as_py() << 32)
         if counted:
             keys |= np.minimum(times[hit], 255).astype(np.uint64) << np.uint64(56)
-        order = np.argsort(row, kind="stable")
+        order = stable_order(row, len(parts))
         keys, row = keys[order], row[order]
         cuts = np.searchsorted(row, np.arange(len(parts) + 1))
         got = np.flatnonzero(np.diff(cuts))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import DEALT, Texts, answered, deal, in_blocks, mix, per_block, same_bucket
+from .blocks import DEALT, Texts, among, answered, deal, distinct, in_blocks, mix, per_block, same_bucket
 from .corpus import read_corpus_table
 from .similar_sets import stored
 from .suffix_array import suffix_array
@@ -122,7 +122,7 @@ def _judge_anchors(table: pa.Table) -> pa.Table:
         at = np.flatnonzero(kind == k)
         at = at[np.argsort(row[at], kind="stable")]
         cuts = np.searchsorted(row[at], np.arange(len(parts) + 1))
-        out += [(int(blocks[i]), k, np.unique(keys[at[cuts[i] : cuts[i + 1]]]).tobytes()) for i in np.flatnonzero(np.diff(cuts))]
+        out += [(int(blocks[i]), k, distinct(keys[at[cuts[i] : cuts[i + 1]]]).tobytes()) for i in np.flatnonzero(np.diff(cuts))]
     columns = zip(*out, strict=True) if out else ([], [], [])
     return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()), strict=True)], ["block", "kind", "keys"])
 
@@ -207,7 +207,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
         return pa.table({
             "block": pa.array(list(out), pa.int32()),
             "kind": pa.array([_STRINGS] * len(out), pa.int32()),
-            "keys": pa.array([np.unique(np.concatenate(x)).tobytes() for x in out.values()], pa.binary()),
+            "keys": pa.array([distinct(np.concatenate(x)).tobytes() for x in out.values()], pa.binary()),
         })
 
     def remove(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
@@ -215,7 +215,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
         texts = found.texts
         keys = _rolling(texts.data, length)
         room = np.repeat(texts.offsets[1:] - 1, texts.lengths + 1)[: len(keys)]
-        at = np.flatnonzero((np.arange(len(keys)) + length <= room) & np.isin(keys, _told(told, _STRINGS)))
+        at = np.flatnonzero((np.arange(len(keys)) + length <= room) & among(keys, _told(told, _STRINGS)))
         change = np.zeros(len(texts.data) + 1, np.int32)
         change[at] += 1
         change[at + length] -= 1

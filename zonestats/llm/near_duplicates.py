@@ -51,14 +51,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     records = stored(shingle_records(docs, by_document, percent, id_col=id_col, text_col=text_col), "shingle-sets")
     sets = stored(distinct_sets(records), "distinct-sets")
     lists = stored(index_lists(sets), "index-lists")
-    links = stored(linked(list_heads(lists, percent), sets, percent), "head-links")
+    links = stored(linked(list_heads(lists, percent), records, percent), "head-links")
     groups = components(links)
     for turn in range(MAX_TURNS):
         open_lists = stored(_open_lists(lists, groups), "open-lists")
         sizes = open_lists.groupBy("shingle").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.expr("double(n) * n"))).first()
         if (sizes[1] or 0) <= SHORT_LIST * (sizes[0] or 0):
             break
-        more = stored(linked(_other_heads(open_lists, percent, turn), sets, percent), "turn-links")
+        more = stored(linked(_other_heads(open_lists, percent, turn), records, percent), "turn-links")
         if more.isEmpty():
             break
         links = links.unionByName(more)
@@ -67,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         open_lists = _open_lists(lists, groups)
     other = open_lists.select("shingle", F.col("id").alias("b"), F.col("size").alias("other"), F.col("component").alias("c"))
     pairs = open_lists.join(other, "shingle").where("component < c").where(may_link("size", "other", percent))
-    more = stored(linked(pairs.select(F.col("id").alias("a"), "b").distinct(), sets, percent), "last-links")
+    more = stored(linked(pairs.select(F.col("id").alias("a"), "b").distinct(), records, percent), "last-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     member = first_copies(records).join(groups, "id", "left").select("signature", F.coalesce("component.doc_id", "id.doc_id").alias("first_id"))

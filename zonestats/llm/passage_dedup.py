@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import DEALT, Texts, by_id, deal, exchange, in_blocks, per_block, same_bucket, with_answers
+from .blocks import DEALT, Texts, by_id, deal, distinct, exchange, in_blocks, per_block, same_bucket, with_answers
 from .corpus import read_corpus_table
 
 #: A perfect difference cover: any two positions modulo PERIOD meet it at a common shift.
@@ -42,7 +42,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
 
     def send_anchors(block: int, table: pa.Table) -> pa.Table:
         texts = Texts(table["text"]).split()
-        return deal(block, np.unique(anchors(texts, texts.word_hashes())[1]), n, width=4)
+        return deal(block, distinct(anchors(texts, texts.word_hashes())[1]), n, width=4)
 
     def send_windows(block: int, table: pa.Table, shared: np.ndarray) -> pa.Table:
         table, ids = by_id(table)

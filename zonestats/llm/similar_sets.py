@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from .blocks import DEALT, Texts, by_id, deal, exchange, in_blocks, mix, per_block, times_found, with_answers
+from .blocks import DEALT, Texts, by_id, deal, distinct, exchange, in_blocks, mix, order_by, per_block, times_found, with_answers
 
 SHINGLE = 5
 
@@ -60,7 +60,7 @@ class Records:
             whole[there] += words[first[short[there]] + k] * np.uint64(2 * k + 3)
         record = np.concatenate([owner[at], short])
         keys = np.concatenate([mix(total[at]), mix(whole ^ self.n_words[short].astype(np.uint64))])
-        order = np.lexsort((keys, record))
+        order = order_by(record, keys)
         record, keys = record[order], keys[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (record[1:] != record[:-1])
@@ -136,7 +136,7 @@ def shingle_records(
         texts = Texts(table["text"], lower).split()
         owner, doc, _ = split(texts)
         sets = Records(texts, owner, len(doc))
-        return deal(block, np.unique(sets.keys[selected(sets)]), n, width=4)
+        return deal(block, distinct(sets.keys[selected(sets)]), n, width=4)
 
     def collect(block: int, table: pa.Table, shared: np.ndarray) -> pa.Table:
         table, ids = by_id(table)
@@ -156,7 +156,7 @@ def shingle_records(
         sizes = np.where(going, sets.size, 0)
 
         at = np.flatnonzero(going[sets.record])
-        at = at[np.lexsort((sets.keys[at], rank[at], sets.record[at]))]
+        at = at[order_by(sets.record[at] << 9 | rank[at], sets.keys[at])]
         record = sets.record[at]
         place = np.arange(len(at)) - (np.cumsum(sizes) - sizes)[record]
         on_list = (place <= may_differ[record]) & (rank[at] > 0)
@@ -190,9 +190,9 @@ def first_copies(records: DataFrame) -> DataFrame:
 
 
 def distinct_sets(records: DataFrame) -> DataFrame:
-    """(id, n, shingles, listed, bits) of the first record of each set that may have a link."""
-    rows = records.where("shingles IS NOT NULL").select(position().alias("own"), F.col("n_shingles").alias("n"), "shingles", "listed", "bits")
-    return rows.join(first_copies(records), F.col("own") == F.col("id")).select("id", "n", "shingles", "listed", "bits")
+    """(id, n, listed, bits) of the first record of each set that may have a link."""
+    rows = records.where("shingles IS NOT NULL").select(position().alias("own"), F.col("n_shingles").alias("n"), "listed", "bits")
+    return rows.join(first_copies(records), F.col("own") == F.col("id")).select("id", "n", "listed", "bits")
 
 
 def index_lists(sets: DataFrame) -> DataFrame:
@@ -222,11 +222,17 @@ def list_heads(lists: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets reach the Jaccard threshold, by exact intersection."""
-    side = lambda k: sets.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("shingles").alias(f"s_{k}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
-    return both.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
+def linked(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` whose sets reach the Jaccard threshold, by exact intersection.
+
+    The pairs are stored first, so Spark knows their size: only if they are too
+    many to broadcast does it shuffle the shingles of sets without a candidate.
+    """
+    members = stored(pairs, "candidate-pairs").select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    sets = records.where("shingles IS NOT NULL").select(position().alias("id"), "shingles")
+    both = members.join(sets, "id").groupBy("a", "b").agg(F.collect_list("shingles").alias("s"))
+    both = both.select("a", "b", F.size(F.array_intersect(F.col("s")[0], F.col("s")[1])).cast("long").alias("common"), F.expr("size(s[0]) + size(s[1])").alias("n"))
+    return both.where(f"100 * common >= {percent} * (n - common)").select("a", "b")
 
 
 def components(links: DataFrame, name: str = "components") -> DataFrame:
