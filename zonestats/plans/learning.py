@@ -29,6 +29,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import computed_once
 from .study import Study
 
 #: Price level assumed for a bundle a zip has no observations of: the
@@ -57,7 +58,7 @@ def zone_price_clusters(spark: SparkSession, data_dir: str, k: int = 3,
     Each zip also gets its overall level (mean food_metric over its bundles)
     and the number of bundles it has prices for.
     """
-    panel = Study(spark, data_dir).panel
+    panel = computed_once(Study(spark, data_dir).panel)
     wide, cols = zip_price_vectors(panel)
     if not cols:
         return spark.createDataFrame(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import utc_month
 from ..operators import cleaning, dedupe, income, pricing, zones
-from ..session import new_work_dir
+from ..session import computed_once, new_work_dir
 from ..sources.sinks import write_and_reload
 from .study import Study
 
@@ -181,7 +181,7 @@ def bundle_unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     exactly: the squared deviations of each part plus each part's count times
     its squared distance from the bundle mean.
     """
-    parts = _price_parts(Study(spark, data_dir))
+    parts = computed_once(_price_parts(Study(spark, data_dir)))
     keys = ["bundle", "normalized_size_units"]
     totals = parts.groupBy(*keys).agg(
         F.sum("n").alias("n_rows"),
@@ -208,7 +208,7 @@ def zone_bundle_price_dispersion(spark: SparkSession, data_dir: str) -> DataFram
     each (zip, bundle, unit); those are merged across units exactly. Units
     whose mean price is 0 have no indices and are left out.
     """
-    parts = _price_parts(Study(spark, data_dir))
+    parts = computed_once(_price_parts(Study(spark, data_dir)))
     g = ["bundle", "normalized_size_units"]
     per_unit = _merged_spread(parts, ["zipcode", *g], "n", "m", "m2").select(
         "zipcode", *g, F.col("_n").alias("n"), F.col("_mean").alias("m"), F.col("_m2").alias("m2")

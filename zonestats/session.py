@@ -46,6 +46,12 @@ def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Store a derived table in the shared folder, so that all uses of it read that copy."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Store a small derived table and mark it for broadcast if it is small enough.
 
@@ -54,7 +60,6 @@ def materialized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     ``max_rows`` rows it is broadcast, so the large side of the join is never
     shuffled; otherwise the stored table is returned for a shuffle join.
     """
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = computed_once(df)
     n = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if n <= max_rows else stored
