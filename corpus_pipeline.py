@@ -1,8 +1,11 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes (spark, docs, data_dir) and returns a table that is written
-as Parquet and read again as the next stage's documents. All but the last
-return the columns of the documents table.
+as Parquet and read again as the next stage's documents. The first stage adds
+``row_id``, a key of each row in the order of doc_id, by which the later ones
+tell rows apart: rows without a doc_id and rows that repeat one are documents
+of their own. All but the last return the columns of the documents table and
+this key.
 """
 
 from __future__ import annotations
@@ -19,37 +22,49 @@ from zonestats.llm.quality_rules import judge_quality
 from zonestats.llm.similar_sets import stored
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, distinct integers that rise with doc_id; rows without one come last.
+
+    They hold for one run of the plan only, so the result must be stored before it is used twice.
+    """
+    # the place in the input spreads equal rows over tasks
+    placed = docs.withColumn("digest", F.xxhash64("text")).withColumn("place", F.monotonically_increasing_id())
+    placed = placed.orderBy(F.col("doc_id").asc_nulls_last(), "digest", "place").drop("digest", "place")
+    return placed.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the learned quality rules reject."""
-    return judge_quality(docs, read_corpus_table(spark, data_dir, "labels")).where("kept").select("row.*")
+    """Drop documents that the learned quality rules reject, and give the others their row_id."""
+    good = judge_quality(docs, read_corpus_table(spark, data_dir, "labels")).where("kept").select("row.*")
+    return with_row_ids(stored(good, "good-documents"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that earlier lines repeat, and documents of which no word is left; n_chars follows the text."""
-    left = remove_repeated_lines(docs).where("n_lines > 0 AND text RLIKE '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
-    left = left.select("doc_id", F.col("text").alias("left")).dropDuplicates(["doc_id"])
-    rows = docs.drop("text").join(left, "doc_id")
+    left = remove_repeated_lines(docs, id_col="row_id").where("n_lines > 0 AND text RLIKE '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
+    rows = docs.drop("text").join(left.select(F.col("doc_id").alias("row_id"), F.col("text").alias("left")), "row_id")
     return rows.withColumn("text", F.col("left")).withColumn("n_chars", F.length("left").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near-duplicate documents keep the one with the smallest id."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = near_duplicate_groups(docs, id_col="row_id").where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(first, "row_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = find_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark"), id_col="row_id")
+    return docs.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document (little-endian 32-bit), kept where they decode to its exact text."""
     vocabulary = read_vocabulary()
-    decoded = decode_texts(encode_texts(docs, vocabulary), vocabulary)
-    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
-    same = decoded.withColumn("digest", F.xxhash64("text")).join(texts, ["doc_id", "digest"], "left_semi")
+    decoded = decode_texts(encode_texts(docs, vocabulary, id_col="row_id"), vocabulary)
+    decoded = decoded.select(F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("digest"), "ids")
+    texts = docs.select("row_id", "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    same = decoded.join(texts, ["row_id", "digest"])
     return same.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
