@@ -17,12 +17,16 @@ from .suffix_array import suffix_array
 #: Bytes whose smallest hash inside a string decides the shard that compares it.
 ANCHOR = 24
 
-_SEGMENTS = "bucket int, block int, segments binary, sizes binary, twice binary"
+#: Segments of one anchor that a shard compares at most, counted once per block.
+FREQUENT = 256
+
+_SEGMENTS = "bucket int, block int, segments binary, sizes binary, twice binary, strings binary"
 
 #: What a block is told: anchors whose segments are all equal, anchors whose
-#: segments must be compared, and hashes of repeated strings.
+#: segments must be compared, anchors with too many different segments for one
+#: shard, and hashes of repeated strings.
 _TOLD = "block int, kind int, keys binary"
-_EQUAL, _MIXED, _STRINGS = range(3)
+_EQUAL, _MIXED, _SPREAD, _STRINGS = range(4)
 
 
 #: Positions that are hashed together, few enough for a processor's cache.
@@ -90,6 +94,16 @@ class _Segments:
         self.inner = again[high] > again[low]
         raw = texts.data.tobytes()
         self.text = lambda k: raw[self.start[k] : self.end[k]]
+        self.length = length
+
+    def strings(self, segments: np.ndarray) -> np.ndarray:
+        """Hashes of all strings in the chosen segments, in order; one that comes more than twice is there twice."""
+        change = np.zeros(len(self.texts.data) + 1, np.int8)
+        change[self.start[segments]] += 1
+        change[self.end[segments] - self.length + 1] -= 1
+        keys = _rolling(self.texts.data, self.length)
+        keys = np.sort(keys[np.cumsum(change, dtype=np.int8)[: len(keys)] > 0])
+        return keys[np.concatenate((keys[:2] == keys[:2], keys[2:] != keys[:-2]))]
 
     def digests(self) -> np.ndarray:
         """A hash of each segment's text; the lowest bit tells whether it may repeat inside itself."""
@@ -99,8 +113,8 @@ class _Segments:
         return np.frombuffer(joined, np.uint64) & ~np.uint64(3) | self.inner.astype(np.uint64)
 
 
-def _judge_anchors(table: pa.Table) -> pa.Table:
-    """For each block its anchors that others share or that it has twice, by whether all their segments are equal."""
+def _judge_anchors(table: pa.Table, frequent: int) -> pa.Table:
+    """For each block its anchors that others share or that it has twice, by whether their segments are equal or too many."""
     parts = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
     row = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
     anchors = np.concatenate(parts)
@@ -113,12 +127,13 @@ def _judge_anchors(table: pa.Table) -> pa.Table:
     equal = np.minimum.reduceat(text, starts) == np.maximum.reduceat(text, starts)
     flags = np.bitwise_or.reduceat(digests, starts)
     repeated = (times > 1) | (flags & np.uint64(2) > 0)
-    kind = np.where(equal & repeated, _EQUAL, np.where(repeated | (flags & np.uint64(1) > 0), _MIXED, -1))
+    compared = np.where(times > frequent, _SPREAD, _MIXED)
+    kind = np.where(equal & repeated, _EQUAL, np.where(repeated | (flags & np.uint64(1) > 0), compared, -1))
     kind = np.repeat(kind, times)
     keys = anchors.astype(np.uint64) | np.uint64(table["bucket"][0].as_py() << 32)
     blocks = table["block"].to_numpy()
     out = []
-    for k in (_EQUAL, _MIXED):
+    for k in (_EQUAL, _MIXED, _SPREAD):
         at = np.flatnonzero(kind == k)
         at = at[np.argsort(row[at], kind="stable")]
         cuts = np.searchsorted(row[at], np.arange(len(parts) + 1))
@@ -127,12 +142,22 @@ def _judge_anchors(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()), strict=True)], ["block", "kind", "keys"])
 
 
+def _repeated_hashes(parts: list[bytes]) -> list[np.ndarray]:
+    """Of each block's hashes those that come twice or more in all of them."""
+    keys = [np.frombuffer(x, np.uint64) for x in parts]
+    every = np.sort(np.concatenate([*keys, np.empty(0, np.uint64)]))
+    repeated = distinct(every[1:][every[1:] == every[:-1]])
+    return [x[among(x, repeated)] for x in keys]
+
+
 def _told(table: pa.Table, kind: int) -> np.ndarray:
     """The keys of one kind that a block was told."""
     return answered(table.filter(pa.array(table["kind"].to_numpy() == kind)))
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT,
+) -> DataFrame:
     """Remove every byte of a ``length``-byte string that also starts anywhere else in the corpus.
 
     Equal strings have the same smallest anchor hash. Blocks first exchange the
@@ -140,7 +165,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
     one that equals all others with its anchor is removed whole. The rest meet
     in a shard for each anchor, which joins the distinct segments, sorts their
     suffixes by induced sorting, and marks each string that shares ``length``
-    bytes with a neighbour in this order. Texts
+    bytes with a neighbour in this order. An anchor with more than ``frequent``
+    segments, such as one in a line that many documents have in different
+    surroundings, would overload its shard: the strings around it are spread
+    over all shards by their own hashes, which find the same repeats. Texts
     are taken as UTF-8 and judged as they came; strings never cross documents.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the
@@ -157,6 +185,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
         anchors, digests = found.anchor[order], digests[order]
         new = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1])))[: len(order)])
         twice = np.diff(new, append=len(order)) > 1
+        # one more than frequent tells enough about an anchor
+        few = np.arange(len(new)) - np.searchsorted(anchors[new], anchors[new]) <= frequent
+        new, twice = new[few], twice[few]
         return deal(block, anchors[new], n, (digests[new] | twice.astype(np.uint64) << np.uint64(1)).view(np.int64), width=4)
 
     def send_segments(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
@@ -166,15 +197,39 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
             bucket = parts.setdefault(int(found.anchor[k] % np.uint64(n)), {})
             text = found.text(k)
             bucket[text] = bucket.get(text, 0) + 1
-        return pa.table({
+        segments = pa.table({
             "bucket": pa.array(list(parts), pa.int32()), "block": pa.array([block] * len(parts), pa.int32()),
             "segments": pa.array([b"".join(x) for x in parts.values()], pa.binary()),
             "sizes": pa.array([np.fromiter(map(len, x), np.int32, len(x)).tobytes() for x in parts.values()], pa.binary()),
             "twice": pa.array([(np.fromiter(x.values(), np.int64, len(x)) > 1).tobytes() for x in parts.values()], pa.binary()),
+            "strings": pa.nulls(len(parts), pa.binary()),
         })
+        spread = np.flatnonzero(same_bucket(found.anchor, _told(told, _SPREAD), n, width=4))
+        if not len(spread):
+            return segments
+        strings = deal(block, found.strings(spread), n)
+        none = pa.nulls(len(strings), pa.binary())
+        columns = [strings["bucket"], strings["block"], none, none, none, strings["keys"]]
+        return pa.concat_tables([segments, pa.table(columns, segments.column_names)])
 
     def compare(table: pa.Table) -> pa.Table:
         """Hashes of the repeated strings, for each block that has them."""
+        strings = table.filter(table["strings"].is_valid())
+        out: dict[int, list[np.ndarray]] = {}
+        for block, hit in zip(strings["block"].to_pylist(), _repeated_hashes(strings["strings"].to_pylist()), strict=True):
+            if len(hit):
+                out[block] = [hit]
+        table = table.filter(table["segments"].is_valid())
+        if len(table):
+            compare_segments(table, out)
+        return pa.table({
+            "block": pa.array(list(out), pa.int32()),
+            "kind": pa.array([_STRINGS] * len(out), pa.int32()),
+            "keys": pa.array([distinct(np.concatenate(x)).tobytes() for x in out.values()], pa.binary()),
+        })
+
+    def compare_segments(table: pa.Table, out: dict[int, list[np.ndarray]]) -> None:
+        """Add to ``out`` what a suffix array of the segments shows, for each block."""
         times: dict[bytes, int] = {}
         owners: dict[bytes, list[int]] = {}
         for block, text, sizes, twice in zip(*(table[c].to_pylist() for c in ("block", "segments", "sizes", "twice")), strict=True):
@@ -194,7 +249,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
         repeated = np.zeros(len(joined), bool)
         repeated[order[1:][same]] = True
         repeated[order[:-1][same]] = True
-        out: dict[int, list[np.ndarray]] = {}
         at = 0
         for (segment, count), size in zip(times.items(), sizes.tolist(), strict=True):
             windows = slice(at, at + size - length + 1)
@@ -204,11 +258,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
                 for block in set(owners[segment]):
                     out.setdefault(block, []).append(hit)
             at += size
-        return pa.table({
-            "block": pa.array(list(out), pa.int32()),
-            "kind": pa.array([_STRINGS] * len(out), pa.int32()),
-            "keys": pa.array([distinct(np.concatenate(x)).tobytes() for x in out.values()], pa.binary()),
-        })
 
     def remove(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         found = _Segments(table, length)
@@ -232,9 +281,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
             "kept": pa.array(kept, pa.binary()),
         })
 
-    anchors = stored(per_block(blocks, send_anchors, DEALT).groupBy("bucket").applyInArrow(_judge_anchors, _TOLD), "anchors")
+    judge = lambda table: _judge_anchors(table, frequent)
+    anchors = stored(per_block(blocks, send_anchors, DEALT).groupBy("bucket").applyInArrow(judge, _TOLD), "anchors")
     documents = blocks.groupBy("block")
-    segments = documents.cogroup(anchors.where(F.col("kind") == _MIXED).groupBy("block")).applyInArrow(send_segments, _SEGMENTS)
+    segments = documents.cogroup(anchors.where(F.col("kind") != _EQUAL).groupBy("block")).applyInArrow(send_segments, _SEGMENTS)
     told = anchors.where(F.col("kind") == _EQUAL).unionByName(segments.groupBy("bucket").applyInArrow(compare, _TOLD))
     return documents.cogroup(told.groupBy("block")).applyInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
