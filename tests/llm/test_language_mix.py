@@ -29,3 +29,13 @@ def test_mixtures_and_odd_texts(spark):
     assert [got[k].lang_pred for k in (3, 4, 5, len(texts) - 1)] == ["und"] * 4
     assert identify_languages(rows.limit(0), model).count() == 0
     assert {r.lang_pred for r in identify_languages(rows, learn_language_model(docs.limit(0))).collect()} == {"und"}
+
+
+def test_a_text_in_five_languages_names_them_all(spark):
+    """Made-up languages with letters of their own."""
+    words = {"aa": "kamo mako ", "bb": "zeff fezz ", "cc": "wurb burw ", "dd": "linh hinl ", "ee": "pyst tysp "}
+    model = learn_language_model(spark.createDataFrame([(w * 9, name) for name, w in words.items()], "text string, lang string"))
+    docs = spark.createDataFrame([(1, "".join(w * 10 for w in words.values())), (2, words["cc"] * 10)], "doc_id long, text string")
+    mixed, single = sorted(identify_languages(docs, model).collect())
+    assert sorted(mixed.languages) == list(words) and 0.15 < mixed.score < 0.25
+    assert single.languages == ["cc"]

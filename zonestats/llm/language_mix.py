@@ -16,8 +16,8 @@ from .corpus import read_corpus_table
 #: Three-byte grams are counted in this many cells; bytes of text handled at once.
 CELLS, SLICE_BYTES = 1 << 16, 1 << 21
 
-#: EM steps over all languages and within a smaller set, and the largest set that is tried.
-STEPS, SET_STEPS, MAX_LANGUAGES = 8, 4, 3
+#: EM steps over all languages and within a smaller set.
+STEPS, SET_STEPS = 8, 4
 
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -97,7 +97,7 @@ def _mixtures(likelihood: np.ndarray, first: np.ndarray, n: np.ndarray) -> tuple
     order = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     best = np.full(len(n), -np.inf)
     chosen = np.zeros_like(share)
-    for size in range(1, min(k, MAX_LANGUAGES) + 1):
+    for size in range(1, k + 1):
         part = np.where(order < size, share + 1e-6, 0).astype(np.float32)
         part = fit(part / part.sum(axis=1, keepdims=True), SET_STEPS if size > 1 else 0)
         value = score(part, size)
