@@ -156,7 +156,7 @@ def anchor_rows(blocks: DataFrame, length: int) -> DataFrame:
     anchors = stored(blocks.select("ids", "labels", "anchors", "vectors").mapInArrow(unpack, ANCHORS), "anchors")
     n = -(-anchors.count() // GROUP_ROWS)
     cuts = anchors.agg(F.percentile_approx("place", [k / n for k in range(1, n)], 100 * n)).first()[0] if n > 1 else []
-    return anchors.withColumn("team", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("place"))) if cuts else F.lit(0))
+    return anchors.withColumn("team", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("place"))) if cuts else F.when(F.col("place").isNotNull(), 0))
 
 
 def _looking(anchors: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
