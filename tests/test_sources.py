@@ -52,7 +52,7 @@ def test_subtract_rows_removes_every_copy(spark):
 
 def test_sql_over_views_binds_parameters(spark):
     df = spark.createDataFrame([("bread ", 1), ("bread", 2)], "bundle string, n int")
-    out = sql_over_views(spark, "SELECT n FROM t WHERE bundle = :b", {"t": df}, {"b": "bread "})
+    out = sql_over_views(spark, "SELECT n FROM {t} WHERE bundle = :b", {"t": df}, {"b": "bread "})
     assert [r.n for r in out.collect()] == [1]
 
 

@@ -60,10 +60,14 @@ def subtract_rows(df: DataFrame, other: DataFrame) -> DataFrame:
     """Rows of ``df`` equal to no row of ``other`` (NULLs equal), repeats kept.
 
     Every copy of a row found in ``other`` goes, unlike ``exceptAll``, and
-    repeated rows not in ``other`` all stay, unlike ``subtract``.
+    repeated rows not in ``other`` all stay, unlike ``subtract``. Rows meet by
+    a fingerprint of all columns, so only one number per row is sorted, and
+    are then compared in full. Columns are matched by name.
     """
-    cond = None
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    kept = df.select(F.struct(*columns).alias("kept"), F.xxhash64(*columns).alias("kept_key"))
+    gone = other.select(F.struct(*columns).alias("gone"), F.xxhash64(*columns).alias("gone_key"))
+    equal = F.col("kept_key") == F.col("gone_key")
     for c in df.columns:
-        e = df[c].eqNullSafe(other[c])
-        cond = e if cond is None else cond & e
-    return df.join(other, cond, "left_anti")
+        equal = equal & F.col("kept")[c].eqNullSafe(F.col("gone")[c])
+    return kept.join(gone, equal, "left_anti").select("kept.*")

@@ -27,11 +27,11 @@ from ..sources.tables import StudyTables
 class Study:
     def __init__(self, spark: SparkSession, data_dir: str,
                  observations: DataFrame | None = None, state: str = income.STUDY_STATE,
-                 zone_rule: str = "cell"):
+                 zone_rule: str = "cell", tables: StudyTables | None = None):
         if zone_rule not in ("cell", "polygon"):
             raise ValueError("zone_rule must be 'cell' or 'polygon'")
         self.spark = spark
-        self.tables = StudyTables(spark, data_dir)
+        self.tables = tables or StudyTables(spark, data_dir)
         self._observations = observations
         self.state = state
         self.zone_rule = zone_rule
