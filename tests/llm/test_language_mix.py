@@ -1,10 +1,13 @@
-import os
+import numpy as np
+import pyarrow as pa
 
 from conftest import ODD_TEXTS
 from pyspark.sql import functions as F
 
+from zonestats.llm import language_mix
+from zonestats.llm.blocks import Texts
 from zonestats.llm.corpus import read_corpus_table
-from zonestats.llm.language_mix import document_languages, identify_languages, learn_language_model
+from zonestats.llm.language_mix import CELLS, _word_likelihoods, document_languages, identify_languages, learn_language_model
 
 
 def test_held_out_accuracy(spark, mid_dir):
@@ -39,3 +42,37 @@ def test_a_text_in_five_languages_names_them_all(spark):
     mixed, single = sorted(identify_languages(docs, model).collect())
     assert sorted(mixed.languages) == list(words) and 0.15 < mixed.score < 0.25
     assert single.languages == ["cc"]
+
+
+def test_neighbouring_texts_take_no_part(spark, small_dir):
+    """A model of random probabilities shows any byte that a text shares with the next one."""
+    rng = np.random.default_rng(1)
+    model = ["aa", "bb", "cc"], np.log(rng.random((CELLS, 3))).astype(np.float32)
+    texts = [t for r in read_corpus_table(spark, small_dir, "documents").select("text").limit(60).collect() for t in (r.text or "").split(" ")[:4]]
+    rows = spark.createDataFrame(list(enumerate([*texts, *ODD_TEXTS])), "doc_id long, text string")
+    together = sorted(map(tuple, identify_languages(rows.coalesce(1), model).collect()))
+    apart = sorted(map(tuple, identify_languages(rows.repartition(150), model).collect()))
+    turned = sorted(map(tuple, identify_languages(rows.orderBy(F.desc("text")).coalesce(1), model).collect()))
+    assert together == apart == turned
+
+
+def brute_force_likelihoods(text, table):
+    data = b"\n" + text.lower().encode() + b"\n"
+    cell = lambda k: ((data[k - 1] << 16 | data[k] << 8 | data[k + 1]) * 2654435761 & 0xFFFFFFFF) >> 16
+    out, k = [], 1
+    while k < len(data):
+        n = k
+        while data[n : n + 1].strip():
+            n += 1
+        if n > k:
+            out.append(sum(table[cell(i)] for i in range(k, n)))
+        k = n + 1
+    return np.array(out)
+
+
+def test_word_likelihoods_in_slices(monkeypatch):
+    monkeypatch.setattr(language_mix, "SLICE_BYTES", 16)
+    table = np.random.default_rng(2).random((CELLS, 3)).astype(np.float32)
+    for text in ("a", "one two  three", "x" * 100 + " y " + "z" * 33, "é ß 漢字     end", "several words that fill more than one slice of bytes "):
+        texts = Texts(pa.chunked_array([[text]])).split()
+        assert np.allclose(_word_likelihoods(texts, table), brute_force_likelihoods(text, table), atol=1e-3)

@@ -23,13 +23,38 @@ UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 
 
-def _cells(texts: Texts) -> np.ndarray:
-    """The cell of the three bytes that start at each position."""
-    data = texts.data.astype(np.uint32)
-    code = data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]
+def _cells(texts: Texts, start: int, end: int) -> np.ndarray:
+    """The cell of each byte from ``start`` to ``end``, with the byte before and after it.
+
+    A line feed ends every text, and one stands for what precedes the first,
+    so the bytes of a text have the same cells whatever texts lie next to it.
+    """
+    before, after = texts.data[max(start - 1, 0) : end - 1], texts.data[start + 1 : end + 1]
+    code = texts.data[start:end].astype(np.uint32) << np.uint32(8)
+    code |= (np.concatenate(([10], before)) if start == 0 else before).astype(np.uint32) << np.uint32(16)
+    code |= after
     return (code * np.uint32(2654435761)) >> np.uint32(16)
 
 
+def _word_likelihoods(texts: Texts, table: np.ndarray) -> np.ndarray:
+    """The summed log-probabilities of each word's bytes in every language, from a bounded number of bytes at a time."""
+    starts, ends, out, at = texts.starts, texts.ends, np.empty((len(texts.starts), table.shape[1]), np.float32), 0
+    while at < len(starts):
+        low = starts[at]
+        to = int(np.searchsorted(ends, low + SLICE_BYTES, "right"))
+        if to == at:  # a single word longer than a slice
+            out[at] = sum(table[_cells(texts, k, min(k + SLICE_BYTES, ends[at]))].sum(axis=0) for k in range(low, ends[at], SLICE_BYTES))
+            at += 1
+            continue
+        per_byte = table[_cells(texts, low, ends[to - 1] + 1 if ends[to - 1] + 1 < len(texts.data) else ends[to - 1])]
+        borders = np.stack((starts[at:to], ends[at:to]), axis=1).ravel() - low
+        if borders[-1] == len(per_byte):
+            borders = borders[:-1]
+        out[at:to] = np.add.reduceat(per_byte, borders, axis=0)[::2]
+        at = to
+    return out
+
+
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about SLICE_BYTES of text."""
     for batch in batches:
@@ -54,9 +79,13 @@ def learn_language_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             names = np.array(batch["lang"].to_pylist(), object)
             for name in set(names):
                 texts = Texts(pa.chunked_array([batch["text"].filter(pa.array(names == name))]), lower=True)
-                if len(texts.data) > 2:
+                if texts.lengths.any():
                     total = totals.setdefault(name, np.zeros(CELLS, np.int64))
-                    total += np.bincount(_cells(texts), minlength=CELLS)
+                    ends = texts.offsets[1:] - 1
+                    for at in range(0, len(texts.data) - 1, SLICE_BYTES):
+                        to = min(at + SLICE_BYTES, len(texts.data) - 1)
+                        inside = np.delete(_cells(texts, at, to), ends[(ends >= at) & (ends < to)] - at)
+                        total += np.bincount(inside, minlength=CELLS)
         for name, total in totals.items():
             at = np.flatnonzero(total)
             yield pa.record_batch({"lang": pa.array([name] * len(at), pa.string()), "cell": pa.array(at, pa.int32()), "n": pa.array(total[at])})
@@ -112,7 +141,9 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_
     Each word has a likelihood in every language, from its three-byte grams.
     Expectation-maximisation estimates the proportions of the languages in the
     text; the set of languages is the one with the highest likelihood less a
-    penalty per language that grows with the logarithm of the word count.
+    penalty per language that grows with the logarithm of the word count. The
+    result of a text doesn't depend on the texts next to it. A very long text
+    takes about 20 times its size in memory.
 
     Returns doc_id, lang_pred (the language with the largest share), score
     (that share) and languages (the chosen set, largest share first), one row
@@ -128,10 +159,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_
             known = np.flatnonzero(has_letter & (texts.n_words > 0)) if names else np.empty(0, int)
             found: list[tuple[str, float, list[str]]] = [(UNKNOWN, 0.0, [])] * texts.n_docs
             if len(known):
-                # a word owns the grams from the byte before it to its last byte
-                per_byte = table[_cells(texts)]
-                starts = np.minimum(np.maximum(texts.starts - 1, 0), len(per_byte) - 1)
-                words = np.add.reduceat(per_byte, starts, axis=0)
+                words = _word_likelihoods(texts, table)
                 inside = np.isin(texts.doc, known)
                 n = texts.n_words[known]
                 share, chosen = _mixtures(words[inside], np.cumsum(n) - n, n)
