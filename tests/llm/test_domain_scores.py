@@ -2,10 +2,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from conftest import ODD_TEXTS
 
-from zonestats.llm.domain_scores import SHARED_WEIGHT, score_domain
+from zonestats.llm.domain_scores import SHARED_WEIGHT, _packed, _unpacked, score_domain
 
 
 def test_matches_direct_counts_and_ranks_the_target_lower(spark):
@@ -37,3 +38,8 @@ def test_matches_direct_counts_and_ranks_the_target_lower(spark):
     held = [k for k in range(80, 120)]
     assert max(got[k].difference for k in held if k % 2) < min(got[k].difference for k in held if not k % 2)
     assert score_domain(docs.limit(0), docs.select("doc_id")).count() == 0
+
+
+def test_totals_beyond_32_bits():
+    for counts in ([], [0, 3, 3], [1, 1 << 32, 5_000_000_000_000]):
+        assert _unpacked(_packed(np.array(counts, float)), len(counts)).tolist() == counts

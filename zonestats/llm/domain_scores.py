@@ -20,12 +20,14 @@ _TOTALS = "bucket int, block int, everywhere binary, target binary"
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    """Counts as compressed 32-bit integers; most are small and alike."""
-    return pa.compress(counts.astype(np.uint32).tobytes(), codec="zstd", asbytes=True)
+    """Compressed counts, after their width in bytes: 4, or 8 where a count needs it. Most are small and alike."""
+    kind = np.dtype(np.uint64 if counts.max(initial=0) >= 1 << 32 else np.uint32)
+    return bytes([kind.itemsize]) + pa.compress(counts.astype(kind).tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(packed: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 4 * int(size), codec="zstd", asbytes=True), np.uint32)
+    kind = np.dtype(f"u{packed[0]}")
+    return np.frombuffer(pa.decompress(packed[1:], kind.itemsize * int(size), codec="zstd", asbytes=True), kind)
 
 
 class _Grams:
