@@ -5,7 +5,7 @@ import pytest
 from conftest import ODD_TEXTS
 from tokenizers import Tokenizer
 
-from zonestats.llm.bpe import BpeTokenizer, decode_texts, encode_texts, read_vocabulary
+from zonestats.llm.bpe import BpeDecoder, BpeTokenizer, decode_texts, encode_texts, read_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -18,14 +18,14 @@ def ids_of(packed):
 
 
 def test_pieces_match_the_library(library):
-    tokenizer, rng = BpeTokenizer(read_vocabulary()), random.Random(3)
+    tokenizer, decoder, rng = BpeTokenizer(read_vocabulary()), BpeDecoder(read_vocabulary()), random.Random(3)
     letters = ["aeinorst", "abcdefghijklmnopqrstuvwxyz", " \n\t.,!?-=0123456789'", "éüßñ漢字🙂​ ", "aA", "-=_*"]
     texts = ["".join(rng.choices(rng.choice(letters) + rng.choice(letters), k=rng.randint(1, 80))) for _ in range(6000)]
     texts += ["a" * 3000, " " * 500 + "x", "don't we'll I'M <|endoftext|> x<|endoftext|><|endoftext|>", "<|endoftext|"]
     for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
         packed = tokenizer.encode(text)
         assert ids_of(packed) == want.ids, text
-        assert tokenizer.decode(packed) == library.decode(want.ids, skip_special_tokens=False) == text
+        assert decoder.decode(packed) == library.decode(want.ids, skip_special_tokens=False) == text
 
 
 def test_frames(spark, library, copied_texts):

@@ -57,21 +57,53 @@ class _Pieces(dict):
         return ids
 
 
+def _spell(token: str, letters: dict[str, int] = _letters()) -> bytes:
+    return bytes(letters[c] for c in token)
+
+
+def _tokens(spec: dict) -> list[bytes]:
+    """The bytes of every token, by id."""
+    vocabulary, special = spec["model"]["vocab"], {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
+    tokens = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)
+    for token, i in vocabulary.items():
+        tokens[i] = _spell(token)
+    for token, i in special.items():
+        tokens[i] = token.encode()
+    return tokens
+
+
+class BpeDecoder:
+    """The bytes of all tokens in one array, with the offset and size of each."""
+
+    def __init__(self, definition: str):
+        tokens = _tokens(json.loads(definition))
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.offsets = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, packed: bytes) -> str:
+        """The text of packed token ids, copied from the vocabulary's bytes by an offset table."""
+        out = []
+        for at in range(0, len(packed), 4 * DECODED_TOKENS):
+            ids = np.frombuffer(packed[at : at + 4 * DECODED_TOKENS], "<u4")
+            sizes = self.sizes[ids]
+            shift = self.offsets[ids] - (np.cumsum(sizes) - sizes)
+            out.append(self.bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
+        return b"".join(out).decode("utf-8", "replace")
+
+
 class BpeTokenizer:
     """A byte-level BPE vocabulary, read from the text of its JSON file."""
 
     def __init__(self, definition: str):
-        spec, letters = json.loads(definition), _letters()
-        spell = lambda token: bytes(letters[c] for c in token)
-        self.ids = {spell(token): i for token, i in spec["model"]["vocab"].items()}
+        spec = json.loads(definition)
+        self.ids = {_spell(token): i for token, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
-        self.tokens = [b""] * (max([*self.ids.values(), *self.special.values()]) + 1)
-        for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.special.items())]:
-            self.tokens[i] = token
+        self.tokens = _tokens(spec)
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         for pair in spec["model"]["merges"]:
-            a, b = map(spell, pair.split(" ") if isinstance(pair, str) else pair)
+            a, b = map(_spell, pair.split(" ") if isinstance(pair, str) else pair)
             both = self.ids[a], self.ids[b]
             self.rank[both] = len(self.rank)
             self.parts.setdefault(self.ids[a + b], both)
@@ -93,9 +125,11 @@ class BpeTokenizer:
         self.split = regex.compile(PIECES)
         names = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile(f"({'|'.join(map(regex.escape, names))})") if names else None
-        self.sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
-        self.offsets = np.cumsum(self.sizes) - self.sizes
-        self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
+
+    def forget(self) -> None:
+        """Give back what encoding has filled: pieces and compatible pairs."""
+        self.pieces.clear()
+        self.compatible.clear()
 
     def _apart(self, left: int, right: int, limit: int) -> bool:
         """Whether no merge before ``limit`` joins bytes across the border of two tokens.
@@ -163,22 +197,17 @@ class BpeTokenizer:
         parts = self.split_special.split(text)
         return b"".join(np.array([self.special[x]], "<u4").tobytes() if k % 2 else self._plain(x) for k, x in enumerate(parts))
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed token ids, copied from the vocabulary's bytes by an offset table."""
-        out = []
-        for at in range(0, len(packed), 4 * DECODED_TOKENS):
-            ids = np.frombuffer(packed[at : at + 4 * DECODED_TOKENS], "<u4")
-            sizes = self.sizes[ids]
-            shift = self.offsets[ids] - (np.cumsum(sizes) - sizes)
-            out.append(self.bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
-        return b"".join(out).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> BpeTokenizer:
     return BpeTokenizer(definition)
 
 
+@lru_cache(maxsize=2)
+def _decoder(definition: str) -> BpeDecoder:
+    return BpeDecoder(definition)
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The text of a vocabulary file; by default byte_bpe_50k.json in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -202,9 +231,12 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
-        for batch in _slices(batches):
-            ids = [tokenizer.encode(x or "") for x in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        try:
+            for batch in _slices(batches):
+                ids = [tokenizer.encode(x or "") for x in batch["text"].to_pylist()]
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        finally:  # the worker lives on and may do other work next
+            tokenizer.forget()
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return docs.mapInArrow(encode, "doc_id long, ids binary")
@@ -214,9 +246,9 @@ def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
     """Add to rows of :func:`encode_texts` the ``text`` that their ids spell; null ids give an empty text."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        decoder = _decoder(definition)
         for batch in _slices(batches):
-            texts = [tokenizer.decode(x or b"") for x in batch["ids"].to_pylist()]
+            texts = [decoder.decode(x or b"") for x in batch["ids"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
