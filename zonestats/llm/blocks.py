@@ -163,14 +163,14 @@ def by_id(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
 def in_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, int]:
     """Documents as (block, doc_id, text), and the number of blocks.
 
-    Rows with the same id share a block. The number of blocks follows the
+    Rows with the same id share a block; rows without one are dealt by their text. The number of blocks follows the
     bytes of text, so each block fits in a worker's memory at any size.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     per_block = min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, size // 256))
     n = max(MIN_BLOCKS, -(-size // per_block))
-    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), "doc_id", "text"), n
+    return docs.select(F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(n)).cast("int").alias("block"), "doc_id", "text"), n
 
 
 def deal(block: int, keys: np.ndarray, n_buckets: int, firsts: np.ndarray | None = None, width: int = 8) -> pa.Table:

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ..session import new_work_dir
 from .blocks import DEALT, Texts, by_id, deal, distinct, exchange, in_blocks, mix, order_by, per_block, times_found, with_answers
@@ -33,7 +34,7 @@ SHINGLE = 5
 _UNCOUNTED = 256
 
 RECORDS = (
-    "doc_id long, part int, n_words long, n_shingles long, signature long, shingles array<long>, "
+    "doc_id long, digest long, part int, n_words long, n_shingles long, signature long, shingles array<long>, "
     "listed array<struct<shingle: long, after: int>>, bits array<long>"
 )
 
@@ -42,20 +43,20 @@ BITMAP = 4
 
 
 class Records:
-    """Shingle sets of the records of one block; ``owner`` gives each word's record, in order."""
+    """Sets of the records of one block: their runs of ``length`` words. ``owner`` gives each word's record, in order."""
 
-    def __init__(self, texts: Texts, owner: np.ndarray, n_records: int):
+    def __init__(self, texts: Texts, owner: np.ndarray, n_records: int, length: int = SHINGLE):
         words = texts.word_hashes()
         self.n_words = np.bincount(owner, minlength=n_records)
         first = np.cumsum(self.n_words) - self.n_words
-        size = max(0, len(words) - SHINGLE + 1)
+        size = max(0, len(words) - length + 1)
         total = np.zeros(size, np.uint64)
-        for k in range(SHINGLE):
+        for k in range(length):
             total += words[k : k + size] * np.uint64(2 * k + 3)
-        at = np.flatnonzero(owner[:size] == owner[SHINGLE - 1 : SHINGLE - 1 + size])
-        short = np.flatnonzero((self.n_words > 0) & (self.n_words < SHINGLE))
+        at = np.flatnonzero(owner[:size] == owner[length - 1 : length - 1 + size])
+        short = np.flatnonzero((self.n_words > 0) & (self.n_words < length))
         whole = np.zeros(len(short), np.uint64)
-        for k in range(SHINGLE - 1):
+        for k in range(length - 1):
             there = k < self.n_words[short]
             whole[there] += words[first[short[there]] + k] * np.uint64(2 * k + 3)
         record = np.concatenate([owner[at], short])
@@ -113,7 +114,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def shingle_records(
     docs: DataFrame, split: Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]], percent: int,
-    lower: bool = True, id_col: str = "doc_id", text_col: str = "text",
+    lower: bool = True, id_col: str = "doc_id", text_col: str = "text", length: int = SHINGLE,
 ) -> DataFrame:
     """All records with their size and signature; shingles only where a link with another set is possible.
 
@@ -124,25 +125,26 @@ def shingle_records(
     out. ``after`` counts the set's shingles from the listed one on.
 
     Equal sets have equal signatures. Rows without an id get the largest
-    integer as doc_id, so they come after all others.
+    integer as doc_id, so they come after all others. ``digest`` is the XXH64
+    hash of a row's whole text, which tells rows of the same id apart.
     """
     blocks, n = in_blocks(docs, id_col, text_col)
 
     def selected(sets: Records) -> np.ndarray:
-        """Shingles that take part in the exchange, the same ones in any two sets."""
-        return sets.is_first[sets.record] & (sets.keys >> np.uint64(63) == 0)
+        """What takes part in the exchange, the same in any two sets: every word, but only every second longer run."""
+        return sets.is_first[sets.record] & ((length == 1) | (sets.keys >> np.uint64(63) == 0))
 
     def send(block: int, table: pa.Table) -> pa.Table:
         texts = Texts(table["text"], lower).split()
         owner, doc, _ = split(texts)
-        sets = Records(texts, owner, len(doc))
+        sets = Records(texts, owner, len(doc), length)
         return deal(block, distinct(sets.keys[selected(sets)]), n, width=4)
 
     def collect(block: int, table: pa.Table, shared: np.ndarray) -> pa.Table:
         table, ids = by_id(table)
         texts = Texts(table["text"], lower).split()
         owner, doc, part = split(texts)
-        sets = Records(texts, owner, len(doc))
+        sets = Records(texts, owner, len(doc), length)
         at = np.flatnonzero(selected(sets))
         keys, group, count = np.unique(sets.keys[at], return_inverse=True, return_counts=True)
         times = times_found(keys, shared, n)
@@ -165,8 +167,9 @@ def shingle_records(
         listed = pa.StructArray.from_arrays(
             [pa.array(sets.keys[at[on_list]].view(np.int64)), pa.array(after.astype(np.int32))], ["shingle", "after"])
         bits = pa.array(sets.bitmaps(np.flatnonzero(going)).ravel().view(np.int64))
+        digest = np.fromiter((xxh64_intdigest((x or "").encode(), 42) for x in table["text"].to_pylist()), np.uint64, texts.n_docs)
         return pa.table({
-            "doc_id": pa.array(ids[doc]), "part": pa.array(part.astype(np.int32)),
+            "doc_id": pa.array(ids[doc]), "digest": pa.array(digest.view(np.int64)[doc]), "part": pa.array(part.astype(np.int32)),
             "n_words": pa.array(sets.n_words.astype(np.int64)), "n_shingles": pa.array(sets.size.astype(np.int64)),
             "signature": pa.array(sets.signature.view(np.int64)),
             "shingles": pa.ListArray.from_arrays(
@@ -181,7 +184,7 @@ def shingle_records(
 
 def position() -> Column:
     """Records in the order of documents and parts; also their key."""
-    return F.struct("doc_id", "part", "signature")
+    return F.struct("doc_id", "digest", "part", "signature")
 
 
 def first_copies(records: DataFrame) -> DataFrame:
