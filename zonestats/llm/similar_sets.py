@@ -112,9 +112,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def record_table(
+    table: pa.Table, ids: np.ndarray, sets: Records, doc: np.ndarray, part: np.ndarray, going: np.ndarray,
+    record: np.ndarray, keys: np.ndarray, after: np.ndarray,
+) -> pa.Table:
+    """RECORDS rows of a block; ``record``, ``keys`` and ``after`` hold the index lists that each record is on, in order of records."""
+    digest = np.fromiter((xxh64_intdigest((x or "").encode(), 42) for x in table["text"].to_pylist()), np.uint64, table.num_rows)
+    sizes = np.where(going, sets.size, 0)
+    ends = lambda counts: pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
+    listed = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(after.astype(np.int32))], ["shingle", "after"])
+    return pa.table({
+        "doc_id": pa.array(ids[doc]), "digest": pa.array(digest.view(np.int64)[doc]), "part": pa.array(part.astype(np.int32)),
+        "n_words": pa.array(sets.n_words.astype(np.int64)), "n_shingles": pa.array(sets.size.astype(np.int64)),
+        "signature": pa.array(sets.signature.view(np.int64)),
+        "shingles": pa.ListArray.from_arrays(ends(sizes), pa.array(sets.keys[going[sets.record]].view(np.int64)), mask=pa.array(~going)),
+        "listed": pa.ListArray.from_arrays(ends(np.bincount(record, minlength=len(doc))), listed),
+        "bits": pa.ListArray.from_arrays(ends(going * BITMAP), pa.array(sets.bitmaps(np.flatnonzero(going)).ravel().view(np.int64))),
+    })
+
+
 def shingle_records(
     docs: DataFrame, split: Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]], percent: int,
-    lower: bool = True, id_col: str = "doc_id", text_col: str = "text", length: int = SHINGLE,
+    lower: bool = True, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """All records with their size and signature; shingles only where a link with another set is possible.
 
@@ -131,20 +150,20 @@ def shingle_records(
     blocks, n = in_blocks(docs, id_col, text_col)
 
     def selected(sets: Records) -> np.ndarray:
-        """What takes part in the exchange, the same in any two sets: every word, but only every second longer run."""
-        return sets.is_first[sets.record] & ((length == 1) | (sets.keys >> np.uint64(63) == 0))
+        """Shingles that take part in the exchange, the same ones in any two sets."""
+        return sets.is_first[sets.record] & (sets.keys >> np.uint64(63) == 0)
 
     def send(block: int, table: pa.Table) -> pa.Table:
         texts = Texts(table["text"], lower).split()
         owner, doc, _ = split(texts)
-        sets = Records(texts, owner, len(doc), length)
+        sets = Records(texts, owner, len(doc))
         return deal(block, distinct(sets.keys[selected(sets)]), n, width=4)
 
     def collect(block: int, table: pa.Table, shared: np.ndarray) -> pa.Table:
         table, ids = by_id(table)
         texts = Texts(table["text"], lower).split()
         owner, doc, part = split(texts)
-        sets = Records(texts, owner, len(doc), length)
+        sets = Records(texts, owner, len(doc))
         at = np.flatnonzero(selected(sets))
         keys, group, count = np.unique(sets.keys[at], return_inverse=True, return_counts=True)
         times = times_found(keys, shared, n)
@@ -162,22 +181,7 @@ def shingle_records(
         record = sets.record[at]
         place = np.arange(len(at)) - (np.cumsum(sizes) - sizes)[record]
         on_list = (place <= may_differ[record]) & (rank[at] > 0)
-        after = (sets.size[record] - place)[on_list]
-        n_listed = np.bincount(record[on_list], minlength=len(doc))
-        listed = pa.StructArray.from_arrays(
-            [pa.array(sets.keys[at[on_list]].view(np.int64)), pa.array(after.astype(np.int32))], ["shingle", "after"])
-        bits = pa.array(sets.bitmaps(np.flatnonzero(going)).ravel().view(np.int64))
-        digest = np.fromiter((xxh64_intdigest((x or "").encode(), 42) for x in table["text"].to_pylist()), np.uint64, texts.n_docs)
-        return pa.table({
-            "doc_id": pa.array(ids[doc]), "digest": pa.array(digest.view(np.int64)[doc]), "part": pa.array(part.astype(np.int32)),
-            "n_words": pa.array(sets.n_words.astype(np.int64)), "n_shingles": pa.array(sets.size.astype(np.int64)),
-            "signature": pa.array(sets.signature.view(np.int64)),
-            "shingles": pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
-                pa.array(sets.keys[going[sets.record]].view(np.int64)), mask=pa.array(~going)),
-            "listed": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n_listed))).astype(np.int32)), listed),
-            "bits": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(going) * BITMAP)).astype(np.int32)), bits),
-        })
+        return record_table(table, ids, sets, doc, part, going, record[on_list], sets.keys[at[on_list]], (sets.size[record] - place)[on_list])
 
     return with_answers(blocks, exchange(per_block(blocks, send, DEALT), width=4, counted=True), collect, RECORDS)
 
