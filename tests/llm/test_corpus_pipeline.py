@@ -1,6 +1,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from zonestats.llm.bpe import decode_texts, read_vocabulary
 from zonestats.llm.corpus import read_corpus_table
 
@@ -27,3 +29,15 @@ def test_rows_without_an_id_or_with_the_same_are_documents_of_their_own(spark, m
         docs = corpus_pipeline.stored(stage(spark, docs, mid_dir), name.replace(" ", "-"))
     found = Counter((r.doc_id, r.text) for r in decode_texts(docs, read_vocabulary()).collect())
     assert found == Counter(rows[:5])
+
+
+def test_extra_columns_and_empty_tables(spark, mid_dir):
+    """Columns with names that the stages could use themselves come through all but the last stage."""
+    docs = read_corpus_table(spark, mid_dir, "documents").limit(40)
+    extra = {name: F.lit(k) for k, name in enumerate(("left", "digest", "place", "row", "own_id", "kept", "n_words"))}
+    for rows in (docs.withColumns(extra), docs.withColumns(extra).limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            rows = corpus_pipeline.stored(stage(spark, rows, mid_dir), name.replace(" ", "-"))
+            assert rows.columns == [*docs.columns, *extra, "row_id"]
+            assert all(tuple(r) == tuple(range(len(extra))) for r in rows.select(*extra).collect())
+    assert corpus_pipeline.STAGES[-1][1](spark, rows, mid_dir).count() == 0
