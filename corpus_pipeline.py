@@ -26,11 +26,12 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     """Add ``row_id``, distinct integers that rise with doc_id; rows without one come last.
 
     They hold for one run of the plan only, so the result must be stored before it is used twice.
+    An input column of this name is replaced; all others stay, whatever their names.
     """
     # the place in the input spreads equal rows over tasks
-    placed = docs.withColumn("digest", F.xxhash64("text")).withColumn("place", F.monotonically_increasing_id())
-    placed = placed.orderBy(F.col("doc_id").asc_nulls_last(), "digest", "place").drop("digest", "place")
-    return placed.withColumn("row_id", F.monotonically_increasing_id())
+    placed = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+    placed = placed.orderBy(F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"), "place")
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "row_id"), F.monotonically_increasing_id().alias("row_id"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,10 +41,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that earlier lines repeat, and documents of which no word is left; n_chars follows the text."""
-    left = remove_repeated_lines(docs, id_col="row_id").where("n_lines > 0 AND text RLIKE '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
-    rows = docs.drop("text").join(left.select(F.col("doc_id").alias("row_id"), F.col("text").alias("left")), "row_id")
-    return rows.withColumn("text", F.col("left")).withColumn("n_chars", F.length("left").cast("long")).select(docs.columns)
+    """Drop lines that earlier lines repeat, by runs of five words, and documents of which no word is left.
+
+    n_chars follows the text.
+    """
+    left = remove_repeated_lines(docs, id_col="row_id", runs=True).where("n_lines > 0 AND text RLIKE '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
+    left = left.select(F.col("doc_id").alias("left_id"), F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("left_text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("row_id").alias("own_id")).join(left, F.col("own_id") == F.col("left_id"))
+    return rows.select(*(F.col("left_text" if c in ("text", "n_chars") else "row")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
