@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from zonestats.plans import analysis, core, maps, reports
+from zonestats.plans import analysis, comparisons, core, maps, reports
 from zonestats.plans import plain_sql as sql
 
 CASES = [
@@ -63,6 +63,11 @@ CASES = [
     (reports.store_price_level, sql.STORE_PRICE_LEVEL_SQL),
     (reports.approx_top_products, sql.HEAVY_HITTERS_SQL),
     (analysis.bundle_correlation_by_community, sql.COMMUNITY_CORRELATION_SQL),
+    (comparisons.zone_price_level_by_store_type, sql.STORE_TYPE_LEVEL_SQL),
+    (comparisons.bundle_price_inflation, sql.PRICE_INFLATION_SQL),
+    (comparisons.like_product_income_elasticity, sql.INCOME_ELASTICITY_SQL),
+    (comparisons.bundle_price_spatial_autocorrelation, sql.SPATIAL_AUTOCORRELATION_SQL),
+    (maps.study_map_export, sql.STUDY_MAP_SQL),
 ]
 
 

@@ -38,6 +38,39 @@ def zone_value_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("stem", "polygon_id", "zipcode", "value", "shade")
 
 
+MAP_SCHEMA = (
+    "type string, geometry struct<type: string, coordinates: array<array<array<double>>>>, properties struct<stem: string, "
+    "polygon_id: string, zipcode: string, weighted_agi: double, price_levels: array<struct<bundle: string, food_metric: double>>>"
+)
+
+
+def study_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's map as GeoJSON, one Feature per line, written and read back.
+
+    Every polygon carries its rings (the outer one first), its zip's weighted
+    income, and the zip's price level for each bundle of the study; 0.0 stands
+    for missing values.
+    """
+    s = Study(spark, data_dir)
+    work = new_work_dir(spark, "study_map")
+    levels = sinks.write_and_reload(spark, s.zone_level().select("zipcode", "bundle", "food_metric"), os.path.join(work, "levels"))
+    bundles = levels.agg(F.array_sort(F.collect_set("bundle"))).scalar()
+    of_zip = levels.groupBy("zipcode").agg(F.map_from_entries(F.collect_list(F.struct("bundle", "food_metric"))).alias("levels"))
+    rows = _polygons(s).join(s.weighted_income.select("zipcode", "weighted_agi"), "zipcode", "left").join(of_zip, "zipcode", "left")
+    rings = F.concat(F.array("outer"), "holes")
+    price_levels = F.transform("bundles", lambda b: F.struct(b.alias("bundle"), F.coalesce(F.try_element_at("levels", b), F.lit(0.0)).alias("food_metric")))
+    features = rows.withColumn("bundles", bundles).select(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Polygon").alias("type"), F.transform(rings, lambda r: F.transform(r, lambda p: F.array(p["lon"], p["lat"]))).alias("coordinates")).alias("geometry"),
+        F.struct("stem", "polygon_id", "zipcode", F.coalesce("weighted_agi", F.lit(0.0)).alias("weighted_agi"), price_levels.alias("price_levels")).alias("properties"))
+    path = os.path.join(work, "zips.geojsonl")
+    features.write.option("ignoreNullFields", "false").json(path)
+    point = lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat"))
+    return spark.read.schema(MAP_SCHEMA).json(path).select(
+        "properties.stem", "properties.polygon_id", "properties.zipcode",
+        F.transform("geometry.coordinates", lambda r: F.transform(r, point)).alias("rings"), "properties.weighted_agi", "properties.price_levels")
+
+
 def zone_income_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polygon with its zip's weighted income and the income relative to the highest."""
     s = Study(spark, data_dir)

@@ -658,3 +658,76 @@ cp AS (SELECT p.*, c.community FROM panel p JOIN communities c USING (zipcode))
 SELECT community, bundle, regr_count(food_metric, weighted_agi) AS n_zones,
        {_pearson('weighted_agi', 'food_metric')} AS r
 FROM cp GROUP BY community, bundle"""
+
+STORE_TYPE_LEVEL_SQL = _with(*_IDX) + r"""
+, named AS (
+  SELECT *, CASE WHEN trim(regexp_replace(coalesce(place_name, ''), '\s+', ' ', 'g')) = '' THEN 'unknown'
+    ELSE coalesce(nullif(regexp_extract(' ' || regexp_replace(lower(place_name), '\s+', ' ', 'g') || ' ',
+      '^.*[^\p{L}\p{N}](market|grocery|foods|mart|superstore|farm stand|deli|carniceria|co-op)[^\p{L}\p{N}]', 1), ''), 'other') END AS store_type
+  FROM indexed
+),
+counted AS (
+  SELECT zipcode, bundle, store_type, count(*) AS n_rows, avg(price_index) AS food_metric
+  FROM named GROUP BY zipcode, bundle, store_type
+)
+SELECT zipcode, bundle, store_type, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY zipcode, bundle) AS row_share, food_metric
+FROM counted"""
+
+PRICE_INFLATION_SQL = _with(*_IDX) + f"""
+, items AS (
+  SELECT bundle, {_MONTH.format(c='observed_at')} AS month, spec_uuid, normalized_size_units, avg(ln(price)) AS lp
+  FROM indexed WHERE price > 0 GROUP BY ALL
+),
+months AS (
+  SELECT a.bundle, a.month, count(*) AS n_items, count(b.lp) AS n_matched, avg(a.lp - b.lp) AS change
+  FROM items a LEFT JOIN items b ON a.bundle = b.bundle AND a.spec_uuid = b.spec_uuid
+   AND a.normalized_size_units = b.normalized_size_units AND b.month = a.month - INTERVAL 1 MONTH
+  GROUP BY ALL
+)
+SELECT bundle, month, n_items, n_matched, exp(change) AS price_ratio,
+  CASE WHEN count(*) FILTER (WHERE change IS NULL) OVER w = 1 THEN 100 * exp(coalesce(sum(change) OVER w, 0)) END AS index_level
+FROM months WINDOW w AS (PARTITION BY bundle ORDER BY month)"""
+
+INCOME_ELASTICITY_SQL = _with(*_ALL) + f"""
+, data AS (
+  SELECT bundle, zipcode, spec_uuid, normalized_size_units, {_MONTH.format(c='observed_at')} AS month, ln(weighted_agi) AS x, ln(price) AS y
+  FROM indexed JOIN weighted USING (zipcode) WHERE price > 0 AND weighted_agi > 0
+),
+centred AS (
+  SELECT bundle, zipcode, CASE WHEN max(x) OVER g > min(x) OVER g THEN x - avg(x) OVER g ELSE 0 END AS x, y - avg(y) OVER g AS y
+  FROM data WINDOW g AS (PARTITION BY bundle, spec_uuid, normalized_size_units, month)
+),
+slopes AS (SELECT bundle, count(*) AS n_rows, sum(x * y) / nullif(sum(x * x), 0) AS b, sum(x * x) AS xx FROM centred GROUP BY bundle),
+zips AS (SELECT bundle, zipcode, sum(x * (y - b * x)) AS s FROM centred JOIN slopes USING (bundle) GROUP BY ALL)
+SELECT bundle, any_value(n_rows) AS n_rows, count(*) AS n_zones,
+  CASE WHEN abs(any_value(b)) < 1e-9 THEN 0 ELSE any_value(b) END AS elasticity,
+  CASE WHEN sqrt(sum(s * s)) / any_value(xx) < 1e-9 THEN 0 ELSE sqrt(sum(s * s)) / nullif(any_value(xx), 0) END AS std_error
+FROM zips JOIN slopes USING (bundle) GROUP BY bundle"""
+
+SPATIAL_AUTOCORRELATION_SQL = _with(*_IDX) + """
+, pairs AS (
+  SELECT a.zipcode, b.zipcode AS other FROM zone_centroids a JOIN zone_centroids b ON a.zipcode <> b.zipcode
+   AND 6371 * acos(least(1, sin(radians(a.latitude)) * sin(radians(b.latitude))
+     + cos(radians(a.latitude)) * cos(radians(b.latitude)) * cos(radians(a.longitude - b.longitude)))) <= 5
+),
+d AS (SELECT bundle, zipcode, food_metric - avg(food_metric) OVER (PARTITION BY bundle) AS d FROM level WHERE food_metric IS NOT NULL),
+z AS (
+  SELECT d.bundle, d.zipcode, any_value(d.d) AS d, count(e.d) AS k, coalesce(sum(e.d), 0) AS s
+  FROM d LEFT JOIN pairs p ON p.zipcode = d.zipcode LEFT JOIN d e ON e.zipcode = p.other AND e.bundle = d.bundle GROUP BY ALL
+),
+m AS (
+  SELECT bundle, count(*) AS n, sum(k)::DOUBLE AS w, sum(k * k)::DOUBLE AS kk, sum(d * s) AS ds, sum(d * d) AS dd
+  FROM z GROUP BY bundle
+),
+i AS (SELECT *, CASE WHEN dd > 1e-18 THEN n / nullif(w, 0) * ds / dd END AS moran FROM m)
+SELECT bundle, n AS n_zones, CAST(w / 2 AS BIGINT) AS n_pairs, moran AS moran_i,
+  CASE WHEN w < n * (n - 1) AND w > 0 THEN (moran + 1.0 / (n - 1))
+    / sqrt((2.0 * n * n * w - 4.0 * n * kk + 3 * w * w) / (w * w * (n * n - 1.0)) - 1.0 / ((n - 1.0) * (n - 1.0))) END AS z_score
+FROM i"""
+
+STUDY_MAP_SQL = _with(*_ALL, _POLYGONS) + """
+, bundles AS (SELECT DISTINCT bundle FROM level)
+SELECT p.stem, p.polygon_id, p.zipcode, list_concat([p.outer_ring], p.holes) AS rings, coalesce(w.weighted_agi, 0) AS weighted_agi,
+  (SELECT list({'bundle': b.bundle, 'food_metric': coalesce(l.food_metric, 0)} ORDER BY b.bundle)
+   FROM bundles b LEFT JOIN level l ON l.bundle = b.bundle AND l.zipcode = p.zipcode) AS price_levels
+FROM polygons p LEFT JOIN weighted w ON w.zipcode = p.zipcode"""

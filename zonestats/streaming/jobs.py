@@ -197,15 +197,13 @@ def zone_daily_counts_stream(spark: SparkSession, source_dir: str, data_dir: str
     return versioned.read_latest(spark, out_dir, DAILY_SCHEMA)
 
 
-def _zone_unit_sums_stream(s: Study, stream: DataFrame) -> DataFrame:
-    """Running (zip, bundle, unit) counts and price sums of arriving records."""
-    zoned = zones.assign_zone(cleaning.clean_observations(stream, keep_raw=True), s.cells)
-    priced = pricing.priced_rows(pricing.attach_bundle(
-        zoned.where(F.col("zipcode").isNotNull()), s.taxonomy
-    ))
-    return priced.groupBy("zipcode", "bundle", "normalized_size_units").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("s")
-    )
+def _product_sums_stream(s: Study, stream: DataFrame) -> DataFrame:
+    """Running (zip, product, unit) counts and price sums of arriving records.
+
+    Records are summed before they meet the taxonomy, so a frequent product is
+    one row per zip and task when it is shuffled.
+    """
+    return pricing.product_sums(zones.assign_zone(cleaning.clean_observations(stream, keep_raw=True), s.cells))
 
 
 def panel_stream(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str,
@@ -213,15 +211,15 @@ def panel_stream(spark: SparkSession, source_dir: str, data_dir: str, out_dir: s
                  state_partitions: int | None = None) -> DataFrame:
     """Keep the zone panel current as records arrive.
 
-    The state is the per (zip, bundle, unit) count and price sum; every
-    batch recomputes mean prices and price levels from the whole state, so
+    The state is the per (zip, product, unit) count and price sum; every
+    batch attaches the bundles and recomputes mean prices and price levels from the whole state, so
     the published panel always equals the batch panel of the records so far.
     """
     s = Study(spark, data_dir)
-    sums = _zone_unit_sums_stream(s, observation_stream(spark, source_dir, max_files_per_trigger))
+    sums = _product_sums_stream(s, observation_stream(spark, source_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        panel = s.panel_of(pricing.zone_level_from_sums(batch))
+        panel = s.panel_of(pricing.zone_level_from_sums(pricing.bundle_unit_sums(batch, s.taxonomy)))
         versioned.write_version(panel, out_dir, batch_id)
 
     _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, spark,
@@ -234,10 +232,10 @@ def bundle_correlation_stream(spark: SparkSession, source_dir: str, data_dir: st
                               state_partitions: int | None = None) -> DataFrame:
     """Keep the per-bundle income to price-level correlations current."""
     s = Study(spark, data_dir)
-    sums = _zone_unit_sums_stream(s, observation_stream(spark, source_dir, max_files_per_trigger))
+    sums = _product_sums_stream(s, observation_stream(spark, source_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        panel = s.panel_of(pricing.zone_level_from_sums(batch))
+        panel = s.panel_of(pricing.zone_level_from_sums(pricing.bundle_unit_sums(batch, s.taxonomy)))
         coeffs = correlation.grouped_pearson(panel, ["bundle"], "weighted_agi", "food_metric")
         versioned.write_version(coeffs, out_dir, batch_id)
 
