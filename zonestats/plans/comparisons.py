@@ -6,6 +6,10 @@ frequent product is one row per group before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +90,70 @@ def like_product_income_elasticity(spark: SparkSession, data_dir: str) -> DataFr
         size(ratio(F.sqrt(F.sum(F.pow(F.col("xy") - F.col("slope") * F.col("xx"), F.lit(2)))), F.sum("xx"))).alias("std_error"))
 
 
+def _shared_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per bundle and pair of zips, the summed weight of the items they share, from rows of one item each.
+
+    A task keeps one number per pair of study zips and bundle.
+    """
+    weights: dict[tuple[str, str, str], float] = {}
+    rests: dict[tuple[str, str], float] = {}
+    for batch in batches:
+        for bundle, cells in zip(batch["bundle"], batch["cells"], strict=True):
+            names = [c["zipcode"] for c in cells]
+            n, prices = (np.array([c[k] for c in cells], float) for k in ("n", "prices"))
+            for a, row, rest in zip(names, np.outer(n, n) / n.sum(), prices - n * prices.sum() / n.sum(), strict=True):
+                rests[bundle, a] = rests.get((bundle, a), 0.0) + rest
+                for b, w in zip(names, row, strict=True):
+                    weights[bundle, a, b] = weights.get((bundle, a, b), 0.0) + w
+    rows = [(*k, w, rests[k[:2]] if k[1] == k[2] else 0.0) for k, w in weights.items()]
+    yield pd.DataFrame(rows, columns=["bundle", "zipcode", "other", "weight", "rest"])
+
+
+def _zip_effects(rows: pd.DataFrame) -> pd.DataFrame:
+    """Least-squares zip effects of one bundle, from the summed weights of its pairs of zips."""
+    zips = sorted(set(rows["zipcode"]))
+    place = {z: k for k, z in enumerate(zips)}
+    at = rows["zipcode"].map(place).to_numpy(), rows["other"].map(place).to_numpy()
+    shared, rest = np.zeros((len(zips), len(zips))), np.zeros(len(zips))
+    shared[at] = rows["weight"]
+    np.add.at(rest, at[0], rows["rest"])
+    n = shared.sum(axis=1)  # an item's weights of one zip add up to its rows there
+    group = np.arange(len(zips))
+    while (least := np.where(shared > 0, group, len(zips)).min(axis=1)).tolist() != group.tolist():
+        group = least
+    effect = np.zeros(len(zips))
+    for g in set(group):
+        own = np.flatnonzero(group == g)
+        system = np.diag(n[own]) - shared[np.ix_(own, own)]
+        # effects are free up to a constant, which the row-weighted mean of 0 settles
+        effect[own] = np.linalg.solve(system + np.outer(n[own], n[own]) / n[own].sum(), rest[own])
+    return pd.DataFrame({
+        "zipcode": zips, "bundle": rows["bundle"].iloc[0], "n_rows": np.rint(n).astype("int64"),
+        "group_zip": [zips[g] for g in group], "price_level": np.exp(effect)})
+
+
+def like_product_levels(rows: DataFrame) -> DataFrame:
+    """Zip price levels per bundle that compare each item only with itself elsewhere.
+
+    ``rows`` has bundle, spec_uuid, normalized_size_units, zipcode and a price
+    above 0. The logarithm of price is fitted as item effect plus zip effect by
+    least squares. Zips that share items, directly or through others, form a
+    group (named by its smallest zip), and levels compare only inside it. The
+    item effects are eliminated item by item, so what remains is one small
+    system per bundle, as large as the list of zips.
+    """
+    cells = rows.groupBy(*ITEM, "zipcode").agg(F.count("*").alias("n"), F.sum(F.ln("price")).alias("prices"))
+    items = cells.groupBy(*ITEM).agg(F.collect_list(F.struct("zipcode", "n", "prices")).alias("cells")).select("bundle", "cells")
+    weights = items.mapInPandas(_shared_weights, "bundle string, zipcode string, other string, weight double, rest double")
+    weights = weights.groupBy("bundle", "zipcode", "other").agg(F.sum("weight").alias("weight"), F.sum("rest").alias("rest"))
+    return weights.groupBy("bundle").applyInPandas(_zip_effects, "zipcode string, bundle string, n_rows long, group_zip string, price_level double")
+
+
+def like_product_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price level of each zip and bundle on like products only."""
+    return like_product_levels(Study(spark, data_dir).priced.where("price > 0"))
+
+
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Great-circle distance of two points in degrees."""
     half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), F.lit(2))
