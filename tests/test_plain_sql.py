@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from zonestats.plans import analysis, comparisons, core, maps, reports
+from zonestats.plans import analysis, comparisons, core, maps, matching, reports
 from zonestats.plans import plain_sql as sql
 
 CASES = [
@@ -67,6 +67,7 @@ CASES = [
     (comparisons.bundle_price_inflation, sql.PRICE_INFLATION_SQL),
     (comparisons.like_product_income_elasticity, sql.INCOME_ELASTICITY_SQL),
     (comparisons.bundle_price_spatial_autocorrelation, sql.SPATIAL_AUTOCORRELATION_SQL),
+    (matching.unlisted_product_match, matching.UNLISTED_PRODUCT_SQL),
     (maps.study_map_export, sql.STUDY_MAP_SQL),
 ]
 

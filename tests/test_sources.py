@@ -1,7 +1,9 @@
 """Text readers and writers: round trips on files the tests write."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from zonestats.operators.cleaning import subtract_rows
@@ -74,3 +76,18 @@ def test_grouped_points_read_back(spark, small_dir):
     back = analysis.bundle_points(grouped).select("zipcode", "bundle", "weighted_agi", "food_metric")
     panel = Study(spark, small_dir).panel
     assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0
+
+
+def test_sorted_files_follow_each_other(spark, tmp_path):
+    path = str(tmp_path / "sorted")
+    rows = spark.range(20_000).selectExpr("concat('b', id % 7) AS bundle", "(id * 7919) % 20000 AS n")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_sorted(rows, path, "bundle", "n")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = [pq.read_table(f).to_pylist() for f in sorted(glob.glob(f"{path}/part-*"))]
+    in_order = [(r["bundle"], r["n"]) for rows in files for r in rows]
+    assert in_order == sorted(in_order) and len(in_order) == 20_000
+    assert len(files) > 4 and sum(any(r["bundle"] == "b3" for r in rows) for rows in files) <= 3

@@ -91,10 +91,11 @@ def zone_income_per_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_income_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone panel, written as a table: weighted income and price level."""
-    s = Study(spark, data_dir)
+    """The zone panel, written as a table in the order of bundles: weighted income and price level."""
+    panel = Study(spark, data_dir).panel
     path = os.path.join(new_work_dir(spark, "panel"), "panel")
-    return sinks.write_and_reload(spark, s.panel, path)
+    sinks.write_sorted(panel, path, "bundle", "zipcode")
+    return spark.read.schema(panel.schema).parquet(path)
 
 
 def bundle_coefficients(panel: DataFrame) -> DataFrame:

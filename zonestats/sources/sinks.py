@@ -48,6 +48,15 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, *keys: str) -> None:
+    """Write a table as Parquet files that follow each other in the order of ``keys``.
+
+    Each file holds one range of the keys, sorted, so a filter on them reads
+    few files and few parts of these.
+    """
+    write_parquet(df.repartitionByRange(*keys).sortWithinPartitions(*keys), path)
+
+
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return the stored table."""
     write_parquet(df, path)
