@@ -59,3 +59,20 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "a b c"), (4, "A b c"), (None, "z"), (5, None)]
     got = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 1, 4), (4, 1, 4), (None, 1, None), (5, 0, 5)]))
+
+
+def test_large_families_near_the_threshold(spark):
+    """Made-up variants of a few texts, about 80 % like each other: many link with few others, some with none."""
+    rng = random.Random(11)
+    rows = []
+    for family in range(3):
+        base = [f"w{family}x{k}" for k in range(100)]
+        for _ in range(90):
+            text = list(base)
+            for k in rng.sample(range(100), rng.choice([1, 2, 2, 3, 3, 4])):
+                text[k] = f"new{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(text)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = brute_force(rows)
+    assert got == want
+    assert 3 < len({c for _, c in want.values()}) < 200

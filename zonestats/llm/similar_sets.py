@@ -38,7 +38,7 @@ RECORDS = (
     "listed array<struct<shingle: long, after: int>>, bits array<long>"
 )
 
-#: 64-bit words of a set's bitmap.
+#: 64-bit words of a set's bitmap, unless asked otherwise.
 BITMAP = 4
 
 
@@ -77,18 +77,18 @@ class Records:
         self.is_first[at] = True
 
 
-    def bitmaps(self, records: np.ndarray) -> np.ndarray:
-        """For each of the ``records``, which are not empty, the parity of its shingles that fall on each bit.
+    def bitmaps(self, records: np.ndarray, width: int = BITMAP) -> np.ndarray:
+        """For each of the ``records``, which are not empty, the parity of its shingles that fall on each bit of ``width`` words.
 
         Two bitmaps differ in no more bits than the sets do in shingles.
         """
-        out = np.zeros((len(records), BITMAP), np.uint64)
+        out = np.zeros((len(records), width), np.uint64)
         if len(records):
             bit = np.uint64(1) << (self.keys >> np.uint64(8) & np.uint64(63))
-            word = self.keys >> np.uint64(16) & np.uint64(BITMAP - 1)
+            word = self.keys >> np.uint64(16) & np.uint64(width - 1)
             filled = np.flatnonzero(self.size)
             at = np.searchsorted(filled, records)
-            for k in range(BITMAP):
+            for k in range(width):
                 out[:, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), (self.ends - self.size)[filled])[at]
         return out
 
@@ -114,7 +114,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def record_table(
     table: pa.Table, ids: np.ndarray, sets: Records, doc: np.ndarray, part: np.ndarray, going: np.ndarray,
-    record: np.ndarray, keys: np.ndarray, after: np.ndarray,
+    record: np.ndarray, keys: np.ndarray, after: np.ndarray, width: int = BITMAP,
 ) -> pa.Table:
     """RECORDS rows of a block; ``record``, ``keys`` and ``after`` hold the index lists that each record is on, in order of records."""
     digest = np.fromiter((xxh64_intdigest((x or "").encode(), 42) for x in table["text"].to_pylist()), np.uint64, table.num_rows)
@@ -127,13 +127,13 @@ def record_table(
         "signature": pa.array(sets.signature.view(np.int64)),
         "shingles": pa.ListArray.from_arrays(ends(sizes), pa.array(sets.keys[going[sets.record]].view(np.int64)), mask=pa.array(~going)),
         "listed": pa.ListArray.from_arrays(ends(np.bincount(record, minlength=len(doc))), listed),
-        "bits": pa.ListArray.from_arrays(ends(going * BITMAP), pa.array(sets.bitmaps(np.flatnonzero(going)).ravel().view(np.int64))),
+        "bits": pa.ListArray.from_arrays(ends(going * width), pa.array(sets.bitmaps(np.flatnonzero(going), width).ravel().view(np.int64))),
     })
 
 
 def shingle_records(
     docs: DataFrame, split: Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]], percent: int,
-    lower: bool = True, id_col: str = "doc_id", text_col: str = "text",
+    lower: bool = True, id_col: str = "doc_id", text_col: str = "text", width: int = BITMAP,
 ) -> DataFrame:
     """All records with their size and signature; shingles only where a link with another set is possible.
 
@@ -145,7 +145,8 @@ def shingle_records(
 
     Equal sets have equal signatures. Rows without an id get the largest
     integer as doc_id, so they come after all others. ``digest`` is the XXH64
-    hash of a row's whole text, which tells rows of the same id apart.
+    hash of a row's whole text, which tells rows of the same id apart. Bitmaps
+    have ``width`` words, a power of two.
     """
     blocks, n = in_blocks(docs, id_col, text_col)
 
@@ -181,7 +182,7 @@ def shingle_records(
         record = sets.record[at]
         place = np.arange(len(at)) - (np.cumsum(sizes) - sizes)[record]
         on_list = (place <= may_differ[record]) & (rank[at] > 0)
-        return record_table(table, ids, sets, doc, part, going, record[on_list], sets.keys[at[on_list]], (sets.size[record] - place)[on_list])
+        return record_table(table, ids, sets, doc, part, going, record[on_list], sets.keys[at[on_list]], (sets.size[record] - place)[on_list], width)
 
     return with_answers(blocks, exchange(per_block(blocks, send, DEALT), width=4, counted=True), collect, RECORDS)
 
@@ -215,11 +216,19 @@ def may_link(a: str, b: str, percent: int) -> Column:
     pair is met about once however many shingles it shares. Pairs whose bitmaps
     differ in more bits than linked sets may in shingles fail as well.
     """
+    return may_meet(a, b, percent) & bits_agree(a, b, percent)
+
+
+def may_meet(a: str, b: str, percent: int) -> Column:
+    """The part of :func:`may_link` that looks at sizes and positions."""
     common = f"least({a}.after, {b}.after)"
-    differ = " + ".join(f"bit_count({a}.bits[{k}] ^ {b}.bits[{k}])" for k in range(BITMAP))
-    return F.expr(
-        f"100 * {common} >= {percent} * ({a}.n + {b}.n - {common}) AND "
-        f"{100 + percent} * ({differ}) <= {100 - percent} * ({a}.n + {b}.n)")
+    return F.expr(f"100 * {common} >= {percent} * ({a}.n + {b}.n - {common})")
+
+
+def bits_agree(a: str, b: str, percent: int, width: int = BITMAP) -> Column:
+    """The part of :func:`may_link` that looks at bitmaps."""
+    differ = " + ".join(f"bit_count({a}.bits[{k}] ^ {b}.bits[{k}])" for k in range(width))
+    return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({a}.n + {b}.n)")
 
 
 def list_heads(lists: DataFrame, percent: int) -> DataFrame:
