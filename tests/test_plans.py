@@ -37,3 +37,12 @@ def test_observation_scan_is_pruned_and_filtered(spark, small_dir):
     for line in scans:
         assert "place_name" not in line and "observed_at" not in line and "spec_product" not in line
     assert "PushedFilters: [IsNotNull(normalized_price), Not(EqualTo(normalized_price,g))" in plan
+
+
+@pytest.mark.parametrize("make, scans", [
+    (reports.observation_outcome_counts, 1),
+    (reports.zone_coverage_report, 0),  # all columns come from sums that were stored in one pass
+], ids=["outcomes", "coverage"])
+def test_reports_read_the_observations_once(spark, small_dir, make, scans):
+    plan = _plan(make(spark, small_dir))
+    assert sum("Location" in line and "price_observations" in line for line in plan.splitlines()) == scans

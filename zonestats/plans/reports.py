@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import utc_month
+from ..functions.text import parse_decimal, utc_month
 from ..operators import cleaning, dedupe, income, pricing, zones
 from ..session import computed_once, new_work_dir
 from ..sources.sinks import write_and_reload
@@ -75,8 +75,13 @@ def top_products_by_observations(spark: SparkSession, data_dir: str, k: int = 20
 def zone_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed zip: centroid, assigned rows, indexed rows, bundles, income, panel rows."""
     s = Study(spark, data_dir)
-    assigned = s.zoned.groupBy("zipcode").agg(F.count(F.lit(1)).alias("n_assigned"))
-    zbu = s.zone_unit_sums()
+    # the only pass over the observations; all counts follow from these sums
+    per_product = computed_once(s.zoned.groupBy("zipcode", "spec_uuid", "normalized_size_units").agg(
+        F.count(F.lit(1)).alias("n_assigned"), F.count("price").alias("n"), F.sum("price").alias("s")
+    ))
+    assigned = per_product.groupBy("zipcode").agg(F.sum("n_assigned").alias("n_assigned"))
+    priced = per_product.where((F.col("n") > 0) & F.col("normalized_size_units").isNotNull())
+    zbu = pricing.bundle_unit_sums(priced.drop("n_assigned"), s.taxonomy)
     indexed = zbu.groupBy("zipcode").agg(
         F.sum("n").alias("n_indexed"), F.countDistinct("bundle").alias("n_bundles")
     )
@@ -297,38 +302,36 @@ def _unpivot(df: DataFrame, names: list[str]) -> DataFrame:
 def observation_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record counted once under the first outcome that applies."""
     s = Study(spark, data_dir)
-    raw = s.raw
-    first = raw.agg(*_stack({
-        "shifted": F.count(F.when(F.col("normalized_price") == "g", 1)),
-        "no_price_text": F.count(F.when(F.col("normalized_price").isNull(), 1)),
-    }))
-    zoned_all = s.zoned_all
-    no_zone = zoned_all.agg(F.count(F.when(F.col("zipcode").isNull(), 1)).alias("no_zone"))
-    per_product = s.zoned.groupBy(
-        "spec_uuid",
-        F.col("price").isNull().alias("_no_price"),
-        F.col("normalized_size_units").isNull().alias("_no_unit"),
+    price_text = F.col("normalized_price")
+    rows = zones.assign_zone(s.raw.withColumn("price", parse_decimal("normalized_price")), s.cells)
+    early = (
+        F.when(price_text.isin(*cleaning.SHIFT_MARKERS), "shifted")
+        .when(price_text.isNull(), "no_price_text")
+        .when(F.col("zipcode").isNull(), "no_zone")
+    )
+    # rows settled early need no product, so they form one group per outcome
+    rows = rows.withColumn("_early", early)
+    later = lambda c: F.when(F.col("_early").isNull(), c)
+    per_product = rows.groupBy(
+        "_early",
+        later(F.col("spec_uuid")).alias("spec_uuid"),
+        later(F.col("price").isNull()).alias("_no_price"),
+        later(F.col("normalized_size_units").isNull()).alias("_no_unit"),
     ).agg(F.count(F.lit(1)).alias("_n"))
     tax = s.taxonomy.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(
         F.max(F.col("bundle").isNotNull()).alias("_has_bundle")
     )
-    j = per_product.join(tax, per_product["spec_uuid"] == tax["uuid"], "left")
-    listed = F.col("uuid").isNotNull()
     outcome = (
-        F.when(~listed, "unknown_product")
+        F.when(F.col("_early").isNotNull(), F.col("_early"))
+        .when(F.col("uuid").isNull(), "unknown_product")
         .when(F.col("_no_price"), "bad_price")
         .when(F.col("_no_unit") | ~F.col("_has_bundle"), "no_bundle_or_unit")
         .otherwise("indexed")
     )
-    rest = j.agg(*_stack({
-        name: F.coalesce(F.sum(F.when(outcome == name, F.col("_n"))), F.lit(0)).cast("bigint")
-        for name in OUTCOMES[3:]
+    counts = per_product.join(tax, per_product["spec_uuid"] == tax["uuid"], "left").agg(*_stack({
+        name: F.coalesce(F.sum(F.when(outcome == name, F.col("_n"))), F.lit(0)) for name in OUTCOMES
     }))
-    rows = (
-        _unpivot(first, OUTCOMES[:2])
-        .unionByName(_unpivot(no_zone, ["no_zone"]))
-        .unionByName(_unpivot(rest, OUTCOMES[3:]))
-    )
+    rows = _unpivot(counts, OUTCOMES)
     return rows.select("outcome", F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
