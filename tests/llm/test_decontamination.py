@@ -33,3 +33,16 @@ def test_finds_whole_reordered_and_cut_items(spark):
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
     assert all(r.covered == 1 for r in got)
     assert find_benchmark_items(docs.limit(0), benchmark).count() == find_benchmark_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark, monkeypatch):
+    """Made-up items: short ones match as a whole only, unspaced text by its characters, in one pass or many."""
+    items = [(1, "Blue whales sing"), (2, "blue whales"), (3, "blue"), (4, "東京は日本の首都です。"), (5, "Blue, whales sing"), (6, "鯨")]
+    texts = ["Do blue whales sing? Blue whales sing.", "blue and whales sing", "彼は東京は日本の首都ですと言った", "日本の山", None, "鯨 blue"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    want = [(0, 1), (0, 2), (0, 5), (2, 4)]
+    found = lambda: sorted((r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect())
+    assert found() == want
+    monkeypatch.setattr("zonestats.llm.decontamination.PASS_BYTES", 30)
+    assert found() == want

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .blocks import Texts
 from .corpus import read_corpus_table
+from .similar_sets import stored
 
 #: Bytes of benchmark text that one pass over the documents looks for, and of document text handled at once.
 PASS_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
@@ -20,9 +22,13 @@ PASS_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
 #: ASCII letters in lower case and digits; other ASCII characters separate words.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 10 if b == 10 else 32 for b in bytes(range(256)).lower())
 
+#: Characters of scripts written without spaces: Thai to Khmer, kana, Chinese characters. Each is a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def _words(texts: list[str | None]) -> tuple[Texts, np.ndarray]:
-    plain = [(x or "").encode().translate(_PLAIN) for x in texts]
+    spaced = [x if not x or x.isascii() else _UNSPACED.sub(r" \g<0> ", x) for x in texts]
+    plain = [(x or "").encode().translate(_PLAIN) for x in spaced]
     found = Texts(pa.chunked_array([pa.array(plain, pa.binary())])).split()
     return found, found.word_hashes()
 
@@ -59,6 +65,25 @@ def tiles(at: np.ndarray, to: np.ndarray, seed: int) -> list[tuple[int, int, int
     return out
 
 
+def _short_items(found: Texts, words: np.ndarray, wanted: Texts, item_words: np.ndarray, seed: int) -> list[tuple[int, int]]:
+    """(document, item) where a document has all words of an item of two to ``seed`` - 1 words in a row."""
+    out = []
+    for n in range(2, seed):
+        if not np.any(wanted.n_words == n):
+            continue
+        to, item_keys = wanted.grams(item_words, n)
+        whole = wanted.n_words[wanted.doc[to]] == n
+        to, item_keys = to[whole], item_keys[whole]
+        at, keys = found.grams(words, n)
+        known = np.isin(keys, item_keys)
+        pairs = {(int(d), k) for d, k in zip(found.doc[at[known]], keys[known].tolist(), strict=True)}
+        items: dict[int, list[int]] = {}
+        for item, key in zip(wanted.doc[to].tolist(), item_keys.tolist(), strict=True):
+            items.setdefault(key, []).append(item)
+        out += [(doc, item) for doc, key in sorted(pairs) for item in items[key]]
+    return out
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, seed: int = 5,
     id_col: str = "doc_id", text_col: str = "text",
@@ -71,9 +96,12 @@ def find_benchmark_items(
     ``coverage`` of the item's words. Case and ASCII punctuation do not matter.
 
     The documents are read once for every 8 MB of benchmark text, so tasks
-    hold a bounded part of the benchmark at any size. Null or empty texts and
-    items of fewer than ``seed`` words never match; rows without an item id
-    are left out. Repeated rows give repeated results.
+    hold a bounded part of the benchmark at any size, and each pass is stored
+    before the driver loads the next part. In scripts without spaces every
+    character is a word. An item of fewer than ``seed`` words matches only as
+    a whole, in one run. Null or empty texts and items of a single word never
+    match; rows without an item id are left out. Repeated rows give repeated
+    results.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -85,8 +113,8 @@ def find_benchmark_items(
         item_ids, item_texts = [r.item_id for r in rows], [r.text for r in rows]
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted, words = _words(item_texts)
-            item_at, item_keys = wanted.grams(words, seed)
+            wanted, item_words = _words(item_texts)
+            item_at, item_keys = wanted.grams(item_words, seed)
             order = np.argsort(item_keys, kind="stable")
             item_at, item_keys = item_at[order], item_keys[order]
             for batch in batches:
@@ -109,7 +137,8 @@ def find_benchmark_items(
                     order = np.lexsort((item, doc))
                     at, to, doc, item = at[order], to[order], doc[order], item[order]
                     ends = np.flatnonzero(np.diff(doc * len(item_ids) + item, append=-1))
-                    out, start = [], 0
+                    out = [(low + d, item_ids[k], 1.0, 1) for d, k in _short_items(found, words, wanted, item_words, seed)]
+                    start = 0
                     for end in ends + 1:
                         a, b, k = at[start:end], to[start:end], item[start]
                         if min(wanted.n_words[k], len(np.unique(b)) * seed) >= coverage * wanted.n_words[k]:
@@ -128,7 +157,9 @@ def find_benchmark_items(
         return docs.mapInArrow(search, schema)
 
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    return reduce(DataFrame.unionByName, (one_pass(items.where(part == k).collect()) for k in range(passes)))
+    if passes == 1:
+        return one_pass(items.collect())
+    return reduce(DataFrame.unionByName, (stored(one_pass(items.where(part == k).collect()), "benchmark-pass") for k in range(passes)))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
