@@ -128,6 +128,21 @@ def test_first_receipts_brute_force(spark):
     assert set(rep) == {1, 2, 3, 4}
 
 
+def test_first_receipts_of_some_columns_keep_rows_that_differ_elsewhere(spark):
+    # made-up records: two that differ in v only, one of them twice, and a re-send
+    df = spark.sql("SELECT * FROM VALUES (1, 5, 'a', 'x'), (1, 5, 'b', 'x'), (1, 5, 'b', 'x'), (1, 6, 'a', 'x') AS t(id, at, v, w)")
+    got = dedupe.first_receipts(df, "id", "at", columns=["w"])
+    assert [tuple(r) for r in got.collect()] == [("x",), ("x",)]
+    nulls = spark.sql("SELECT * FROM VALUES (1, 5, 'a', null), (1, 5, null, 'a') AS t(id, at, v, w)")
+    assert dedupe.duplicate_ids(nulls, "id", "at").first().n_distinct == 2
+
+
+def test_repeated_ids_are_counted_without_moving_whole_rows(spark, small_dir):
+    raw = Study(spark, small_dir).raw
+    plan = dedupe.duplicate_ids(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_approximate_reports_within_bounds(spark, mid_dir):
     q = {(r.bundle, r.normalized_size_units): r for r in reports.approx_bundle_price_quantiles(spark, mid_dir).collect()}
     s = Study(spark, mid_dir)
