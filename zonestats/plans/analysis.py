@@ -20,6 +20,9 @@ from ..sources import sinks
 from .core import bundle_coefficients
 from .study import Study
 
+#: Columns of an observation record that the panel depends on.
+PANEL_COLUMNS = ["loc_lat", "loc_long", "normalized_price", "normalized_size_units", "spec_uuid"]
+
 X, Y = "weighted_agi", "food_metric"
 
 
@@ -172,7 +175,7 @@ def zone_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_bundle_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-bundle correlation after collapsing re-delivered observation records."""
     s0 = Study(spark, data_dir)
-    first = dedupe.first_receipts(s0.tables.observations)
+    first = dedupe.first_receipts(s0.tables.observations, columns=PANEL_COLUMNS)
     return bundle_coefficients(Study(spark, data_dir, observations=first).panel)
 
 
