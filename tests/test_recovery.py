@@ -31,6 +31,23 @@ def test_old_files_and_rows_a_microsecond_apart_survive(spark, small_dir):
     assert out.groupBy("observation_id").count().orderBy("observation_id").collect() == [(0, 2), (1, 2)]
 
 
+def test_first_receipts_stream_uses_no_function_per_id(spark, small_dir, monkeypatch):
+    root = new_work_dir(spark, "t_receipts")
+    one = read_table(spark, small_dir, "price_observations").limit(1).drop("observation_id", "received_at", "place_name")
+    # made-up deliveries: (id, hour of receipt, place) in two files; copies, a later re-send and ties across files
+    turns = [[(1, 0, "a"), (1, 0, "a"), (2, 1, None)], [(1, 0, "a"), (1, 0, "b"), (1, 3, "a"), (2, 1, None), (2, 1, ""), (3, 3, "c"), (3, 2, "d")]]
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", None)
+    out = None
+    for turn, rows in enumerate(turns):
+        df = spark.createDataFrame(rows, "observation_id long, hour int, place_name string")
+        df = df.withColumn("received_at", F.make_timestamp(F.lit(2015), F.lit(3), F.lit(1), "hour", F.lit(0), F.lit(0))).drop("hour")
+        df.crossJoin(one).coalesce(1).write.parquet(f"{root}/source/{turn}")
+        out = jobs.observations_stream_dedupe(spark, f"{root}/source", f"{root}/out", f"{root}/checkpoint")
+    got = {(r.observation_id, r.received_at.hour, r.place_name) for r in out.collect()}
+    assert got == {(1, 0, "a"), (1, 0, "b"), (2, 1, None), (2, 1, ""), (3, 2, "d")}
+    assert out.count() == len(got)
+
+
 def test_merge_recovers_when_publishing_was_interrupted(spark, small_dir, monkeypatch):
     records = read_table(spark, small_dir, "price_observations")
     store = PanelStore(spark, new_work_dir(spark, "t_recover"), small_dir)

@@ -97,9 +97,11 @@ def write_batch_part(df: DataFrame, root: str, batch_id: int) -> str:
     return write_attempt(df, root, f"{_BATCH}{batch_id:012d}")
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All micro-batch parts of an appended table, one finished attempt each."""
+def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """All micro-batch parts of an appended table (or those ``before`` a batch), one finished attempt each."""
     names = [n for n in list_names(spark, root) if n.startswith(_BATCH)]
+    if before is not None:
+        names = [n for n in names if int(n.removeprefix(_BATCH)) < before]
     paths = [p for p in (finished_attempt(spark, root, n) for n in names) if p is not None]
     if not paths:
         return spark.createDataFrame([], schema)

@@ -7,8 +7,8 @@ Spark's checkpointed state store, and writes its output so that a stopped
 job restarted on the same checkpoint resumes from the last committed input
 position without losing or repeating records:
 
-* append outputs go to Spark's file sink (exactly once by its commit log) or
-  to per-batch write-once folders of which readers take one finished copy;
+* append outputs go to per-batch write-once folders of which readers take one
+  finished copy;
 * whole-table outputs (panel, coefficients, daily counts) are republished as
   immutable versions (see :mod:`zonestats.sources.versioned`).
 
@@ -18,15 +18,12 @@ their state is small (one row per zip and day, or per zip, bundle and unit).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.text import utc_date
-from ..operators import cleaning, correlation, pricing, zones
+from ..operators import cleaning, correlation, dedupe, pricing, zones
 from ..plans.study import Study
 from ..sources import versioned
 from ..sources.schemas import PRICE_OBSERVATIONS
@@ -93,55 +90,37 @@ def _run(writer, checkpoint_dir: str, spark: SparkSession | None = None,
 
 # ------------------------------------------------------------------ dedupe
 
-_FIRST_STATE = T.StructType([T.StructField("first_received", T.TimestampType())])
-
-
-def _keep_first_receipts(key, batches: Iterator, state) -> Iterator:
-    """Per observation id: emit the rows received at the id's first receipt time.
-
-    The stream arrives in receipt order, so the first batch holding an id
-    holds its first receipt; later batches can only add rows tied on that
-    time. Exact copies never reach this function (they are dropped before).
-    """
-    import pandas as pd
-
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    received = pdf["received_at"]
-    if state.exists:
-        first = pd.Timestamp(state.get[0])
-    else:
-        first = received.min()
-        state.update((first,))
-    keep = pdf[received == first]
-    if len(keep):
-        yield keep
+_STORED_SCHEMA = T.StructType([*PRICE_OBSERVATIONS.fields, T.StructField("row_key", T.LongType())])
 
 
 def observations_stream_dedupe(spark: SparkSession, source_dir: str, out_dir: str,
-                               checkpoint_dir: str, max_files_per_trigger: int = 1,
-                               state_partitions: int | None = None) -> DataFrame:
+                               checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Keep, per observation id, the distinct rows of its first receipt.
 
-    Exact copies are dropped first by Spark's own streaming deduplication on a
-    fingerprint of all columns (state in the JVM, so a record delivered many
-    times never piles up in one Python call). A per-id state function then
-    keeps the first receipt time and passes only rows received at it: a later
-    re-send loses, differing rows tied on the first receipt all stay. Output
-    rows are final when written, so the keyed table is appended to by the
-    file sink.
+    The stream arrives in receipt order, so the first batch holding an id holds
+    its first receipt. Each micro-batch is dealt by id once, reduced to its own
+    first receipts, and then meets the ids stored by earlier batches: a later
+    re-send loses, and of rows tied on the first receipt those not yet stored
+    are added. Of the stored table only id, time and a fingerprint of the row
+    are read. Every batch is written as a write-once part and looks at earlier
+    batches only, so a replayed one gives the same rows.
     """
     stream = observation_stream(spark, source_dir, max_files_per_trigger)
-    cols = [f.name for f in PRICE_OBSERVATIONS.fields]
-    whole_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    fp = F.sha2(F.to_json(F.struct(*cols), whole_times), 256)
-    distinct_rows = stream.withColumn("_fp", fp).dropDuplicates(["_fp"]).drop("_fp")
-    kept = distinct_rows.groupBy("observation_id").applyInPandasWithState(
-        _keep_first_receipts, PRICE_OBSERVATIONS, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(kept.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-         checkpoint_dir, spark, state_partitions)
-    return spark.read.schema(PRICE_OBSERVATIONS).parquet(out_dir)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.repartition("observation_id")
+        first = rows.groupBy(F.col("observation_id").alias("first_id")).agg(F.min("received_at").alias("first_at"))
+        stored = versioned.read_batches(batch.sparkSession, out_dir, _STORED_SCHEMA, before=batch_id).select(
+            F.col("observation_id").alias("stored_id"), F.col("received_at").alias("stored_at"), F.col("row_key").alias("stored_key"))
+        # the ids alone are equal in both joins, so neither moves the rows again
+        is_first = (F.col("observation_id") == F.col("first_id")) & (F.col("received_at") <= F.col("first_at"))
+        is_known = (F.col("observation_id") == F.col("stored_id")) & (
+            (F.col("received_at") != F.col("stored_at")) | (F.col("row_key") == F.col("stored_key")))
+        new = rows.distinct().join(first, is_first, "left_semi").withColumn("row_key", dedupe.fingerprint(PRICE_OBSERVATIONS.names))
+        versioned.write_batch_part(new.join(stored, is_known, "left_anti"), out_dir, batch_id)
+
+    _run(stream.writeStream.foreachBatch(upsert), checkpoint_dir)
+    return versioned.read_batches(spark, out_dir, _STORED_SCHEMA).drop("row_key")
 
 
 # ------------------------------------------------------------------ quarantine
