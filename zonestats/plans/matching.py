@@ -15,38 +15,53 @@ def name_words(name: Column) -> Column:
     return F.array_distinct(whitespace_fields(F.lower(name)))
 
 
+def shared_words(n: Column, m: Column, least: float) -> Column:
+    """Words that names of ``n`` and ``m`` words have in common at least if their Jaccard similarity is ``least`` or more."""
+    return F.ceil((n + m) * F.lit(least / (1 + least)) - 1e-9).cast("int")
+
+
+def meeting_words(names: DataFrame, others: DataFrame, frequency: DataFrame, least: float) -> DataFrame:
+    """The words under which each name meets similar ones: (id, own, other, word), ``own`` and ``other`` being classes of sizes.
+
+    For partners of one class these are the name's rarest words, one more than
+    the two may leave unshared. Words that many names have, such as units, are
+    so met only where a name has hardly any other. Up to 8 words each size is a
+    class, from there on each doubling.
+    """
+    size_class = lambda n: F.when(n < 8, n).otherwise(F.floor(F.log2(n)) + 5).cast("int")
+    words = names.select("id", F.explode("words").alias("word")).join(frequency, "word", "left")
+    ranked = words.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("frequency", F.lit(0)).alias("f"), "word"))).alias("ranked"))
+    ranked = ranked.select("id", F.transform("ranked", lambda w: w["word"]).alias("ranked"), F.size("ranked").alias("n"))
+    m = F.size("words")
+    classes = others.groupBy(size_class(m).alias("other")).agg(F.min(m).alias("low"), F.max(m).alias("high"))
+    n = F.col("n")
+    met = ranked.join(F.broadcast(classes), (n >= least * F.col("low")) & (F.col("high") >= least * n))
+    smallest = F.greatest("low", F.ceil(n * least - 1e-9).cast("int"))
+    count = n - shared_words(n, smallest, least) + 1
+    return met.select("id", size_class(n).alias("own"), "other", F.explode(F.slice("ranked", 1, count)).alias("word"))
+
+
 def most_similar_names(wanted: DataFrame, listed: DataFrame, least: float = 0.5) -> DataFrame:
     """For each ``words`` of ``wanted`` the listed words with the highest Jaccard similarity of ``least`` or more.
 
     ``listed`` has words and uuid, one row per different set of words; of
     equally similar ones the smallest uuid wins. Names are compared only if
     they share one of their rarest words: two names that are similar enough
-    cannot differ in all of them. The rarest word that two names share decides
-    where they meet, so each pair is compared once.
+    cannot differ in all of them.
     """
-    in_order = lambda df, key: df.select(key, F.explode("words").alias("word"))
-    listed = listed.withColumn("listed_id", F.xxhash64("words", "uuid"))
-    wanted = wanted.withColumn("wanted_id", F.xxhash64("words"))
-    frequency = in_order(listed, "listed_id").groupBy("word").agg(F.count("*").alias("frequency"))
-
-    def rarest(df: DataFrame, key: str) -> DataFrame:
-        """Each name under the words of which a partner must have one, with all words in the common order."""
-        words = in_order(df, key).join(frequency, "word", "left").groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.coalesce("frequency", F.lit(0)).alias("f"), "word"))).alias("ranked"))
-        n = F.size("ranked")
-        may_differ = n - F.ceil(n * F.lit(least) - 1e-9).cast("int")
-        words = words.select(key, F.transform("ranked", lambda w: w["word"]).alias("ranked"), may_differ.alias("d"))
-        return words.select(key, F.col("ranked").alias(f"{key}_words"), F.explode(F.slice("ranked", 1, F.col("d") + 1)).alias("word"))
-
-    a, b = rarest(wanted, "wanted_id"), rarest(listed, "listed_id")
-    sizes = F.size("wanted_id_words"), F.size("listed_id_words")
-    pairs = a.join(b, "word").where((sizes[0] >= least * sizes[1]) & (sizes[1] >= least * sizes[0]))
-    common = F.array_intersect("wanted_id_words", "listed_id_words")
-    pairs = pairs.withColumn("common", common).where(F.get("common", 0) == F.col("word"))
-    similarity = F.size("common") / (sizes[0] + sizes[1] - F.size("common"))
-    pairs = pairs.select("wanted_id", "listed_id", similarity.alias("similarity")).where(F.col("similarity") >= least)
-    best = pairs.join(listed.select("listed_id", "uuid"), "listed_id").groupBy("wanted_id").agg(
-        F.min(F.struct((-F.col("similarity")).alias("s"), "uuid")).alias("best"))
-    return wanted.join(best, "wanted_id").select("words", F.col("best.uuid").alias("match_uuid"), (-F.col("best.s")).alias("similarity"))
+    listed = listed.withColumn("id", F.xxhash64("words", "uuid"))
+    wanted = wanted.withColumn("id", F.xxhash64("words"))
+    frequency = listed.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
+    a = meeting_words(wanted, listed, frequency, least).select("word", "own", "other", F.col("id").alias("wanted_id"))
+    b = meeting_words(listed, wanted, frequency, least).select("word", F.col("other").alias("own"), F.col("own").alias("other"), F.col("id").alias("listed_id"))
+    pairs = a.join(b, ["word", "own", "other"]).select("wanted_id", "listed_id").distinct()
+    pairs = pairs.join(wanted.select(F.col("id").alias("wanted_id"), F.col("words").alias("wanted_words")), "wanted_id")
+    pairs = pairs.join(listed.select(F.col("id").alias("listed_id"), F.col("words").alias("listed_words"), "uuid"), "listed_id")
+    common = F.size(F.array_intersect("wanted_words", "listed_words"))
+    similarity = common / (F.size("wanted_words") + F.size("listed_words") - common)
+    pairs = pairs.select("wanted_id", "uuid", similarity.alias("similarity")).where(F.col("similarity") >= least)
+    best = pairs.groupBy("wanted_id").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "uuid")).alias("best"))
+    return wanted.join(best, F.col("id") == F.col("wanted_id")).select("words", F.col("best.uuid").alias("match_uuid"), (-F.col("best.s")).alias("similarity"))
 
 
 def unlisted_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
