@@ -3,7 +3,8 @@ import re
 
 from conftest import ODD_TEXTS
 
-from zonestats.llm.near_duplicates import near_duplicate_groups
+from zonestats.llm.near_duplicates import WIDTH, _distinct_sets, near_duplicate_groups
+from zonestats.llm.similar_sets import by_document, shingle_records
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,3 +77,12 @@ def test_large_families_near_the_threshold(spark):
     want = brute_force(rows)
     assert got == want
     assert 3 < len({c for _, c in want.values()}) < 200
+
+
+def test_shingles_stay_with_the_records(spark):
+    """Made-up copies: finding the first of them moves no shingles, and one record stands for each set."""
+    rows = [(k, " ".join(f"w{k % 3}x{j}" for j in range(30 + k % 2))) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = _distinct_sets(shingle_records(docs, by_document, 80, width=WIDTH))
+    assert "shingles" not in sets.columns
+    assert sorted((r.own.doc_id, r.n) for r in sets.collect()) == [(k, 26 + k % 2) for k in range(6)]

@@ -23,6 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import has_at_most
 from .corpus import read_corpus_table
 from .similar_sets import bits_agree, by_document, components, may_meet, shingle_records, stored
 
@@ -31,17 +32,26 @@ _NO_ID = (1 << 63) - 1
 #: Comparisons of open lists with other heads before all that is left is compared.
 MAX_TURNS = 2
 
+#: Most likely pairs that every task gets, so that it moves only the sets of these.
+SENT_PAIRS = 500_000
+
 #: 64-bit words of a document's bitmap.
 WIDTH = 16
 
 
 def _distinct_sets(records: DataFrame) -> DataFrame:
-    """(id, n, listed, bits, shingles) of each distinct set that may have a link; its signature is its id."""
-    sets = records.where("shingles IS NOT NULL")
-    own = F.struct("doc_id", "digest")
-    first = stored(sets.groupBy("signature").agg(F.min(own).alias("own")), "first-copies")
-    return sets.withColumn("own", own).join(first, ["signature", "own"], "left_semi").select(
-        F.col("signature").alias("id"), F.col("n_shingles").alias("n"), "listed", "bits", "shingles")
+    """(id, own, n, listed, bits) of each distinct set that may have a link; its signature is its id.
+
+    ``own`` names the record that stands for the set. Its shingles stay with
+    the records, so they are not moved to find the copies.
+    """
+    sets = records.where("shingles IS NOT NULL").select("signature", _own(), F.col("n_shingles").alias("n"), "listed", "bits")
+    first = stored(sets.groupBy("signature").agg(F.min("own").alias("own")), "first-copies")
+    return sets.join(first, ["signature", "own"], "left_semi").withColumnRenamed("signature", "id")
+
+
+def _own() -> Column:
+    return F.struct("doc_id", "digest").alias("own")
 
 
 def _headed_lists(sets: DataFrame) -> DataFrame:
@@ -51,19 +61,22 @@ def _headed_lists(sets: DataFrame) -> DataFrame:
     return entries.join(heads, "shingle")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, records: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets reach the Jaccard threshold, by exact intersection.
 
     Bitmaps go first, so that whole sets move for likely pairs only, and for
     each of these just one: the sets of the ``a`` side move once.
     """
     pairs = stored(pairs, "candidate-pairs")
-    bits = F.struct("n", "bits")
-    likely = pairs.join(sets.select(F.col("id").alias("a"), bits.alias("x")), "a").join(sets.select(F.col("id").alias("b"), bits.alias("y")), "b")
-    likely = stored(likely.where(bits_agree("x", "y", percent, WIDTH)).select("a", "b"), "likely-pairs")
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("s")).join(likely.select("a"), "a", "left_semi")
-    other = likely.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")), "b")
-    both = other.join(one, "a").select("a", "b", F.size(F.array_intersect("s", "t")).alias("common"), F.expr("size(s) + size(t)").alias("n"))
+    side = F.struct("n", "bits", "own")
+    likely = pairs.join(sets.select(F.col("id").alias("a"), side.alias("x")), "a").join(sets.select(F.col("id").alias("b"), side.alias("y")), "b")
+    likely = likely.where(bits_agree("x", "y", percent, WIDTH)).select("a", "b", F.col("x.own").alias("own_a"), F.col("y.own").alias("own_b"))
+    likely = stored(likely, "likely-pairs")
+    likely = F.broadcast(likely) if has_at_most(likely, SENT_PAIRS) else likely
+    whole = records.where("shingles IS NOT NULL")
+    one = whole.select(_own().alias("own_a"), F.col("shingles").alias("s")).join(likely.select("own_a"), "own_a", "left_semi")
+    other = likely.join(whole.select(_own().alias("own_b"), F.col("shingles").alias("t")), "own_b")
+    both = other.join(one, "own_a").select("a", "b", F.size(F.array_intersect("s", "t")).alias("common"), F.expr("size(s) + size(t)").alias("n"))
     return both.where(f"100L * common >= {percent}L * (n - common)").select("a", "b")
 
 
@@ -121,16 +134,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     sets = stored(_distinct_sets(records), "distinct-sets")
     lists = stored(_headed_lists(sets), "index-lists")
     first = lists.where("own.id <> head.id").where(may_meet("head", "own", percent))
-    groups = components(_linked(_pairs("head.id", "own.id", first), sets, percent))
+    groups = components(_linked(_pairs("head.id", "own.id", first), sets, records, percent))
     merged = lambda more: components(more.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     lists = stored(_open_lists(lists.where("length > 2"), groups), "open-lists")
     for turn in range(MAX_TURNS):
         if lists.isEmpty():
             break
-        groups = merged(_linked(_other_heads(lists, percent, turn), sets, percent))
+        groups = merged(_linked(_other_heads(lists, percent, turn), sets, records, percent))
         lists = stored(_open_lists(lists, groups), "open-lists")
     if not lists.isEmpty():
-        groups = merged(_linked(_all_others(lists, sets, percent), sets, percent))
+        groups = merged(_linked(_all_others(lists, sets, percent), sets, records, percent))
 
     filled = records.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first"))
     filled = filled.join(groups.withColumnRenamed("id", "signature"), "signature", "left").withColumn("component", F.coalesce("component", "signature"))
