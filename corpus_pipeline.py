@@ -46,9 +46,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     n_chars follows the text.
     """
     left = remove_repeated_lines(docs, id_col="row_id", runs=True).where("n_lines > 0 AND text RLIKE '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
-    left = left.select(F.col("doc_id").alias("left_id"), F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("left_text"))
+    # texts that lose no line are taken from docs, so they are not moved twice
+    shorter = F.when(F.col("n_removed") > 0, F.col("text"))
+    left = left.select(F.col("doc_id").alias("left_id"), shorter.alias("shorter"))
     rows = docs.select(F.struct("*").alias("row"), F.col("row_id").alias("own_id")).join(left, F.col("own_id") == F.col("left_id"))
-    return rows.select(*(F.col("left_text" if c in ("text", "n_chars") else "row")[c].alias(c) for c in docs.columns))
+    text = F.coalesce("shorter", F.col("row.text").cast("string"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from conftest import ODD_TEXTS
 
-from zonestats.llm.decontamination import find_benchmark_items, tiles
+from zonestats.llm.decontamination import find_benchmark_items, slices, tiles
 
 
 def test_tiles_prefer_long_matches():
@@ -46,3 +47,11 @@ def test_short_items_and_scripts_without_spaces(spark, monkeypatch):
     assert found() == want
     monkeypatch.setattr("zonestats.llm.decontamination.PASS_BYTES", 30)
     assert found() == want
+
+
+def test_texts_are_read_in_parts_of_bounded_size():
+    texts = ["é" * 30, None, "", "b" * 10, "c" * 200, "d", None]
+    parts = list(slices(pa.array(texts), 60))
+    assert [low for low, _ in parts] == [0, 1, 5]
+    assert [x for _, part in parts for x in part] == texts
+    assert list(slices(pa.array([], pa.string()), 60)) == []

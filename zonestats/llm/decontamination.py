@@ -9,6 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from .corpus import read_corpus_table
 from .similar_sets import stored
 
 #: Bytes of benchmark text that one pass over the documents looks for, and of document text handled at once.
-PASS_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
+PASS_BYTES, SLICE_BYTES = 8 << 20, 1 << 19
 
 #: ASCII letters in lower case and digits; other ASCII characters separate words.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 10 if b == 10 else 32 for b in bytes(range(256)).lower())
@@ -33,6 +34,17 @@ def _words(texts: list[str | None]) -> tuple[Texts, np.ndarray]:
     return found, found.word_hashes()
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, list[str | None]]]:
+    """The texts in parts of about ``size`` bytes, each with the place of its first; only one part at a time becomes Python strings."""
+    total = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    low = 0
+    while low < len(texts):
+        before = total[low - 1] if low else 0
+        high = min(len(texts), int(np.searchsorted(total, before + size)) + 1)
+        yield low, texts.slice(low, high - low).to_pylist()
+        low = high
+
+
 def tiles(at: np.ndarray, to: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling from equal runs of ``seed`` words at ``at`` in one text and ``to`` in the other.
 
@@ -118,15 +130,8 @@ def find_benchmark_items(
             order = np.argsort(item_keys, kind="stable")
             item_at, item_keys = item_at[order], item_keys[order]
             for batch in batches:
-                texts = batch["text"].to_pylist()
-                cuts, held = [0], 0
-                for k, x in enumerate(texts):
-                    held += len(x or "")
-                    if held >= SLICE_BYTES or k == len(texts) - 1:
-                        cuts.append(k + 1)
-                        held = 0
-                for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                    found, words = _words(texts[low:high])
+                for low, texts in slices(batch["text"], SLICE_BYTES):
+                    found, words = _words(texts)
                     at, keys = found.grams(words, seed)
                     first, last = np.searchsorted(item_keys, keys), np.searchsorted(item_keys, keys, "right")
                     hit = last > first
